@@ -1,0 +1,147 @@
+"""The matrix arithmetic that one task of a vector search does on its own share of the rows."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Ship these functions with each task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SLAB_ROWS = 512
+_FIRST_BLOCK, _LARGEST_BLOCK = 128, 1024
+# arccos turns the rounding error of a cosine near 1 into about 1e-8 radians.
+_ANGLE_SLACK = 1e-6
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, unit: bool) -> np.ndarray:
+    """A column of equally long arrays as a matrix of doubles, with rows of length 1 if ``unit``."""
+    if not len(vectors):
+        return np.empty((0, 1))
+    matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+    if not unit:
+        return matrix
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+class Page:
+    """A bounded set of items, laid out in the order in which queries should meet them.
+
+    For cosines that is by id, so the smaller id wins a tie. For dot products it is longest
+    first, so that a query can stop once the remaining items are too short to matter.
+    """
+
+    def __init__(self, items: pa.Table, cosine: bool) -> None:
+        items = items.sort_by("item_id")
+        matrix = as_matrix(items["vector"], cosine)
+        lengths = np.ones(len(matrix)) if cosine else np.linalg.norm(matrix, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        self.cosine = cosine
+        self.ids = items["item_id"].combine_chunks().take(order)
+        self.matrix, self.lengths = matrix[order], lengths[order]
+
+    def matches(self, queries: pa.RecordBatch, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
+        """Each query's best ``k`` items, leaving out its ``skip`` ids and scores below its ``floor``."""
+        skip_rows = np.asarray(pc.list_parent_indices(queries["skip"]))
+        skip_items = np.asarray(pc.index_in(pc.list_flatten(queries["skip"]), self.ids).fill_null(-1))
+        for start in range(0, len(queries), _SLAB_ROWS):
+            slab = queries.slice(start, _SLAB_ROWS)
+            skipped = slice(*np.searchsorted(skip_rows, [start, start + _SLAB_ROWS]))
+            scores, items = self._best(
+                as_matrix(slab["vector"], self.cosine),
+                np.asarray(slab["floor"].fill_null(-np.inf)),
+                (skip_rows[skipped] - start, skip_items[skipped]),
+                k,
+                10.0**decimals,
+            )
+            rows, places = np.nonzero(items >= 0)
+            yield pa.record_batch(
+                {
+                    "query_id": slab["query_id"].take(rows),
+                    "rank": (places + 1).astype(np.int32),
+                    "item_id": self.ids.take(items[rows, places]),
+                    "score": scores[rows, places].clip(-1, 1) if self.cosine else scores[rows, places],
+                }
+            )
+
+    def _best(
+        self, vectors: np.ndarray, floors: np.ndarray, skip: tuple[np.ndarray, np.ndarray], k: int, scale: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Score the items block by block; only a score above a query's current k-th is sorted in."""
+        scores, items = np.full((len(vectors), k), -np.inf), np.full((len(vectors), k), -1)
+        lengths = np.linalg.norm(vectors, axis=1)
+        start, width = 0, max(_FIRST_BLOCK, k)
+        while start < len(self.matrix):
+            bars = np.maximum((np.rint(scores[:, -1] * scale) + 0.49) / scale, floors - 2 / scale)
+            is_open = lengths * self.lengths[start] > bars
+            open_rows = np.flatnonzero(is_open)
+            if not len(open_rows):
+                break
+            block = vectors[open_rows] @ self.matrix[start : start + width].T
+            inside = is_open[skip[0]] & (skip[1] >= start) & (skip[1] < start + width)
+            block[np.searchsorted(open_rows, skip[0][inside]), skip[1][inside] - start] = -np.inf
+            better = block > bars[open_rows, None]
+            if np.count_nonzero(better) > 4 * k * len(open_rows):
+                better &= block >= np.partition(block, -k, axis=1)[:, [-k]] - 1 / scale
+            rows, columns = np.divmod(np.flatnonzero(better), block.shape[1])
+            _sort_in(scores, items, open_rows[rows], block[rows, columns], columns + start, scale)
+            start, width = start + width, min(2 * width, _LARGEST_BLOCK)
+        return scores, items
+
+
+def _sort_in(
+    scores: np.ndarray, items: np.ndarray, rows: np.ndarray, more: np.ndarray, more_items: np.ndarray, scale: float
+) -> None:
+    """Merge further scores into the rows' sorted lists, in place. Earlier entries win ties."""
+    k = scores.shape[1]
+    touched = np.unique(rows)
+    owners = np.concatenate([np.repeat(touched, k), rows])
+    all_scores = np.concatenate([scores[touched].ravel(), more])
+    all_items = np.concatenate([items[touched].ravel(), more_items])
+    order = np.lexsort((-np.rint(all_scores * scale), owners))
+    kept = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
+    scores[touched], items[touched] = all_scores[kept], all_items[kept]
+
+
+def with_nearest_cells(rows: pa.RecordBatch, axes: np.ndarray, n_cells: int) -> Iterator[pa.RecordBatch]:
+    """Append ``cells``, the ``n_cells`` axes closest to each vector, and the ``angle`` to the closest."""
+    n_cells = min(n_cells, len(axes))
+    for start in range(0, len(rows), _SLAB_ROWS):
+        slab = rows.slice(start, _SLAB_ROWS)
+        cosines = as_matrix(slab["vector"], unit=True) @ axes.T
+        if n_cells == 1:
+            nearest = cosines.argmax(axis=1)
+        else:
+            nearest = np.argpartition(cosines, -n_cells, axis=1)[:, -n_cells:].ravel()
+        cells = _cell_lists(np.full(len(slab), n_cells), nearest)
+        yield slab.append_column("cells", cells).append_column("angle", pa.array(_angle(cosines.max(axis=1))))
+
+
+def with_reachable_cells(
+    queries: pa.RecordBatch, axes: np.ndarray, radii: np.ndarray, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """Append ``cells``: those besides ``home`` that could hold an item reaching the query's ``floor``.
+
+    By the triangle inequality, no member of a cell is nearer than its axis less its radius.
+    """
+    for start in range(0, len(queries), _SLAB_ROWS):
+        slab = queries.slice(start, _SLAB_ROWS)
+        reach = _angle(np.asarray(slab["floor"].fill_null(-1.0)) - 2 / 10.0**decimals) + _ANGLE_SLACK
+        reachable = _angle(as_matrix(slab["vector"], unit=True) @ axes.T) - radii <= reach[:, None]
+        reachable[np.arange(len(slab)), np.asarray(slab["home"])] = False
+        yield slab.append_column("cells", _cell_lists(reachable.sum(axis=1), np.nonzero(reachable)[1]))
+
+
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _cell_lists(sizes: np.ndarray, cells: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
