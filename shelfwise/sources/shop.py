@@ -21,6 +21,15 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise InputError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
+def read_table(spark: SparkSession, path: str, needed: Iterable[str]) -> DataFrame:
+    """A Parquet file or folder, with a clear error if it is missing or lacks a needed column."""
+    if not files.exists(spark, path):
+        raise InputError(f"{path} is missing")
+    rows = spark.read.parquet(path)
+    require_columns(rows.columns, needed, path)
+    return rows
+
+
 @dataclass
 class Shop:
     """The tables in ``folder``, each opened on first use. Ids keep the type they are stored with."""
@@ -65,12 +74,7 @@ class Shop:
 
     def table(self, name: str, needed: Iterable[str] = ()) -> DataFrame:
         """Any table of the folder, checked for the columns that the caller needs."""
-        path = self._path(name)
-        if not files.exists(self.spark, path):
-            raise InputError(f"The {name} table is missing: nothing lies at {path}")
-        rows = self.spark.read.parquet(path)
-        require_columns(rows.columns, needed, path)
-        return rows
+        return read_table(self.spark, self._path(name), needed)
 
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
