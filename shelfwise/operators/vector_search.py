@@ -180,11 +180,12 @@ def top_by_cosine_approx(
 
 def _search_broadcast(queries: DataFrame, items: DataFrame, k: int, decimals: int, cosine: bool) -> DataFrame:
     """Score queries against items that the caller has counted and found to be few."""
-    page = queries.sparkSession.sparkContext.broadcast(Page(items.select("item_id", "vector").toArrow(), cosine))
+    shared = queries.sparkSession.sparkContext.broadcast(items.select("item_id", "vector").toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page = Page(shared.value, cosine)
         for batch in batches:
-            yield from page.value.matches(batch, k, decimals)
+            yield from page.matches(batch, k, decimals)
 
     return _task_input(queries).mapInArrow(search, _match_schema(queries, items))
 

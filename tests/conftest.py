@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -14,7 +14,7 @@ from tests import shops
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -22,7 +22,9 @@ def spark():
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = start_session("shelfwise-tests", "local[*]", settings)
+    # Started from elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = start_session("shelfwise-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
