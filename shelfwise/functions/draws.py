@@ -17,3 +17,8 @@ def uniform_draw(purpose: str, *keys: str, seed: int = SEED) -> Column:
     """
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
+
+
+def bucket_of(count: int, *keys: str | Column) -> Column:
+    """A number from 0 to ``count - 1``, equal for equal keys and spread evenly over different ones."""
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")

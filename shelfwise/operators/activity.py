@@ -33,7 +33,7 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 def priced_totals(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """The totals of catalog products, with their price."""
-    return with_attributes(totals, catalog, "price").select("product_id", "avg_rating", "price", "total_reviews")
+    return totals.join(catalog, "product_id").select("product_id", "avg_rating", "price", "total_reviews")
 
 
 def product_stats(reviews: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -35,15 +35,14 @@ def with_attributes(rows: DataFrame, catalog: DataFrame, *attributes: str) -> Da
     return joined.select(*own.columns, *attributes)
 
 
-def of_known_products(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows whose product is in ``products``, which may be the raw export or the catalog."""
-    known = products.select("product_id").distinct()
-    return lookup(rows, known, "product_id", "left_semi").select(rows.columns)
+def of_known_products(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose product is in the catalog."""
+    return lookup(rows, catalog.select("product_id"), "product_id", "left_semi").select(rows.columns)
 
 
-def with_in_catalog(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Append ``in_catalog``: whether the row's product is in ``products``."""
-    known = products.select("product_id").distinct().withColumn("in_catalog", F.lit(True))
+def with_in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Append ``in_catalog``: whether the row's product is in the catalog."""
+    known = catalog.select("product_id", F.lit(True).alias("in_catalog"))
     flagged = lookup(rows, known, "product_id", "left").fillna({"in_catalog": False})
     return flagged.select(*rows.columns, "in_catalog")
 

@@ -24,8 +24,8 @@ CATEGORY_BONUS = 0.5
 # Brand and category shown for a user without history.
 UNKNOWN = "Unknown"
 
-# In three dimensions most cells can be ruled out, so they pay off early and small ones are best.
-ATTRIBUTE_SEARCH = SearchLimits(broadcast_items=65_536, items_per_cell=2048)
+# Vectors of three numbers are small, and a task can rule out nearly all of them unseen.
+ATTRIBUTE_SEARCH = SearchLimits(broadcast_items=524_288, items_per_cell=32_768, rows_per_tile=131_072)
 
 
 def favourite_product() -> Column:
@@ -135,10 +135,10 @@ def hybrid_recs(
     return ranked.select("user_id", "rank", "anchor_id", "product_id", score, "hybrid_score")
 
 
-def click_candidates(events: DataFrame, products: DataFrame, n: int = 10, clicks_per_point: int = 4) -> DataFrame:
+def click_candidates(events: DataFrame, catalog: DataFrame, n: int = 10, clicks_per_point: int = 4) -> DataFrame:
     """Each user's ``n`` most clicked catalog products: candidates that need no trained model."""
     clicks = product_clicks(events).groupBy("user_id", "product_id").count()
-    leaders = top_k_per_group(of_known_products(clicks, products), ["user_id"], [F.desc("count"), "product_id"], n)
+    leaders = top_k_per_group(of_known_products(clicks, catalog), ["user_id"], [F.desc("count"), "product_id"], n)
     return leaders.select("user_id", "rank", "product_id", (F.col("count") / clicks_per_point).alias("base_score"))
 
 

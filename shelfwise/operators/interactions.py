@@ -18,9 +18,9 @@ def enrich_interactions(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_attributes(reviews.select(*REVIEWS.columns).withColumn("rating", finite("rating")), catalog)
 
 
-def user_interactions(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def user_interactions(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """The reviews that tie a known product to a user, rated or not."""
-    return of_known_products(signed_in(reviews), products).withColumn("rating", finite("rating"))
+    return of_known_products(signed_in(reviews), catalog).withColumn("rating", finite("rating"))
 
 
 def signed_in(rows: DataFrame) -> DataFrame:

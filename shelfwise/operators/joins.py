@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.draws import bucket_of
+
+_LEAST_ROWS_PER_PART = 15_000
+_BYTES_PER_VALUE = 16
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with one, or a few, per key.
@@ -20,17 +27,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
 
 def stream_lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, broadcast_rows: int = 2_000_000, salts: int = 32
+    facts: DataFrame, dimension: DataFrame, key: str, broadcast_bytes: int = 128 * 2**20, salts: int = 32
 ) -> DataFrame:
-    """Inner join of a stream to a narrow static table, where adaptive execution cannot help.
+    """Inner join of a stream to a static table, where adaptive execution cannot help.
 
-    A table of up to ``broadcast_rows`` rows is broadcast. A larger one is copied ``salts`` times,
-    and each fact goes to one copy, so that a hot key is shared among that many tasks.
+    The table is measured, and broadcast up to ``broadcast_bytes``. A larger one is copied ``salts``
+    times, and each fact goes to one copy, so that a hot key is shared among that many tasks.
     """
-    if dimension.count() <= broadcast_rows:
+    row_bytes = F.octet_length(F.concat_ws("", *dimension.columns)) + _BYTES_PER_VALUE * len(dimension.columns)
+    if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), key)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    salted = facts.withColumn("_salt", bucket_of(salts, *facts.columns))
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
@@ -46,10 +54,21 @@ def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFram
     return arrivals.join(nearby.join(keys, key, "left_semi"), key, "left_anti")
 
 
-def across_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows over all cores before a step that costs far more than their size suggests.
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by key for a step that costs far more than their size suggests.
+
+    Adaptive execution goes by size, and would leave such a step to a few tasks.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *keys)
+
+
+def part_count(n_rows: int, most_rows: int) -> int:
+    """Into how many parts a model's training rows are cut, with about ``most_rows`` in a part at most.
 
-    Meant for rows read from a stored table, whose partitions can be counted without any work.
+    It follows from the data's size alone, so that a fit comes out the same on any cluster. Small
+    data gets only as many parts as are worth a task; beyond eight, they come in eights.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    needed = max(math.ceil(n_rows / most_rows), 1)
+    return max(needed, min(n_rows // _LEAST_ROWS_PER_PART, 8 * math.ceil(needed / 8)))

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import comma_joined
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import across_cores, lookup
 from shelfwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The most items of one key that a single task sorts.
+LONGEST_LIST = 50_000
+
 # monotonically_increasing_id() keeps the row number in this many low bits, the partition above.
 _ROW_BITS = 33
 
@@ -58,41 +61,58 @@ def with_position(rows: DataFrame, order: Order, within: str | None = None) -> D
     return relative.select(placed.columns)
 
 
-def ordered_chunks(rows: DataFrame, key: str, order: Sequence[str], item: str, size: int) -> DataFrame:
+def ordered_chunks(
+    rows: DataFrame, key: str, order: Sequence[str], item: str, size: int, longest_list: int = LONGEST_LIST
+) -> DataFrame:
     """Each key's items in order, as arrays of at most ``size``: ``(key, chunk_no, items)``.
 
-    Items go by the ``order`` columns, nulls last, then by their own value. Only keys with more
-    than one chunk pay for a distributed sort.
+    Items go by the ``order`` columns, nulls last, then by their own value.
     """
-    rows = rows.select(key, *order, item)
-    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > size).select(key))
-    chunked = rows.withColumn("chunk_no", F.lit(0).cast("bigint"))
-    if not long_keys.isEmpty():
-        long_rows = lookup(rows, long_keys, key, "left_semi")
-        placed = with_position(long_rows, [*map(F.asc_nulls_last, order), item], within=key)
-        chunked = lookup(chunked, long_keys, key, "left_anti").unionByName(
-            placed.withColumn("chunk_no", F.expr(f"position DIV {size}")).drop("position")
-        )
-    nulls_last = [part for column in order for part in (F.isnull(column), F.col(column))]
-    entries = F.sort_array(F.collect_list(F.struct(*nulls_last, item)))
-    return chunked.groupBy(key, "chunk_no").agg(entries.getField(item).alias("items"))
+    per_stretch = max(longest_list // size, 1)
+    lists, stretches = _ordered_lists(rows, key, order, item, per_stretch * size)
+    if stretches is not None:
+        lists = lists.union(stretches)
+    chunks = F.expr(f"transform(sequence(1, size(items), {size}), start -> slice(items, start, {size}))")
+    cut = lists.select(key, "stretch_no", F.posexplode(chunks).alias("place", "items"))
+    return cut.select(key, (F.col("stretch_no") * per_stretch + F.col("place")).alias("chunk_no"), "items")
 
 
 def ordered_text(
-    rows: DataFrame, key: str, order: Sequence[str], item: str, chunk_size: int = 100_000
+    rows: DataFrame, key: str, order: Sequence[str], item: str, longest_list: int = LONGEST_LIST
 ) -> DataFrame:
     """Each key's items in order, joined by commas: ``(key, n_items, text)``.
 
-    A long list is sorted and written out in chunks on many tasks; the task that produces its
-    row only strings the finished chunks together.
+    A long list is sorted and written out in stretches on many tasks; the task that produces its
+    row only strings the finished stretches together.
     """
-    chunks = ordered_chunks(rows, key, order, item, chunk_size)
-    return chunks.groupBy(key).agg(
-        F.sum(F.size("items")).alias("n_items"),
-        joined_in_order("chunk_no", comma_joined("items")).alias("text"),
+    lists, stretches = _ordered_lists(rows, key, order, item, longest_list)
+    texts = lists.select(key, F.size("items").cast("bigint").alias("n_items"), comma_joined("items").alias("text"))
+    if stretches is None:
+        return texts
+    return texts.union(
+        stretches.groupBy(key).agg(F.sum(F.size("items")), joined_in_order("stretch_no", comma_joined("items")))
     )
 
 
+def _ordered_lists(
+    rows: DataFrame, key: str, order: Sequence[str], item: str, longest: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The whole lists of up to ``longest`` items, and the stretches of longer ones if there are any.
+
+    Both are ``(key, stretch_no, items)``. Only the longer lists pay for a distributed sort.
+    """
+    rows = rows.select(key, *order, item)
+    nulls_last = [part for column in order for part in (F.isnull(column), F.col(column))]
+    items = F.sort_array(F.collect_list(F.struct(*nulls_last, item))).getField(item).alias("items")
+    long_keys = materialize(rows.groupBy(key).count().where(F.col("count") > longest).select(key))
+    stretches = None
+    if not long_keys.isEmpty():
+        placed = with_position(lookup(rows, long_keys, key, "left_semi"), [*map(F.asc_nulls_last, order), item], key)
+        stretches = placed.groupBy(key, F.expr(f"position DIV {longest}").alias("stretch_no")).agg(items)
+        rows = lookup(rows, long_keys, key, "left_anti")
+    return across_cores(rows, key).groupBy(key).agg(F.lit(0).cast("bigint").alias("stretch_no"), items), stretches
+
+
 def joined_in_order(order: str, text: Column, separator: str = ",") -> Column:
     """Aggregate: a group's few pieces of text, strung together by ascending ``order``."""
     pieces = F.sort_array(F.collect_list(F.struct(order, text.alias("piece"))))

@@ -12,10 +12,10 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.draws import SEED
+from shelfwise.functions.draws import SEED, bucket_of
 from shelfwise.functions.numeric import dot_product, mean_vector
 from shelfwise.operators.interactions import train_test_split
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, part_count
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize, small_frame
 from shelfwise.sources.warehouse import Table
@@ -23,7 +23,9 @@ from shelfwise.sources.warehouse import Table
 RATINGS_PER_SLOT = 1_000_000
 
 _SLOT_BUCKETS = 4099
-_RATINGS_PER_BLOCK = 5_000_000
+_RATINGS_PER_BLOCK = 1_000_000
+# Every task of the solver keeps a buffer for each pair of blocks.
+_MOST_BLOCKS = 2048
 
 
 @dataclass(frozen=True)
@@ -115,10 +117,7 @@ def tune_rating_model(
     sides = train_test_split(ratings.select("user_id", "product_id", "rating"), seed=seed)
     training = train_test_split(sides.where("split = 'train'"), seed=seed, purpose="validation")
     matrix = _SlotMatrix(training, RATINGS_PER_SLOT)
-    errors: list[float | None] = [None] * len(grid)
-    if len(grid) > 1:
-        trials = (partial(matrix.validation_rmse, settings, seed) for settings in grid)
-        errors = concurrently(ratings.sparkSession, *trials, limit=parallelism)
+    errors = matrix.validation_errors(grid, seed, parallelism) if len(grid) > 1 else [None]
     validation = dict(zip(grid, errors, strict=True))
     best = min(grid, key=lambda settings: math.inf if validation[settings] is None else validation[settings])
     model = matrix.model(best, seed)
@@ -169,19 +168,20 @@ class _SlotMatrix:
 
     def __init__(self, ratings: DataFrame, ratings_per_slot: int) -> None:
         self.spark = ratings.sparkSession
-        ratings = materialize(ratings)
+        ratings = materialize(ratings.withColumn("serial", F.monotonically_increasing_id()))
         self.size, self.users, self.products = concurrently(
             self.spark,
             ratings.count,
             partial(self._slots, ratings, "user_id", ratings_per_slot),
             partial(self._slots, ratings, "product_id", ratings_per_slot),
         )
+        self.may_have_shares = self.size > ratings_per_slot
         cells = ratings
         for key, slots, column in (("user_id", self.users, "user"), ("product_id", self.products, "item")):
-            share = F.pmod(F.xxhash64(F.lit(key), F.monotonically_increasing_id()), "n_slots")
+            share = F.pmod(F.xxhash64(F.lit(key), "serial"), "n_slots")
             joined = lookup(cells, slots.drop("n_ratings"), key)
             cells = joined.withColumn(column, self._slot(share)).drop(*slots.columns)
-        self.cells = materialize(cells)
+        self.cells = cells.drop("serial")
 
     def model(self, settings: AlsSettings, seed: int) -> RatingModel:
         """Fit on all cells."""
@@ -197,16 +197,20 @@ class _SlotMatrix:
         )
         return RatingModel(users, products, settings)
 
-    def validation_rmse(self, settings: AlsSettings, seed: int) -> float | None:
-        """Fit on the cells whose ``split`` is ``train`` and measure on the others."""
-        fitting = self.cells.where("split = 'train'")
+    def validation_errors(self, grid: Sequence[AlsSettings], seed: int, parallelism: int) -> list[float | None]:
+        """Fit each setting on the cells whose ``split`` is ``train``, and measure it on the others."""
+        cells = materialize(self.cells)
+        fitting, validation = cells.where("split = 'train'"), cells.where("split = 'test'")
         if fitting.isEmpty():
-            return None
-        return rmse_of(self._fit(fitting, settings, seed).transform(self.cells.where("split = 'test'")))
+            return [None] * len(grid)
+
+        def error(settings: AlsSettings) -> float | None:
+            return rmse_of(self._fit(fitting, settings, seed).transform(validation))
+
+        return concurrently(self.spark, *(partial(error, settings) for settings in grid), limit=parallelism)
 
     def _fit(self, cells: DataFrame, settings: AlsSettings, seed: int) -> ALSModel:
-        # Blocks follow the data's size alone, so that a fit is the same on any cluster.
-        blocks = max(math.ceil(math.sqrt(self.size) / 100), math.ceil(self.size / _RATINGS_PER_BLOCK))
+        blocks = min(part_count(self.size, _RATINGS_PER_BLOCK), _MOST_BLOCKS)
         solver = ALS(
             rank=settings.factor_rank,
             regParam=settings.reg_param,
@@ -223,12 +227,8 @@ class _SlotMatrix:
     def _slots(ratings: DataFrame, key: str, ratings_per_slot: int) -> DataFrame:
         """Ids are hashed into buckets that hand out slots independently, so no global sort is needed."""
         counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
-        sized = counts.withColumns(
-            {
-                "n_slots": F.ceil(F.col("n_ratings") / ratings_per_slot),
-                "bucket": F.pmod(F.xxhash64(key), F.lit(_SLOT_BUCKETS)),
-            }
-        )
+        n_slots = F.ceil(F.col("n_ratings") / ratings_per_slot)
+        sized = counts.withColumns({"n_slots": n_slots, "bucket": bucket_of(_SLOT_BUCKETS, key)})
         so_far = Window.partitionBy("bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
         return materialize(sized.withColumn("first_slot", F.sum("n_slots").over(so_far) - F.col("n_slots")))
 
@@ -240,5 +240,8 @@ class _SlotMatrix:
     def _decoded(self, factors: DataFrame, slots: DataFrame, key: str, rank: int) -> DataFrame:
         shares = slots.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
         solved = shares.withColumn("id", self._slot(F.col("share"))).join(factors, "id")
-        merged = solved.withColumn("weight", F.lit(1.0)).groupBy(key, "n_ratings")
-        return materialize(merged.agg(mean_vector("features", "weight", rank).alias("factors")))
+        decoded = solved.select(key, "n_ratings", F.col("features").cast("array<double>").alias("factors"))
+        if self.may_have_shares:
+            mean = mean_vector("factors", "n_ratings", rank).alias("factors")
+            decoded = decoded.groupBy(key, "n_ratings").agg(mean)
+        return materialize(decoded)

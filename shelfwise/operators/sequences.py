@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import comma_joined
 from shelfwise.operators.interactions import signed_in
-from shelfwise.operators.ordering import ordered_chunks, ordered_text
+from shelfwise.operators.ordering import joined_in_order, ordered_chunks, ordered_text
 
 CLICK_ORDER = ("ts", "event_id")
 REVIEW_ORDER = ("interaction_date", "review_id")
@@ -50,3 +51,11 @@ def product_sentences(
     if interactions is None:
         raise ValueError("Sentences need either events or interactions")
     return ordered_chunks(signed_in(interactions), "user_id", REVIEW_ORDER, "product_id", length)
+
+
+def sequences_from_sentences(sentences: DataFrame) -> DataFrame:
+    """The same rows as ``click_sequences``, from stored sentences instead of another sort of the log."""
+    return sentences.groupBy("user_id").agg(
+        F.sum(F.size("items")).alias("n_clicks"),
+        joined_in_order("chunk_no", comma_joined("items")).alias("click_sequence"),
+    )

@@ -130,7 +130,7 @@ def top_by_cosine(
         return _search_broadcast(queries, items, k, decimals, cosine=True)
 
     items = materialize(_without_spare_twins(items, k + 1))
-    axes = _draw_axes(items, min(math.ceil(n_items / limits.items_per_cell), limits.max_cells))
+    axes = _draw_axes(items, items.count(), min(math.ceil(n_items / limits.items_per_cell), limits.max_cells))
     members, homes = concurrently(
         items.sparkSession,
         lambda: _per_cell(_route_to_nearest(across_cores(items, "item_id"), axes, 1)),
@@ -160,7 +160,8 @@ def top_by_cosine_approx(
     Scores are true cosines. The rare query whose cells hold fewer than ``k`` other items is
     searched exactly, so no list is short.
     """
-    axes = _draw_axes(items, min(math.isqrt(items.count()), limits.max_cells))
+    n_items = items.count()
+    axes = _draw_axes(items, n_items, min(math.isqrt(n_items), limits.max_cells))
     if len(axes) <= probes:
         return top_by_cosine(queries, items, k, _DOT_DECIMALS, limits)
     members, visits = concurrently(
@@ -230,9 +231,12 @@ def _search_cells(
     return query_tiles.cogroup(item_tiles).applyInArrow(search, schema)
 
 
-def _draw_axes(items: DataFrame, count: int) -> np.ndarray:
+def _draw_axes(items: DataFrame, n_items: int, count: int) -> np.ndarray:
     """Directions of ``count`` random items. Dense regions get more axes, which evens out the cells."""
-    drawn = items.orderBy(uniform_draw("axis", "item_id"), "item_id").limit(count)
+    draw = uniform_draw("axis", "item_id")
+    # Without this filter, every task would pass on its own first ``count``.
+    likely = items.where(draw * n_items < 2 * count + 64)
+    drawn = likely.orderBy(draw, "item_id").limit(count)
     return as_matrix(drawn.toArrow().sort_by("item_id")["vector"], unit=True)
 
 

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Ship these functions with each task, so that executors need not have the package installed.
+# Ship this module with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SLAB_ROWS = 512
-_FIRST_BLOCK, _LARGEST_BLOCK = 128, 1024
+_BLOCK_ITEMS = 512
+_ROUNDING_ERROR = 1e-15
 # arccos turns the rounding error of a cosine near 1 into about 1e-8 radians.
 _ANGLE_SLACK = 1e-6
 
@@ -31,32 +32,39 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, unit: bool) -> np.ndarray:
 
 
 class Page:
-    """A bounded set of items, laid out in the order in which queries should meet them.
+    """A bounded set of items, in blocks of which a query can tell the highest possible score.
 
-    For cosines that is by id, so the smaller id wins a tie. For dot products it is longest
-    first, so that a query can stop once the remaining items are too short to matter.
+    For dot products the blocks go by length, as a score is at most the product of the lengths. For
+    cosines they go by the coordinate that varies most, as two directions are at least as far apart
+    as they are in one coordinate. Items are numbered by ascending id.
     """
 
     def __init__(self, items: pa.Table, cosine: bool) -> None:
         items = items.sort_by("item_id")
         matrix = as_matrix(items["vector"], cosine)
-        lengths = np.ones(len(matrix)) if cosine else np.linalg.norm(matrix, axis=1)
-        order = np.argsort(-lengths, kind="stable")
         self.cosine = cosine
-        self.ids = items["item_id"].combine_chunks().take(order)
-        self.matrix, self.lengths = matrix[order], lengths[order]
+        self.ids = items["item_id"].combine_chunks()
+        self.coordinate = matrix.var(axis=0).argmax() if len(matrix) else 0
+        keys = self._keys(matrix)
+        self.numbers = np.argsort(keys, kind="stable")
+        self.matrix, self.places = matrix[self.numbers], np.argsort(self.numbers)
+        starts = np.arange(0, len(matrix), _BLOCK_ITEMS)
+        self.lows, self.highs = (extreme.reduceat(keys[self.numbers], starts) for extreme in (np.minimum, np.maximum))
+        self.least_numbers = np.minimum.reduceat(self.numbers, starts)
 
     def matches(self, queries: pa.RecordBatch, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
         """Each query's best ``k`` items, leaving out its ``skip`` ids and scores below its ``floor``."""
-        skip_rows = np.asarray(pc.list_parent_indices(queries["skip"]))
-        skip_items = np.asarray(pc.index_in(pc.list_flatten(queries["skip"]), self.ids).fill_null(-1))
+        queries = queries.take(np.argsort(self._keys(as_matrix(queries["vector"], self.cosine))))
+        skip_numbers = np.asarray(pc.index_in(pc.list_flatten(queries["skip"]), self.ids).fill_null(-1))
+        skip_rows = np.asarray(pc.list_parent_indices(queries["skip"]))[skip_numbers >= 0]
+        skip_places = self.places[skip_numbers[skip_numbers >= 0]]
         for start in range(0, len(queries), _SLAB_ROWS):
             slab = queries.slice(start, _SLAB_ROWS)
             skipped = slice(*np.searchsorted(skip_rows, [start, start + _SLAB_ROWS]))
             scores, items = self._best(
                 as_matrix(slab["vector"], self.cosine),
                 np.asarray(slab["floor"].fill_null(-np.inf)),
-                (skip_rows[skipped] - start, skip_items[skipped]),
+                (skip_rows[skipped] - start, skip_places[skipped]),
                 k,
                 10.0**decimals,
             )
@@ -70,41 +78,54 @@ class Page:
                 }
             )
 
+    def _keys(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors[:, self.coordinate] if self.cosine else -np.linalg.norm(vectors, axis=1)
+
+    def _ceilings(self, vectors: np.ndarray) -> np.ndarray:
+        """The score that no item exceeds, for each block and query."""
+        keys, lows, highs = self._keys(vectors), self.lows[:, None], self.highs[:, None]
+        if not self.cosine:
+            return keys * lows
+        return 1 + _ROUNDING_ERROR - (keys - keys.clip(lows, highs)) ** 2 / 2
+
     def _best(
         self, vectors: np.ndarray, floors: np.ndarray, skip: tuple[np.ndarray, np.ndarray], k: int, scale: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Score the items block by block; only a score above a query's current k-th is sorted in."""
+        """Score the most promising blocks first, each for the queries whose list it could still change."""
         scores, items = np.full((len(vectors), k), -np.inf), np.full((len(vectors), k), -1)
-        lengths = np.linalg.norm(vectors, axis=1)
-        start, width = 0, max(_FIRST_BLOCK, k)
-        while start < len(self.matrix):
-            bars = np.maximum((np.rint(scores[:, -1] * scale) + 0.49) / scale, floors - 2 / scale)
-            is_open = lengths * self.lengths[start] > bars
-            open_rows = np.flatnonzero(is_open)
-            if not len(open_rows):
-                break
-            block = vectors[open_rows] @ self.matrix[start : start + width].T
-            inside = is_open[skip[0]] & (skip[1] >= start) & (skip[1] < start + width)
-            block[np.searchsorted(open_rows, skip[0][inside]), skip[1][inside] - start] = -np.inf
+        skip_rows, (skip_blocks, skip_columns) = skip[0], np.divmod(skip[1], _BLOCK_ITEMS)
+        ceilings = self._ceilings(vectors)
+        pending = np.argsort(-ceilings.mean(axis=1), kind="stable")
+        to_tie = to_beat = floors - 2 / scale
+        while len(pending := pending[(ceilings[pending] > to_tie).any(axis=1)]):
+            block_no, pending = pending[0], pending[1:]
+            bars = np.where(self.least_numbers[block_no] < items[:, -1], to_tie, to_beat)
+            is_open = ceilings[block_no] > bars
+            open_rows, start = np.flatnonzero(is_open), block_no * _BLOCK_ITEMS
+            block = vectors[open_rows] @ self.matrix[start : start + _BLOCK_ITEMS].T
+            inside = is_open[skip_rows] & (skip_blocks == block_no)
+            block[np.searchsorted(open_rows, skip_rows[inside]), skip_columns[inside]] = -np.inf
             better = block > bars[open_rows, None]
             if np.count_nonzero(better) > 4 * k * len(open_rows):
                 better &= block >= np.partition(block, -k, axis=1)[:, [-k]] - 1 / scale
             rows, columns = np.divmod(np.flatnonzero(better), block.shape[1])
-            _sort_in(scores, items, open_rows[rows], block[rows, columns], columns + start, scale)
-            start, width = start + width, min(2 * width, _LARGEST_BLOCK)
+            _sort_in(scores, items, open_rows[rows], block[rows, columns], self.numbers[start + columns], scale)
+            last_step = np.rint(scores[:, -1] * scale)
+            to_tie = np.maximum(to_tie, (last_step - 0.51) / scale)
+            to_beat = np.maximum(to_beat, (last_step + 0.49) / scale)
         return scores, items
 
 
 def _sort_in(
     scores: np.ndarray, items: np.ndarray, rows: np.ndarray, more: np.ndarray, more_items: np.ndarray, scale: float
 ) -> None:
-    """Merge further scores into the rows' sorted lists, in place. Earlier entries win ties."""
+    """Merge further scores into the rows' sorted lists, in place. The smaller item wins a tie."""
     k = scores.shape[1]
     touched = np.unique(rows)
     owners = np.concatenate([np.repeat(touched, k), rows])
     all_scores = np.concatenate([scores[touched].ravel(), more])
     all_items = np.concatenate([items[touched].ravel(), more_items])
-    order = np.lexsort((-np.rint(all_scores * scale), owners))
+    order = np.lexsort((all_items, -np.rint(all_scores * scale), owners))
     kept = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
     scores[touched], items[touched] = all_scores[kept], all_items[kept]
 

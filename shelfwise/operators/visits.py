@@ -7,7 +7,7 @@ user's clicks have to be sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import time_slot
@@ -25,14 +25,20 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return earliest.select("event_id", "row.*").select(events.columns)
 
 
+def slot_of(column: str) -> Column:
+    """Number of the slot that holds a time."""
+    return time_slot(column, PAUSE_SECONDS)
+
+
 def timed_clicks(events: DataFrame) -> DataFrame:
     """The events that can belong to a visit, with the ``slot`` of their time."""
-    return product_clicks(events).where(F.col("ts").isNotNull()).withColumn("slot", time_slot("ts", PAUSE_SECONDS))
+    return product_clicks(events).where(F.col("ts").isNotNull()).withColumn("slot", slot_of("ts"))
 
 
 def click_spans(clicks: DataFrame) -> DataFrame:
     """The stretch that each user's clicks cover in each slot: ``(user_id, first_ts, last_ts)``."""
-    return clicks.groupBy("user_id", "slot").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).drop("slot")
+    per_slot = clicks.groupBy("user_id", "slot")
+    return per_slot.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).drop("slot")
 
 
 def with_session_start(spans: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def with_session_start(spans: DataFrame) -> DataFrame:
 def sessions_over(spans: DataFrame, clicks: DataFrame) -> DataFrame:
     """The visits that spans with a ``session_start`` make up, filled with the clicks that fall in them."""
     extents = spans.groupBy("user_id", "session_start").agg(F.max("last_ts").alias("session_end"))
-    slots = F.sequence(time_slot("session_start", PAUSE_SECONDS), time_slot("session_end", PAUSE_SECONDS))
+    slots = F.sequence(slot_of("session_start"), slot_of("session_end"))
     in_order = F.sort_array(F.collect_list(F.struct("ts", "event_id", "product_id"))).getField("product_id")
     placed = clicks.join(extents.withColumn("slot", F.explode(slots)), ["user_id", "slot"])
     pieces = placed.groupBy(*extents.columns, "slot").agg(in_order.alias("items"))

@@ -15,7 +15,7 @@ from shelfwise.operators.catalog import product_catalog
 from shelfwise.operators.interactions import backfill_dates, enrich_interactions
 from shelfwise.operators.popularity import top_users
 from shelfwise.operators.quality import input_quality_report
-from shelfwise.operators.sequences import click_sequences, product_sentences, review_sequences
+from shelfwise.operators.sequences import product_sentences, sequences_from_sentences
 from shelfwise.session import concurrently
 from shelfwise.sources import files
 from shelfwise.sources.csv_files import csv_scan
@@ -117,15 +117,13 @@ def write_clean_tables(raw: RawInputs, warehouse: Warehouse, backfill_to: date |
         interactions = backfill_dates(interactions, backfill_to)
     interactions = warehouse.publish("interactions", interactions)
 
-    def sequences() -> DataFrame:
-        listed = review_sequences(interactions) if raw.events is None else click_sequences(raw.events)
-        return warehouse.publish("click_sequences", listed.toDF("user_id", "n_clicks", "click_sequence"))
+    def histories() -> DataFrame:
+        sentences = warehouse.publish("product_sentences", product_sentences(raw.events, interactions))
+        warehouse.publish("click_sequences", sequences_from_sentences(sentences))
+        return sentences
 
-    sentences, *_ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish("product_sentences", product_sentences(raw.events, interactions)),
-        lambda: warehouse.publish("top_users", top_users(interactions)),
-        sequences,
+    sentences, _ = concurrently(
+        warehouse.spark, histories, lambda: warehouse.publish("top_users", top_users(interactions))
     )
     return CleanData(catalog, interactions, sentences)
 

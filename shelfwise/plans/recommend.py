@@ -13,7 +13,7 @@ from shelfwise.operators.catalog import with_attributes
 from shelfwise.operators.embeddings import click_context_recs
 from shelfwise.operators.interactions import rated
 from shelfwise.operators.popularity import trending_products
-from shelfwise.operators.rating_model import RatingModel
+from shelfwise.operators.rating_model import RatingModel, fit_rating_model
 from shelfwise.plans import train
 from shelfwise.plans.load import CleanData
 from shelfwise.session import concurrently
@@ -80,7 +80,19 @@ def _entries(list_name: str, rows: DataFrame, score: str | None = None) -> DataF
     )
 
 
-def publish_offers(reviews: DataFrame, catalog: DataFrame, personal_recs: DataFrame, warehouse: Warehouse) -> assistant.Offers:
+def fit_hybrid_recs(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The hybrid lists alone, from a rating model that is fitted for the purpose and not kept."""
+    model, anchors = concurrently(
+        catalog.sparkSession,
+        lambda: fit_rating_model(rated(interactions)),
+        lambda: materialize(content.user_anchors(interactions, catalog)),
+    )
+    return content.hybrid_recs(collaborative.als_candidates(model), anchors, catalog)
+
+
+def publish_offers(
+    reviews: DataFrame, catalog: DataFrame, personal_recs: DataFrame, warehouse: Warehouse
+) -> assistant.Offers:
     """Store the lists that the assistant answers from, so that no prompt has to compute them."""
     offers = assistant.prepare_offers(reviews, catalog, personal_recs)
     stored = concurrently(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import baskets, segments
 from shelfwise.operators.catalog import with_in_catalog
-from shelfwise.operators.embeddings import SkipGramSettings, item_embeddings
 from shelfwise.operators.indexing import item_index_map, item_norms, rating_matrix, user_index
 from shelfwise.operators.interactions import rated
 from shelfwise.operators.ordering import top_k_per_group
@@ -23,6 +22,7 @@ from shelfwise.operators.rating_model import (
     fit_rating_model,
     tune_rating_model,
 )
+from shelfwise.operators.skip_gram import SkipGramSettings, item_embeddings
 from shelfwise.plans.load import CleanData
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize, small_frame
@@ -110,14 +110,14 @@ def rescore_segments(interactions: DataFrame, warehouse: Warehouse, as_of: date)
 def train_embeddings(
     sentences: DataFrame,
     warehouse: Warehouse,
-    products: DataFrame | None = None,
+    catalog: DataFrame | None = None,
     settings: SkipGramSettings = SkipGramSettings(),
 ) -> DataFrame:
-    """Learn and publish the product vectors, marked with ``in_catalog`` if ``products`` is given."""
+    """Learn and publish the product vectors, marked with ``in_catalog`` if a catalog is given."""
     with warehouse.runs.record("embeddings", **asdict(settings)) as run:
         vectors = item_embeddings(sentences, settings)
-        if products is not None:
-            vectors = with_in_catalog(vectors, products).select("product_id", "n_clicks", "in_catalog", "vector")
+        if catalog is not None:
+            vectors = with_in_catalog(vectors, catalog).select("product_id", "n_clicks", "in_catalog", "vector")
         vectors = warehouse.publish("item_embeddings", vectors)
         run.metrics["vocabulary_size"] = vectors.count()
     return vectors

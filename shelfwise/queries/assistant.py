@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import assistant
 from shelfwise.operators.content import click_based_recs
-from shelfwise.plans.recommend import answer_prompts
+from shelfwise.plans.recommend import answer_prompts, fit_hybrid_recs
 from shelfwise.queries.catalog import CHEAPEST_PRODUCTS_SQL, PRODUCT_CATALOG_SQL, TRENDING_PRODUCTS_SQL
 from shelfwise.queries.content import HYBRID_RERANK_SQL
-from shelfwise.queries.ratings import hybrid_recs
 from shelfwise.queries.views import ShopViews
 from shelfwise.sources.warehouse import Warehouse
 
@@ -35,7 +34,7 @@ FROM prompts"""
 
 def intent_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that answer each prompt, with personal lists taken from clicks."""
-    shop = ShopViews(spark, data_dir)
+    shop = ShopViews.with_stored_catalog(spark, data_dir)
     return assistant.intent_retrieval(assistant.prompt_intents(shop.prompts), _click_based_offers(shop))
 
 
@@ -54,8 +53,9 @@ FROM answers JOIN ({PRODUCT_CATALOG_SQL}) USING (product_id) WHERE rank <= 3"""
 
 def reply_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A worded reply to every prompt, with personal lists taken from clicks, so that no model is needed."""
-    shop = ShopViews(spark, data_dir)
-    return assistant.reply_text(assistant.prompt_intents(shop.prompts), _click_based_offers(shop)).select(*REPLY_COLUMNS)
+    shop = ShopViews.with_stored_catalog(spark, data_dir)
+    replies = assistant.reply_text(assistant.prompt_intents(shop.prompts), _click_based_offers(shop))
+    return replies.select(*REPLY_COLUMNS)
 
 
 REPLY_TEXT_SQL = f"""
@@ -75,6 +75,6 @@ FROM ({PROMPT_INTENTS_SQL}) LEFT JOIN worded USING (prompt_id)"""
 
 def assistant_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every prompt, with personal lists from the hybrid recommender, and store the history."""
-    shop = ShopViews(spark, data_dir)
-    offers = assistant.prepare_offers(shop.reviews, shop.catalog, hybrid_recs(spark, data_dir))
+    shop = ShopViews.with_stored_catalog(spark, data_dir)
+    offers = assistant.prepare_offers(shop.reviews, shop.catalog, fit_hybrid_recs(shop.user_interactions, shop.catalog))
     return answer_prompts(shop.prompts, offers, Warehouse.scratch(spark, "assistant")).select(*REPLY_COLUMNS)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.activity import product_stats
 from shelfwise.operators.catalog import of_known_products, product_catalog
 from shelfwise.operators.content import user_anchors
 from shelfwise.operators.interactions import enrich_interactions, rated, user_interactions
 from shelfwise.plans.load import CleanData, RawInputs
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.shop import Shop
 
 # The day to which reports measure recency, unless they are given another.
@@ -21,6 +22,13 @@ AS_OF = date(2025, 12, 31)
 class ShopViews(Shop):
     """A shop's raw tables, and lazy views of them."""
 
+    @classmethod
+    def with_stored_catalog(cls, spark: SparkSession, folder: str) -> ShopViews:
+        """Views over a catalog that is computed once, for a report that joins it many times."""
+        shop = cls(spark, folder)
+        shop.catalog = materialize(shop.catalog)
+        return shop
+
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per product."""
@@ -29,7 +37,7 @@ class ShopViews(Shop):
     @cached_property
     def known_reviews(self) -> DataFrame:
         """Reviews of catalog products, as they were written."""
-        return of_known_products(self.reviews, self.products)
+        return of_known_products(self.reviews, self.catalog)
 
     @cached_property
     def interactions(self) -> DataFrame:
@@ -39,7 +47,7 @@ class ShopViews(Shop):
     @cached_property
     def user_interactions(self) -> DataFrame:
         """Reviews that tie a catalog product to a user, without attributes."""
-        return user_interactions(self.reviews, self.products)
+        return user_interactions(self.reviews, self.catalog)
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """The output folder: Parquet tables that jobs can replace or extend while others read them.
 
-Every write goes to a new folder, a *layer*, and counts only once a journal entry names it. So
-a job that stops half way leaves the last complete table in place, and nothing is ever
+Overwriting Parquet in place leaves half a table behind when a job stops. So every write goes to
+a new folder, a *layer*, and counts only once a journal entry names it. Nothing is ever
 overwritten or removed.
 """
 
@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +35,14 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """One journal entry: all that a reader needs to know about the table at one time."""
+    """One journal entry: all that a reader needs to know about the table at one time.
+
+    ``layers`` lists the folders, oldest first, each with the number of appends or upserts in it.
+    """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    layers: list[str] = field(default_factory=list)
+    layers: dict[str, int] = field(default_factory=dict)
     merge_key: list[str] = field(default_factory=list)
     deliveries: dict[str, dict[str, Any]] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -48,13 +51,11 @@ class _Version:
 class Table:
     """One stored table, written by one job at a time. Every write returns the rows that it stored."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, partition_by: Sequence[str] = (), max_layers: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = (), fold_after: int = 8) -> None:
         self.spark = spark
         self.folder = folder
         self._partition_by = list(partition_by)
-        self._max_layers = max_layers
+        self._fold_after = fold_after
         self._journal = Journal(spark, posixpath.join(folder, "_versions"))
 
     def exists(self) -> bool:
@@ -75,107 +76,116 @@ class Table:
         return delivery.number < self.next_delivery(delivery.source).number
 
     def live_folders(self) -> list[str]:
-        """The layers that make up the table now; a retention policy may clear older ones."""
-        return [posixpath.join(self.folder, layer) for layer in self._current().layers]
+        """The layers that readers and resumed jobs need now; a retention policy may clear the others."""
+        version = self._current()
+        needed = {*version.layers, *(last["layer"] for last in version.deliveries.values())}
+        return [posixpath.join(self.folder, layer) for layer in sorted(needed)]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` on its columns.
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or only those that agree with a row of ``matching`` and meet ``where``.
 
-        In an upserted table these must be key columns. They are matched before the layers are
-        merged, so a look-up does not shuffle the rest of the table.
+        Both apply before the layers are merged, so a look-up neither reads nor shuffles the rest of
+        the table. In an upserted table, what they accept of a key they must accept of its later rows.
         """
         version = self._current()
         if not version.number:
             raise MissingTableError(f"No table has been written to {self.folder}")
         rows = self._scan(version, version.layers)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if version.merge_key and len(version.layers) > 1:
-            newest_first = Window.partitionBy(*version.merge_key).orderBy(F.desc(_LAYER), _DELETED)
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._visible(version, rows)
+        return _visible(version, _newest(version, rows) if len(version.layers) > 1 else rows)
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, properties: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, delivery, keep_layers=False, properties=properties)
+        emptied = replace(self._current(), layers={}, merge_key=[])
+        if properties is not None:
+            emptied = replace(emptied, properties=dict(properties))
+        return self._add_layer(emptied, rows, delivery, n_writes=0)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(rows, delivery, keep_layers=True, merge_key=self._current().merge_key)
+        return self._add_layer(self._folded(), rows, delivery)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        delivery: Delivery | None = None,
-        delete: DataFrame | None = None,
+        self, rows: DataFrame, key: Sequence[str], delivery: Delivery | None = None, delete: DataFrame | None = None
     ) -> DataFrame:
         """Insert or replace one row per key, and drop the rows whose keys ``delete`` lists.
 
-        Only the changes are written. Readers take each key from the newest layer that has it,
-        and the layers are folded into one when they reach ``max_layers``.
+        Only the changes are written. Readers take each key from the newest layer that has it.
         """
-        if len(self._current().layers) >= self._max_layers:
-            self.compact()
         if delete is not None:
             rows = rows.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        return self._write(rows, delivery, keep_layers=True, merge_key=key)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single layer, which is cheaper to list and to read."""
-        self.replace(self.read().hint("rebalance", *self._partition_by))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        delivery: Delivery | None,
-        keep_layers: bool,
-        merge_key: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
-    ) -> DataFrame:
-        before = self._current()
+        return self._add_layer(replace(self._folded(), merge_key=list(key)), rows, delivery)
+
+    def _folded(self) -> _Version:
+        """The current version, after merging any ``fold_after`` newest layers that hold equally many writes.
+
+        So the number of layers, and how often a row is rewritten, grow with the logarithm of the writes.
+        """
+        while True:
+            version = self._current()
+            layers = list(version.layers.items())
+            older, newest = dict(layers[: -self._fold_after]), dict(layers[-self._fold_after :])
+            if len(newest) < self._fold_after or len(set(newest.values())) > 1:
+                return version
+            merged = _newest(version, self._scan(version, newest)).select(*_columns(version), _DELETED)
+            self._add_layer(replace(version, layers=older), merged, None, sum(newest.values()))
+
+    def _add_layer(self, base: _Version, rows: DataFrame, delivery: Delivery | None, n_writes: int = 1) -> DataFrame:
         if delivery is not None and self.has(delivery):
-            return self._stored_for(before, delivery)
-        layer = f"{_LAYER}={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+            return self._stored_for(delivery)
+        layer = f"{_LAYER}={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(self._partition_by).parquet(posixpath.join(self.folder, layer))
         taken = {} if delivery is None else {delivery.source: {"number": delivery.number, "layer": layer}}
-        after = _Version(
-            number=before.number + 1,
+        after = replace(
+            base,
+            number=base.number + 1,
             schema=rows.drop(_DELETED).schema.jsonValue(),
-            layers=[*before.layers, layer] if keep_layers else [layer],
-            merge_key=list(merge_key),
-            deliveries={**before.deliveries, **taken},
-            properties=before.properties if properties is None else dict(properties),
+            layers={**base.layers, layer: n_writes},
+            deliveries={**base.deliveries, **taken},
         )
-        if self._current().number != before.number:
+        if self._current().number != base.number:
             raise FileExistsError(f"{self.folder} was written by another job in the meantime")
         self._journal.add(asdict(after))
-        return self._visible(after, self._scan(after, [layer]))
+        return _visible(after, self._scan(after, [layer]))
 
-    def _stored_for(self, version: _Version, delivery: Delivery) -> DataFrame:
+    def _stored_for(self, delivery: Delivery) -> DataFrame:
         """What a repeated delivery stored the first time, so that a resumed job can go on from it.
 
         Only a source's latest delivery can be unfinished; older ones give no rows.
         """
+        version = self._current()
         last = version.deliveries[delivery.source]
-        rows = self._visible(version, self._scan(version, [last["layer"]]))
+        rows = _visible(version, self._scan(version, [last["layer"]]))
         return rows if last["number"] == delivery.number else rows.limit(0)
 
     def _current(self) -> _Version:
         return _Version(**(self._journal.latest() or {}))
 
-    def _scan(self, version: _Version, layers: Sequence[str]) -> DataFrame:
+    def _scan(self, version: _Version, layers: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(_DELETED, "boolean").add(_LAYER, "string")
         folders = [posixpath.join(self.folder, layer) for layer in layers]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
 
-    @staticmethod
-    def _visible(version: _Version, rows: DataFrame) -> DataFrame:
-        if version.merge_key:
-            rows = rows.where(F.col(_DELETED).isNull())
-        return rows.select(StructType.fromJson(version.schema).names)
+
+def _columns(version: _Version) -> list[str]:
+    return StructType.fromJson(version.schema).names
+
+
+def _newest(version: _Version, rows: DataFrame) -> DataFrame:
+    """Each key's row from the newest layer that has one, which may mark it as deleted."""
+    if not version.merge_key:
+        return rows
+    newest_first = Window.partitionBy(*version.merge_key).orderBy(F.desc(_LAYER), _DELETED)
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+
+def _visible(version: _Version, rows: DataFrame) -> DataFrame:
+    return (rows.where(F.isnull(_DELETED)) if version.merge_key else rows).select(_columns(version))
 
 
 @dataclass(frozen=True)

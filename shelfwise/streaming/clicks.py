@@ -6,7 +6,7 @@ the state store, and a micro-batch reads only the part that it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import visits
@@ -19,52 +19,64 @@ from shelfwise.streaming.runner import StreamJob
 
 
 def click_sessions_job(events: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep ``click_sessions`` current. A late click may extend a stored visit or join two into one."""
+    """Keep ``click_sessions`` current. A late click may extend a stored visit or join two into one.
+
+    Both tables carry the slot of their times as a number, by which Parquet files can be skipped.
+    """
     log, sessions = warehouse.table("session_events"), warehouse.table("click_sessions")
     key = ["user_id", "session_start"]
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        clicks = visits.timed_clicks(_log_new_events(batch, log, delivery))
+        arrived = _log_new_events(batch.withColumn("slot", visits.slot_of("ts")), log, delivery)
+        clicks = visits.timed_clicks(arrived)
         spans = visits.click_spans(clicks).withColumn("is_new", F.lit(True))
         if sessions.exists():
-            stored = sessions.read(matching=clicks.select("user_id").distinct())
-            spans = spans.union(stored.select(*key, "session_end", F.lit(False)))
+            may_go_on = F.col("end_slot") + 1 >= _least(clicks, F.col("slot"))
+            spans = spans.union(sessions.read(where=may_go_on).select(*key, "session_end", F.lit(False)))
         has_news = F.max("is_new").over(Window.partitionBy(key))
         touched = materialize(visits.with_session_start(spans).withColumn("has_news", has_news).where("has_news"))
 
-        recent = log.read().where(F.col("ts") >= touched.agg(F.min("first_ts")).scalar())
+        recent = log.read(where=F.col("slot") >= _least(touched, visits.slot_of("first_ts")))
+        rebuilt = visits.sessions_over(touched, visits.timed_clicks(recent))
         absorbed = touched.where(~F.col("is_new") & (F.col("first_ts") != F.col("session_start")))
         sessions.upsert(
-            visits.sessions_over(touched, visits.timed_clicks(recent)),
+            rebuilt.withColumn("end_slot", visits.slot_of("session_end")),
             key,
             delivery,
-            delete=absorbed.select("user_id", F.col("first_ts").alias("session_start")),
+            delete=absorbed.select("user_id", "first_ts", visits.slot_of("last_ts")).toDF(*key, "end_slot"),
         )
 
-    return StreamJob("click_sessions", events, warehouse, handle)
+    return StreamJob("click_sessions", events.drop("event_type"), warehouse, handle)
+
+
+def live_click_sessions(warehouse: Warehouse) -> DataFrame:
+    """All visits so far, those that are still going on included."""
+    return warehouse.read("click_sessions").drop("end_slot")
 
 
 def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Warehouse, k: int = 5) -> StreamJob:
     """Keep each day's ``k`` most clicked catalog products in ``daily_trending``."""
     log, counts, lists = map(warehouse.table, ("trending_events", "daily_clicks", "daily_trending"))
     key = ["click_date", "product_id"]
+    dated = events.select("event_id", "received_at", F.col("ts").cast("date").alias("click_date"), "product_id")
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        timed = _log_new_events(batch, log, delivery).where(F.col("ts").isNotNull())
-        added = timed.withColumn("click_date", F.col("ts").cast("date")).groupBy(key).agg(F.count("*").alias("n_clicks"))
-        totals = of_known_products(added, catalog)
+        clicks = _log_new_events(batch, log, delivery).dropna(subset=key)
+        is_recent = F.col("click_date") >= _least(clicks, F.col("click_date"))
+        tallies = of_known_products(clicks.select(key), catalog).withColumn("n_clicks", F.lit(1))
+        tallies = tallies.withColumn("is_new", F.lit(True))
         if counts.exists():
-            both = totals.unionByName(counts.read(matching=added.select(key)))
-            totals = both.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"))
+            tallies = tallies.unionByName(counts.read(where=is_recent), allowMissingColumns=True)
+        totals = tallies.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"), F.bool_or("is_new").alias("is_new"))
         # Counts only grow, so a day's new leaders are among its old ones and its changed products.
-        contenders = counts.upsert(totals, key, delivery)
+        contenders = counts.upsert(totals.where("is_new").drop("is_new"), key, delivery)
         if lists.exists():
-            leaders = lists.read(matching=contenders.select("click_date").distinct()).drop("rank")
+            leaders = lists.read(contenders.select("click_date").distinct(), is_recent).drop("rank")
             contenders = contenders.unionByName(leaders).groupBy(key).agg(F.max("n_clicks").alias("n_clicks"))
         ranked = top_k_per_group(contenders, ["click_date"], [F.desc("n_clicks"), "product_id"], k)
         lists.upsert(ranked.select("click_date", "rank", "product_id", "n_clicks"), ["click_date", "rank"], delivery)
 
-    return StreamJob("trending_clicks", events.select("event_id", "product_id", "ts", "received_at"), warehouse, handle)
+    return StreamJob("trending_clicks", dated, warehouse, handle)
 
 
 def _log_new_events(batch: DataFrame, log: Table, delivery: Delivery) -> DataFrame:
@@ -72,3 +84,8 @@ def _log_new_events(batch: DataFrame, log: Table, delivery: Delivery) -> DataFra
     if log.exists():
         batch = not_yet_stored(batch, log.read(), "event_id")
     return log.append(visits.first_arrivals(batch), delivery)
+
+
+def _least(rows: DataFrame, value: Column) -> Column:
+    """The least value as a constant, so that a filter on it reaches the Parquet reader."""
+    return F.lit(rows.agg(F.min(value)).first()[0])

@@ -1,6 +1,7 @@
 """The building blocks stay correct, and stay spread out, when one key holds much of the data."""
 
 import random
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,10 +49,11 @@ def test_groups_are_cut_to_k_before_the_shuffle(hot_reviews):
 def test_the_salted_stream_join_equals_the_broadcast_one(spark, hot_reviews):
     prices = spark.range(4000).selectExpr("id product_id", "id * 2 price")
     salted, broadcast = (
-        stream_lookup(hot_reviews, prices, "product_id", broadcast_rows=limit).agg(F.count("*"), F.sum("price"))
-        for limit in (10, 10_000)
+        stream_lookup(hot_reviews, prices, "product_id", broadcast_bytes=limit).agg(F.count("*"), F.sum("price"))
+        for limit in (10_000, 1_000_000)
     )
     assert "Broadcast" not in executed_plan(salted)
+    assert "Broadcast" in executed_plan(broadcast)
     assert_rows(salted, broadcast)
 
 
@@ -64,7 +66,8 @@ def test_positions_run_without_gaps_across_ranges_and_equal_rows(spark, settings
     assert placed.where("value = 7").select(F.input_file_name()).distinct().count() > 1
 
 
-def test_long_lists_are_chunked_in_order_with_nulls_last(spark, settings):
+@pytest.mark.parametrize("longest_list", [7, 100, 1000])
+def test_long_lists_are_chunked_in_order_with_nulls_last(spark, settings, longest_list):
     rng = random.Random(2)
     rows = [(rng.choice("aaaabcd"), rng.choice([*range(30), None]), rng.randrange(50)) for _ in range(300)]
     rows += [("exactly one chunk", n, n) for n in range(50)] + [("single", None, 1)]
@@ -73,9 +76,9 @@ def test_long_lists_are_chunked_in_order_with_nulls_last(spark, settings):
         lists.setdefault(key, []).append(item)
     frame = small_frame(spark, rows, "key string, at int, item int").repartition(5)
     with settings(MANY_SMALL_TASKS):
-        chunks = ordered_chunks(frame, "key", ["at"], "item", 50).collect()
-        texts = ordered_text(frame, "key", ["at"], "item", chunk_size=7).collect()
-    assert_rows(chunks, [(k, n // 50, items[n : n + 50]) for k, items in lists.items() for n in range(0, len(items), 50)])
+        chunks = ordered_chunks(frame, "key", ["at"], "item", 50, longest_list).collect()
+        texts = ordered_text(frame, "key", ["at"], "item", longest_list).collect()
+    assert_rows(chunks, [(key, *chunk) for key, items in lists.items() for chunk in enumerate(map(list, batched(items, 50)))])
     assert_rows(texts, [(key, len(items), ",".join(map(str, items))) for key, items in lists.items()])
 
 

@@ -50,6 +50,19 @@ def test_cosine_search_is_exact_with_twins_ties_and_extreme_lengths(spark, limit
     assert_rows(vector_search.top_by_cosine(queries, items, 5, limits=limits), best_of_all_pairs(scores, 5))
 
 
+@pytest.mark.parametrize("search", ["cosine", "dot_product"])
+def test_skipping_blocks_of_a_large_page_loses_no_item_and_no_tie(spark, search):
+    rng = np.random.default_rng(9)
+    matrix = rng.integers(1, 25, (3000, 3)).astype(float)
+    matrix[::3] = matrix[0]
+    scores = matrix @ matrix.T
+    if search == "cosine":
+        scores = unit(matrix) @ unit(matrix).T
+        np.fill_diagonal(scores, -np.inf)
+    queries, items = as_frame(spark, matrix, "query"), as_frame(spark, matrix, "item")
+    assert_rows(getattr(vector_search, f"top_by_{search}")(queries, items, 5), best_of_all_pairs(scores, 5))
+
+
 @both_layouts
 def test_dot_product_search_is_exact_however_much_is_excluded(spark, limits):
     rng = np.random.default_rng(1)
