@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,12 +13,13 @@ from pyspark.sql import SparkSession
 from shelfwise.errors import InputError, MissingTableError
 from shelfwise.operators.csv_lines import numbered_lines
 from shelfwise.operators.rating_model import SEARCH_GRID, AlsSettings
-from shelfwise.plans import deliveries
-from shelfwise.plans.end_to_end import STAGES, RunRequest, run_end_to_end
+from shelfwise.plans import deliveries, shopper
+from shelfwise.plans.end_to_end import STAGES, RunRequest, run_end_to_end, run_stage
 from shelfwise.plans.recommend import stored_offers
 from shelfwise.queries import all_reports
 from shelfwise.session import start_session
 from shelfwise.sources import files, schemas
+from shelfwise.sources.scratch import temporary_steps
 from shelfwise.sources.shop import read_table
 from shelfwise.sources.warehouse import Delivery, Warehouse
 from shelfwise.streaming import clicks, model_refresh, prompts, reviews
@@ -50,22 +52,46 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand. A fault in the inputs is reported in one line, with exit status 1."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfwise").setLevel(logging.INFO)
+    spark = start_session()
     try:
-        options.command(start_session(), options)
+        with temporary_steps(spark):
+            options.command(spark, options)
     except (InputError, MissingTableError) as error:
         print(f"shelfwise: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV exports, train, recommend, answer prompts and refresh the dashboard."""
+def _request(options: Namespace) -> RunRequest:
     grid = [AlsSettings()] if options.no_search else SEARCH_GRID
-    request = RunRequest(options.input, options.as_of, grid, options.backfill_dates, options.label)
-    done = run_end_to_end(request, Warehouse(spark, options.output), options.stop_after)
+    return RunRequest(options.input, options.as_of, grid, options.backfill_dates, options.label, options.interactions)
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    """Load the exports, train, recommend, answer prompts and refresh the dashboard."""
+    done = run_end_to_end(_request(options), Warehouse(spark, options.output), options.stop_after)
     print(f"Stages run: {', '.join(done) or 'none, all were finished'}")
 
 
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Run a single stage again, on what the warehouse holds now."""
+    run_stage(options.name, _request(options), Warehouse(spark, options.output))
+
+
+def _page(spark: SparkSession, options: Namespace) -> None:
+    """Print one shopper's profile and published lists."""
+    for title, rows in shopper.shop_page(Warehouse(spark, options.output), options.user).items():
+        print(title)
+        rows.show(options.rows, truncate=60)
+
+
+def _ask(spark: SparkSession, options: Namespace) -> None:
+    """Print the assistant's reply to one prompt."""
+    print(shopper.reply_to(Warehouse(spark, options.output), options.prompt, options.user))
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered CSV files that are new, setting damaged lines aside."""
     text = spark.read.text([options.input] if files.exists(spark, options.input) else [])
@@ -79,11 +105,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _merge_catalog(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet delivery of product changes, and publish the resulting catalog."""
-    warehouse = Warehouse(spark, options.output)
     updates = read_table(spark, options.input, schemas.PRODUCT_UPDATES.columns)
-    deliveries.start_catalog(warehouse.read("product_catalog"), warehouse)
-    deliveries.merge_catalog_updates(updates, warehouse)
-    catalog = warehouse.publish("product_catalog", deliveries.current_catalog(warehouse).drop("changed_at"))
+    catalog = deliveries.update_published_catalog(updates, Warehouse(spark, options.output))
     print(f"Products on sale: {catalog.count()}")
 
 
@@ -139,12 +162,22 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--output", required=True, help="the warehouse folder")
         return sub
 
-    run = command("run", _run, "folder with products.csv, reviews.csv and optionally events.csv and prompts.csv")
-    run.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day to measure recency to")
-    run.add_argument("--no-search", action="store_true", help="fit the rating model at its default setting")
-    run.add_argument("--backfill-dates", action="store_true", help="give undated reviews a flagged random date")
+    run, stage = command("run", _run, None), command("stage", _stage, None)
     run.add_argument("--stop-after", choices=STAGES, help="end after this stage; a later start goes on from there")
     run.add_argument("--label", default="", help="change it to redo a finished run")
+    stage.add_argument("name", choices=STAGES)
+    stage.set_defaults(label="")
+    for sub in (run, stage):
+        sub.add_argument("--input", help="folder of CSV exports or Parquet tables; by default, what ingest has loaded")
+        sub.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day to measure recency to")
+        sub.add_argument("--no-search", action="store_true", help="fit the rating model at its default setting")
+        sub.add_argument("--backfill-dates", action="store_true", help="give undated reviews a flagged random date")
+        sub.add_argument("--interactions", default="interactions", help="the table of reviews to work from")
+
+    page, ask = command("page", _page, None), command("ask", _ask, None)
+    page.add_argument("user", help="the shopper's id")
+    ask.add_argument("prompt")
+    ask.add_argument("--user", help="the id of the shopper who asks")
 
     ingest = command("ingest", _ingest, "folder of delivered CSV files")
     ingest.add_argument("feed", choices=CSV_FEEDS)
@@ -166,6 +199,6 @@ def _parser() -> ArgumentParser:
 
     for sub in (ingest, stream):
         sub.add_argument("--id-type", choices=schemas.ID_TYPES, default="bigint", help="the type of the shop's ids")
-    for sub in (report, show):
-        sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for sub in (page, report, show):
+        sub.add_argument("--rows", type=int, default=40, help="how many rows to print")
     return parser

@@ -43,7 +43,7 @@ def stream_lookup(
 
 
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The arrivals whose key is not in ``stored``, a table that may be far larger.
+    """Of arrivals with one row per key, those whose key is not in ``stored``, which may be far larger.
 
     Only stored files that overlap the arrivals' range of keys are read, and only stored keys
     that arrive again go on to the anti-join.

@@ -142,13 +142,18 @@ def product_mean_predictions(training: DataFrame, held_out: DataFrame) -> DataFr
     return joined.select(*held_out.columns, F.when(F.col("_known"), F.col("_mean")).alias("prediction"))
 
 
+def rms_error(prediction: str) -> Column:
+    """Aggregate: the root mean squared difference between ``rating`` and a column of predictions."""
+    error = F.col("rating") - F.col(prediction)
+    return F.sqrt(F.avg(error * error))
+
+
 def rating_rmse(predictions: DataFrame) -> DataFrame:
     """One row: how many ratings have a prediction, how many lack one, and the root mean squared error."""
-    error = F.col("rating") - F.col("prediction")
     return predictions.agg(
         F.count("prediction").alias("n_scored"),
         F.count_if(F.isnull("prediction")).alias("n_dropped"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
+        rms_error("prediction").alias("rmse"),
     )
 
 

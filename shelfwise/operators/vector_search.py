@@ -115,7 +115,7 @@ def top_by_dot_product_approx(
 def top_by_cosine(
     queries: DataFrame, items: DataFrame, k: int, decimals: int = 9, limits: SearchLimits = SearchLimits()
 ) -> DataFrame:
-    """The exact ``k`` nearest items by cosine, other than the item with the query's own id.
+    """The exact ``k`` nearest items by cosine, but for the query's own id, or the ids in a ``skip`` column.
 
     Cosines that agree to ``decimals`` places tie, and the smaller id wins. No vector may be zero.
 
@@ -125,7 +125,7 @@ def top_by_cosine(
     is far cheaper.
     """
     n_items = items.count()
-    queries = across_cores(queries, "query_id").withColumn("skip", F.array("query_id"))
+    queries = _with_skip(across_cores(queries, "query_id"))
     if n_items <= limits.broadcast_items:
         return _search_broadcast(queries, items, k, decimals, cosine=True)
 
@@ -169,7 +169,7 @@ def top_by_cosine_approx(
         lambda: _per_cell(_route_to_nearest(across_cores(items, "item_id"), axes, 1)),
         lambda: _per_cell(_route_to_nearest(across_cores(queries, "query_id"), axes, probes)),
     )
-    probed = _search_cells(visits.withColumn("skip", F.array("query_id")), members, k, _DOT_DECIMALS, True, limits)
+    probed = _search_cells(_with_skip(visits), members, k, _DOT_DECIMALS, True, limits)
     found = materialize(_best_of(probed, k, _DOT_DECIMALS))
     full = found.where(F.col("rank") == k).select("query_id")
     short = queries.join(full, "query_id", "left_anti")
@@ -257,6 +257,10 @@ def _without_spare_twins(items: DataFrame, keep: int) -> DataFrame:
     return top_k_per_group(directed, ["direction"], ["item_id"], keep).select("item_id", "vector")
 
 
+def _with_skip(queries: DataFrame) -> DataFrame:
+    return queries if "skip" in queries.columns else queries.withColumn("skip", F.array("query_id"))
+
+
 def _per_cell(routes: DataFrame) -> DataFrame:
     return routes.withColumn("cell", F.explode("cells")).drop("cells")
 

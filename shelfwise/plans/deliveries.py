@@ -49,10 +49,10 @@ def ingest_csv_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse, id_type
     return verdicts if new_names.isEmpty() else verdicts.union(load(new_names, delivery))
 
 
-def start_catalog(products: DataFrame, warehouse: Warehouse) -> None:
-    """Store the export as the catalog that later changes are merged into, unless one is stored already."""
+def start_catalog(products: DataFrame, warehouse: Warehouse, afresh: bool = False) -> None:
+    """Store the export as the catalog that changes are merged into. A stored one stays, unless ``afresh``."""
     table = warehouse.table("catalog_state")
-    if not table.exists():
+    if afresh or not table.exists():
         unchanged = {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("bigint"),
@@ -79,6 +79,14 @@ def current_catalog(warehouse: Warehouse) -> DataFrame:
     return state.where(~F.col("withdrawn")).select("product_id", *ATTRIBUTES, "changed_at")
 
 
+def update_published_catalog(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge changes into the catalog that all jobs read. A newly loaded export supersedes earlier changes."""
+    published = warehouse.table("product_catalog")
+    start_catalog(published.read(), warehouse, afresh=not published.properties().get("has_changes"))
+    merge_catalog_updates(updates, warehouse)
+    return published.replace(current_catalog(warehouse).drop("changed_at"), properties={"has_changes": True})
+
+
 def interaction_history(warehouse: Warehouse) -> Table:
     """The growing table of interactions, one row per review, in a folder for each month of writing."""
     return warehouse.table("interaction_history", partition_by=["review_month"])
@@ -92,6 +100,6 @@ def add_reviews(reviews: DataFrame, catalog: DataFrame, history: Table, delivery
     """
     arrivals = reviews.dropDuplicates(["review_id"])
     if history.exists() and not history.has(delivery):
-        arrivals = not_yet_stored(reviews, history.read(), "review_id").dropDuplicates(["review_id"])
+        arrivals = not_yet_stored(arrivals, history.read(), "review_id")
     enriched = enrich_interactions(arrivals, catalog).withColumn("review_month", month_start("interaction_date"))
     return history.append(enriched.hint("rebalance", "review_month"), delivery)

@@ -1,4 +1,4 @@
-"""Loading the shop's CSV exports into the clean tables that all other jobs read."""
+"""Loading the shop's exports into the clean tables that all other jobs read."""
 
 from __future__ import annotations
 
@@ -19,8 +19,9 @@ from shelfwise.operators.sequences import product_sentences, sequences_from_sent
 from shelfwise.session import concurrently
 from shelfwise.sources import files
 from shelfwise.sources.csv_files import csv_scan
-from shelfwise.sources.schemas import EVENTS, PRODUCTS, REVIEWS, Feed
+from shelfwise.sources.schemas import EVENTS, PRODUCTS, PROMPTS, REVIEWS, Feed
 from shelfwise.sources.scratch import materialize
+from shelfwise.sources.shop import Shop
 from shelfwise.sources.warehouse import Warehouse
 
 
@@ -42,9 +43,9 @@ class CleanData:
     sentences: DataFrame
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> CleanData:
-        """The tables that ``write_clean_tables`` left in the warehouse."""
-        return cls(*map(warehouse.read, ("product_catalog", "interactions", "product_sentences")))
+    def stored_in(cls, warehouse: Warehouse, interactions_table: str = "interactions") -> CleanData:
+        """The tables that ``write_clean_tables`` left in the warehouse, or with interactions from another job."""
+        return cls(*map(warehouse.read, ("product_catalog", interactions_table, "product_sentences")))
 
     @classmethod
     def derived_from(cls, raw: RawInputs) -> CleanData:
@@ -62,18 +63,36 @@ class CleanData:
         return cls(*cleaned, listed)
 
 
+def read_inputs(folder: str | None, warehouse: Warehouse) -> RawInputs:
+    """The Parquet tables or else the CSV exports in ``folder``; without one, the CSV deliveries ingested so far."""
+    if folder is None:
+        events = warehouse.table("delivered_events")
+        required = map(warehouse.read, ("delivered_products", "delivered_reviews"))
+        return RawInputs(*required, events.read() if events.exists() else None)
+    shop = Shop(warehouse.spark, folder)
+    if shop.has(PRODUCTS.name):
+        return RawInputs(shop.products, shop.reviews, shop.events_if_any)
+    return read_exports(warehouse.spark, folder)
+
+
+def read_prompts(spark: SparkSession, folder: str | None) -> DataFrame | None:
+    """The prompts in ``folder``, from Parquet or from CSV with ids as text; None if it has none."""
+    if folder is None:
+        return None
+    shop, path = Shop(spark, folder), _export_path(folder, PROMPTS)
+    if shop.has(PROMPTS.name):
+        return shop.prompts
+    return csv_scan(spark, path, PROMPTS, id_type="string") if files.exists(spark, path) else None
+
+
 def read_exports(spark: SparkSession, folder: str) -> RawInputs:
     """Parse ``products.csv``, ``reviews.csv`` and, if there is one, ``events.csv``, each exactly once.
 
     Each may be a file or a folder of files. An id column becomes a number if every value of it,
     in all the exports, is a plainly written 64-bit integer; otherwise it stays text.
     """
-
-    def path(feed: Feed) -> str:
-        return posixpath.join(folder, f"{feed.name}.csv")
-
-    feeds = [PRODUCTS, REVIEWS, EVENTS] if files.exists(spark, path(EVENTS)) else [PRODUCTS, REVIEWS]
-    scans = [csv_scan(spark, path(feed), feed, id_type="string") for feed in feeds]
+    feeds = [PRODUCTS, REVIEWS, EVENTS] if files.exists(spark, _export_path(folder, EVENTS)) else [PRODUCTS, REVIEWS]
+    scans = [csv_scan(spark, _export_path(folder, feed), feed, id_type="string") for feed in feeds]
     parsed = concurrently(spark, *(partial(_parsed, scan, feed) for scan, feed in zip(scans, feeds, strict=True)))
     text_ids = {column for _, columns in parsed for column in columns}
     typed = (
@@ -83,6 +102,10 @@ def read_exports(spark: SparkSession, folder: str) -> RawInputs:
     return RawInputs(*typed)
 
 
+def _export_path(folder: str, feed: Feed) -> str:
+    return posixpath.join(folder, f"{feed.name}.csv")
+
+
 def _parsed(scan: DataFrame, feed: Feed) -> tuple[DataFrame, list[str]]:
     """The rows of a scan, and those of its id columns that must stay text."""
     rows = materialize(scan)
@@ -128,8 +151,8 @@ def write_clean_tables(raw: RawInputs, warehouse: Warehouse, backfill_to: date |
     return CleanData(catalog, interactions, sentences)
 
 
-def load_and_clean(folder: str, warehouse: Warehouse, backfill_to: date | None = None) -> CleanData:
-    """Read the CSV exports in ``folder``, check them and publish the clean tables."""
-    raw = read_exports(warehouse.spark, folder)
+def load_and_clean(folder: str | None, warehouse: Warehouse, backfill_to: date | None = None) -> CleanData:
+    """Read the inputs as ``read_inputs`` does, check them and publish the clean tables."""
+    raw = read_inputs(folder, warehouse)
     check_inputs(raw, warehouse)
     return write_clean_tables(raw, warehouse, backfill_to)

@@ -85,7 +85,8 @@ CLICK_SESSIONS_SQL = """
 WITH first_arrivals AS (
     SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
 ), marked AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *,
+           coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true) AS opens
     FROM first_arrivals WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts IS NOT NULL
 ), numbered AS (
     SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS visit FROM marked

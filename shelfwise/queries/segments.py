@@ -45,9 +45,8 @@ def silhouette(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
     """How well plain frequency tiers separate the users: the score that learned segments should beat."""
     points = segments.standardize_rfm(materialize(rfm(spark, data_dir, as_of)))
     score = segments.score_clustering(segments.frequency_tiers(points))
-    return small_frame(
-        spark, [(score.n_users, score.n_clusters, score.silhouette)], "n_users bigint, n_clusters int, silhouette double"
-    )
+    row = (score.n_users, score.n_clusters, score.silhouette)
+    return small_frame(spark, [row], "n_users bigint, n_clusters int, silhouette double")
 
 
 SILHOUETTE_SQL = f"""{_POINTS_SQL}, tiered AS (

@@ -55,7 +55,7 @@ class Shop:
     @property
     def events_if_any(self) -> DataFrame | None:
         """The click log, or None for a shop that keeps none."""
-        return self.events if files.exists(self.spark, self._path(schemas.EVENT_LOG.name)) else None
+        return self.events if self.has(schemas.EVENT_LOG.name) else None
 
     @cached_property
     def prompts(self) -> DataFrame:
@@ -72,6 +72,10 @@ class Shop:
         """The unparsed lines of delivered CSV files."""
         return self.table(schemas.EXPORT_LINES.name, schemas.EXPORT_LINES.columns)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return files.exists(self.spark, self._path(name))
+
     def table(self, name: str, needed: Iterable[str] = ()) -> DataFrame:
         """Any table of the folder, checked for the columns that the caller needs."""
         return read_table(self.spark, self._path(name), needed)

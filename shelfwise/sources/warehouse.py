@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,19 +33,18 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     """One journal entry: all that a reader needs to know about the table at one time.
 
     ``layers`` lists the folders, oldest first, each with the number of appends or upserts in it.
     """
 
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    layers: dict[str, int] = field(default_factory=dict)
-    merge_key: list[str] = field(default_factory=list)
-    deliveries: dict[str, dict[str, Any]] = field(default_factory=dict)
-    properties: dict[str, Any] = field(default_factory=dict)
+    number: int
+    schema: dict[str, Any]
+    layers: dict[str, int]
+    merge_key: list[str]
+    deliveries: dict[str, dict[str, Any]]
+    properties: dict[str, Any]
 
 
 class Table:
@@ -100,10 +99,8 @@ class Table:
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, properties: Mapping[str, Any] | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        emptied = replace(self._current(), layers={}, merge_key=[])
-        if properties is not None:
-            emptied = replace(emptied, properties=dict(properties))
+        """Make ``rows`` the whole table, and ``properties`` its notes."""
+        emptied = self._current()._replace(layers={}, merge_key=[], properties=dict(properties or {}))
         return self._add_layer(emptied, rows, delivery, n_writes=0)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
@@ -119,7 +116,7 @@ class Table:
         """
         if delete is not None:
             rows = rows.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        return self._add_layer(replace(self._folded(), merge_key=list(key)), rows, delivery)
+        return self._add_layer(self._folded()._replace(merge_key=list(key)), rows, delivery)
 
     def _folded(self) -> _Version:
         """The current version, after merging any ``fold_after`` newest layers that hold equally many writes.
@@ -133,7 +130,7 @@ class Table:
             if len(newest) < self._fold_after or len(set(newest.values())) > 1:
                 return version
             merged = _newest(version, self._scan(version, newest)).select(*_columns(version), _DELETED)
-            self._add_layer(replace(version, layers=older), merged, None, sum(newest.values()))
+            self._add_layer(version._replace(layers=older), merged, None, sum(newest.values()))
 
     def _add_layer(self, base: _Version, rows: DataFrame, delivery: Delivery | None, n_writes: int = 1) -> DataFrame:
         if delivery is not None and self.has(delivery):
@@ -141,8 +138,7 @@ class Table:
         layer = f"{_LAYER}={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(self._partition_by).parquet(posixpath.join(self.folder, layer))
         taken = {} if delivery is None else {delivery.source: {"number": delivery.number, "layer": layer}}
-        after = replace(
-            base,
+        after = base._replace(
             number=base.number + 1,
             schema=rows.drop(_DELETED).schema.jsonValue(),
             layers={**base.layers, layer: n_writes},
@@ -150,7 +146,7 @@ class Table:
         )
         if self._current().number != base.number:
             raise FileExistsError(f"{self.folder} was written by another job in the meantime")
-        self._journal.add(asdict(after))
+        self._journal.add(after._asdict())
         return _visible(after, self._scan(after, [layer]))
 
     def _stored_for(self, delivery: Delivery) -> DataFrame:
@@ -164,7 +160,8 @@ class Table:
         return rows if last["number"] == delivery.number else rows.limit(0)
 
     def _current(self) -> _Version:
-        return _Version(**(self._journal.latest() or {}))
+        entry = self._journal.latest()
+        return _Version(**entry) if entry else _Version(0, {}, {}, [], {}, {})
 
     def _scan(self, version: _Version, layers: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(_DELETED, "boolean").add(_LAYER, "string")

@@ -81,9 +81,10 @@ def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Wareho
 
 def _log_new_events(batch: DataFrame, log: Table, delivery: Delivery) -> DataFrame:
     """Append the events whose id is new to the log, each as first received, and return them."""
+    arrivals = visits.first_arrivals(batch)
     if log.exists():
-        batch = not_yet_stored(batch, log.read(), "event_id")
-    return log.append(visits.first_arrivals(batch), delivery)
+        arrivals = not_yet_stored(arrivals, log.read(), "event_id")
+    return log.append(arrivals, delivery)
 
 
 def _least(rows: DataFrame, value: Column) -> Column:

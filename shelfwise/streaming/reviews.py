@@ -30,9 +30,11 @@ def enrich_interactions_job(reviews: DataFrame, catalog: DataFrame, warehouse: W
     Repeats are recognised in that table itself, so no state grows with the number of reviews.
     """
     history = interaction_history(warehouse)
-    return StreamJob(
-        "enrich_interactions", reviews, warehouse, lambda batch, delivery: add_reviews(batch, catalog, history, delivery)
-    )
+
+    def handle(batch: DataFrame, delivery: Delivery) -> None:
+        add_reviews(batch, catalog, history, delivery)
+
+    return StreamJob("enrich_interactions", reviews, warehouse, handle)
 
 
 def product_stats_job(reviews: DataFrame, catalog: DataFrame, warehouse: Warehouse, k: int = 5) -> StreamJob:
@@ -64,18 +66,16 @@ def dashboard_counts_job(reviews: DataFrame, catalog: DataFrame, warehouse: Ware
     interactions = stream_lookup(reviews, catalog.select("product_id", "category"), "product_id")
     by_month = interactions.withColumn("review_month", month_start("interaction_date")).groupBy(key)
     counts = by_month.agg(F.count("*").alias("n_interactions"))
-    return StreamJob("dashboard_counts", counts, warehouse, lambda changed, delivery: table.upsert(changed, key, delivery))
+    return StreamJob("dashboard_counts", counts, warehouse, lambda rows, delivery: table.upsert(rows, key, delivery))
 
 
 def user_profiles_job(reviews: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each user's latest date, frequency, spend and favourite product in ``live_user_profiles``."""
-    table = warehouse.table("live_user_profiles")
+    table, key = warehouse.table("live_user_profiles"), ["user_id"]
     interactions = stream_lookup(signed_in(reviews), catalog.select("product_id", "price"), "product_id")
     by_user = interactions.withColumn("rating", finite("rating")).groupBy("user_id")
     totals = by_user.agg(*purchase_totals(), favourite_product().alias("anchor_id"))
-    return StreamJob(
-        "user_profiles", totals, warehouse, lambda changed, delivery: table.upsert(changed, ["user_id"], delivery)
-    )
+    return StreamJob("user_profiles", totals, warehouse, lambda rows, delivery: table.upsert(rows, key, delivery))
 
 
 def live_user_profiles(warehouse: Warehouse, as_of: date) -> DataFrame:

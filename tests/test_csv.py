@@ -48,7 +48,11 @@ def test_verdicts_on_damaged_product_lines(spark, awkward_shop):
     verdicts = parse_lines(Shop(spark, awkward_shop).export_lines.where("feed = 'products'"), PRODUCTS)
     assert_rows(
         verdicts.where("status = 'ok' AND line_no < 10").select(*PRODUCTS.columns),
-        [(1, 'a "b", c', "Home", " Acme ", 9.99), (2, None, None, None, None), (-(2**63), "back\\slash", None, None, -0.5)],
+        [
+            (1, 'a "b", c', "Home", " Acme ", 9.99),
+            (2, None, None, None, None),
+            (-(2**63), "back\\slash", None, None, -0.5),
+        ],
     )
     assert_rows(
         verdicts.groupBy("status", "reason").count(),

@@ -1,10 +1,12 @@
 """Incremental loads end where a full load would, through repeats, disorder and stops."""
 
 import math
+from datetime import datetime
 
 from shelfwise.plans import deliveries
 from shelfwise.queries.views import ShopViews
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.schemas import PRODUCT_UPDATES, PRODUCTS
+from shelfwise.sources.scratch import materialize, small_frame
 from shelfwise.sources.warehouse import Delivery
 from tests.comparing import assert_rows
 
@@ -32,6 +34,23 @@ def test_the_latest_change_decides_whatever_the_order_of_deliveries(
     assert_rows(deliveries.current_catalog(warehouse), filter(None, expected.values()))
 
 
+def test_changes_add_up_until_a_new_export_is_loaded(spark, warehouse):
+    def load(*ids):
+        rows = [(product, None, None, None, 1.0) for product in ids]
+        warehouse.publish("product_catalog", small_frame(spark, rows, PRODUCTS.schema()))
+
+    def prices_after_raising(product):
+        at = datetime(2025, 1, 1)
+        change = small_frame(spark, [(1, product, None, None, None, 2.0, False, at, at)], PRODUCT_UPDATES.schema())
+        return deliveries.update_published_catalog(change, warehouse).select("product_id", "price")
+
+    load(1, 2)
+    prices_after_raising(1)
+    assert_rows(prices_after_raising(2), [(1, 2.0), (2, 2.0)])
+    load(1, 3, 4)
+    assert_rows(prices_after_raising(3), [(1, 1.0), (3, 2.0), (4, 1.0)])
+
+
 def test_overlapping_and_repeated_deliveries_store_each_review_once(
     spark, awkward_shop, warehouse, crash_before_commit
 ):

@@ -10,6 +10,7 @@ from shelfwise.errors import InputError
 from shelfwise.operators.rating_model import AlsSettings
 from shelfwise.plans.end_to_end import RunRequest, run_end_to_end
 from shelfwise.plans.load import load_and_clean
+from shelfwise.plans.shopper import shop_page
 from shelfwise.queries import assistant, baskets, catalog, content, dashboard, embeddings, features, histories, segments
 from shelfwise.queries.views import AS_OF, ShopViews
 from shelfwise.sources.csv_files import write_csv
@@ -108,6 +109,19 @@ def test_personal_prompts_are_answered_from_the_hybrid_lists(finished, awkward_s
     assert_rows(finished.read("assistant_history").selectExpr("int(prompt_id)", "intent", "product_ids"), expected)
 
 
+def test_one_shopper_can_be_looked_up_and_answered(finished, capsys):
+    answered = finished.read("assistant_history").where("intent = 'personal' AND product_ids != ''").first()
+    user = str(answered.user_id)
+    page = shop_page(finished, user)
+    assert page["Profile"].count() == 1
+    assert page["Recommendations"].count() == finished.read("recommendations").where(f"user_id = {user}").count()
+    assert shop_page(finished, "nobody")["Profile"].isEmpty()
+
+    assert main(["page", user, "--output", finished.folder]) == 0
+    assert main(["ask", "surprise me", "--user", user, "--output", finished.folder]) == 0
+    assert capsys.readouterr().out.endswith(f"{answered.reply}\n")
+
+
 def test_text_ids_no_clicks_no_dates_and_a_crash_in_a_stage(spark, awkward_shop, tmp_path, crash_before_commit, capsys):
     shop = ShopViews(spark, awkward_shop)
     as_text = {"product_id": F.concat(F.lit("P"), "product_id")}
@@ -156,3 +170,32 @@ def test_the_command_line_ingests_and_reports(spark, awkward_shop, warehouse, tm
 
     assert main(["report", "top_users", "--input", awkward_shop, "--save-to", str(tmp_path / "top")]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "top")), histories.TOP_USERS_SQL, awkward_shop)
+
+
+def test_ingested_deliveries_can_be_loaded_like_exports(spark, warehouse, tmp_path):
+    # The damaged last line is made up for the test.
+    reviews_csv = "review_id,user_id,product_id,rating,interaction_date\n1,2,7,5,\n2,cut off\n"
+    for feed, text in (("products", PRODUCTS_CSV), ("reviews", reviews_csv)):
+        (tmp_path / feed).write_text(text)
+        assert main(["ingest", feed, "--input", str(tmp_path / feed), "--output", warehouse.folder]) == 0
+    assert main(["stage", "load", "--output", warehouse.folder, "--as-of", "2025-12-31"]) == 0
+    assert_rows(warehouse.read("interactions"), [(1, 2, 7, 5.0, None, "Cable", "Tech", "Bolt", 4.0)])
+
+
+def test_the_incremental_commands_carry_on_from_a_load_of_parquet_tables(spark, awkward_shop, warehouse, tmp_path):
+    def succeeds(*arguments):
+        assert main([*arguments, "--output", warehouse.folder]) == 0
+
+    shop, inbox = ShopViews(spark, awkward_shop), str(tmp_path / "inbox")
+    shop.reviews.write.parquet(inbox)
+    succeeds("stage", "load", "--input", awkward_shop, "--as-of", "2025-12-31")
+    succeeds("stream", "product-stats", "--input", inbox)
+    assert_matches_sql(warehouse.read("live_product_stats"), catalog.PRODUCT_STATS_SQL, awkward_shop)
+
+    succeeds("add-reviews", "--input", inbox)
+    succeeds("add-reviews", "--input", inbox)
+    succeeds("stage", "dashboard", "--interactions", "interaction_history", "--as-of", "2025-12-31")
+    assert_rows(warehouse.read("interaction_total"), [(shop.interactions.distinct().count(),)])
+
+    succeeds("merge-catalog", "--input", f"{awkward_shop}/product_updates.parquet")
+    assert not warehouse.read("product_catalog").subtract(shop.catalog).isEmpty()

@@ -78,7 +78,7 @@ def test_long_lists_are_chunked_in_order_with_nulls_last(spark, settings, longes
     with settings(MANY_SMALL_TASKS):
         chunks = ordered_chunks(frame, "key", ["at"], "item", 50, longest_list).collect()
         texts = ordered_text(frame, "key", ["at"], "item", longest_list).collect()
-    assert_rows(chunks, [(key, *chunk) for key, items in lists.items() for chunk in enumerate(map(list, batched(items, 50)))])
+    assert_rows(chunks, [(key, n, list(part)) for key in lists for n, part in enumerate(batched(lists[key], 50))])
     assert_rows(texts, [(key, len(items), ",".join(map(str, items))) for key, items in lists.items()])
 
 

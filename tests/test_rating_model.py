@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import collaborative, rating_model
 from shelfwise.operators.interactions import train_test_split
 from shelfwise.operators.rating_model import AlsSettings, RatingModel, fit_rating_model
+from shelfwise.plans.evaluate import rating_error_by_history
 from shelfwise.plans.train import train_rating_model, tune_ratings
 from shelfwise.queries import ratings as reports
 from shelfwise.queries.views import ShopViews
@@ -96,6 +97,18 @@ def test_predictions_cover_the_scorable_held_out_ratings_and_beat_the_mean(ratin
     assert rating_model.rmse_of(predictions) < 0.8 * predictions.agg(F.stddev("rating")).first()[0]
 
 
+def test_errors_by_length_of_history_agree_with_the_predictions(ratings):
+    scored = rating_model.als_predictions(ratings).toPandas()
+    training = train_test_split(ratings).where("split = 'train'").toPandas()
+    scored["baseline"] = scored.product_id.map(training.groupby("product_id").rating.mean())
+    bands = scored.user_id.map(training.user_id.value_counts()).map(lambda n: 2 ** (n.bit_length() - 1))
+    expected = [
+        (band, 2 * band - 1, len(own), *np.sqrt((own[["prediction", "baseline"]].sub(own.rating, axis=0) ** 2).mean()))
+        for band, own in scored.groupby(bands)
+    ]
+    assert np.allclose(sorted(rating_error_by_history(ratings).collect()), expected, rtol=1e-4)
+
+
 def test_the_split_is_repeatable_and_keeps_pairs_together(ratings):
     sides = train_test_split(ratings)
     assert_rows(sides, train_test_split(ratings.repartition(7)))

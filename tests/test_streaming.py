@@ -126,7 +126,8 @@ def test_the_model_is_refreshed_on_growth_and_serves_through_a_failed_refresh(
         pairs = [(user, product) for user in users for product in range(1, 7)]
         day, at = date(2025, 1, 1), datetime(2025, 1, 1)
         rows = [(10 * user + item, user, item, 1.0 + (user + item) % 5, day, None, at) for user, item in pairs]
-        model_refresh.model_refresh_job(deliver(REVIEW_LOG, rows), catalog, warehouse, AlsSettings(2, 0.1, 2)).catch_up()
+        stream = deliver(REVIEW_LOG, rows)
+        model_refresh.model_refresh_job(stream, catalog, warehouse, AlsSettings(2, 0.1, 2)).catch_up()
 
     def served():
         return warehouse.read("live_recommendations").groupBy("model_version").count()
