@@ -36,8 +36,11 @@ def favourite_product() -> Column:
 
 def user_anchors(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each user's anchor, their highest-rated product: ``(user_id, anchor_id, anchor_<attribute>...)``."""
-    favourites = signed_in(interactions).groupBy("user_id").agg(favourite_product().alias("product_id"))
-    named = with_attributes(favourites, catalog, "product_name", "brand", "category")
+    return _as_anchors(signed_in(interactions).groupBy("user_id").agg(favourite_product().alias("product_id")), catalog)
+
+
+def _as_anchors(favourites: DataFrame, catalog: DataFrame) -> DataFrame:
+    named = with_attributes(favourites.select("user_id", "product_id"), catalog, "product_name", "brand", "category")
     return named.toDF("user_id", "anchor_id", "anchor_name", "anchor_brand", "anchor_category")
 
 
@@ -46,9 +49,11 @@ def anchor_products(interactions: DataFrame, catalog: DataFrame, visitors: DataF
 
     Such a cold user gets the smallest reviewed product id, with an unknown brand and category.
     """
-    anchors = user_anchors(interactions, catalog).withColumn("is_cold", F.lit(False))
+    by_user = signed_in(interactions).groupBy("user_id")
+    favourites = materialize(by_user.agg(favourite_product().alias("product_id"), F.min("product_id").alias("least")))
+    anchors = _as_anchors(favourites, catalog).withColumn("is_cold", F.lit(False))
     everyone = anchors.join(signed_in(visitors).select("user_id").distinct(), "user_id", "full")
-    first_reviewed = signed_in(interactions).agg(F.min("product_id").alias("product_id"))
+    first_reviewed = favourites.agg(F.min("least").alias("product_id"))
     default = catalog.join(first_reviewed, "product_id").select(F.struct("product_id", "product_name")).scalar()
 
     def warm_or(column: str, fallback: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize
 
 _DOT_DECIMALS = 12
+# The more queries are searched together, the more of them need the same blocks of items.
+_BATCHES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,10 @@ def top_by_dot_product_approx(
 def top_by_cosine(
     queries: DataFrame, items: DataFrame, k: int, decimals: int = 9, limits: SearchLimits = SearchLimits()
 ) -> DataFrame:
-    """The exact ``k`` nearest items by cosine, but for the query's own id, or the ids in a ``skip`` column.
+    """The exact ``k`` nearest items by cosine, other than the item with the query's own id.
 
     Cosines that agree to ``decimals`` places tie, and the smaller id wins. No vector may be zero.
+    Queries that are not items say so with an empty array in a column ``skip``.
 
     Beyond the broadcast limit, items are grouped around axes. A query searches its own cell
     first, and then those cells that come within the angle of its k-th neighbour. In a few
@@ -162,6 +166,10 @@ def top_by_cosine_approx(
     """
     n_items = items.count()
     axes = _draw_axes(items, n_items, min(math.isqrt(n_items), limits.max_cells))
+    if len(np.unique(axes, axis=0)) < len(axes):
+        # A direction drawn twice has so many items that their cell would dwarf the others.
+        items = materialize(_without_spare_twins(items, k + 1))
+        axes = _draw_axes(items, items.count(), len(axes))
     if len(axes) <= probes:
         return top_by_cosine(queries, items, k, _DOT_DECIMALS, limits)
     members, visits = concurrently(
@@ -185,8 +193,8 @@ def _search_broadcast(queries: DataFrame, items: DataFrame, k: int, decimals: in
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         page = Page(shared.value, cosine)
-        for batch in batches:
-            yield from page.matches(batch, k, decimals)
+        for together in batched(batches, _BATCHES_AT_ONCE):
+            yield from page.matches(pa.concat_batches(together), k, decimals)
 
     return _task_input(queries).mapInArrow(search, _match_schema(queries, items))
 
@@ -222,8 +230,7 @@ def _search_cells(
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
         if not len(queries) or not len(items):
             return arrow_schema.empty_table()
-        page = Page(items, cosine)
-        found = [matches for batch in queries.to_batches() for matches in page.matches(batch, k, decimals)]
+        found = Page(items, cosine).matches(pa.concat_batches(queries.to_batches()), k, decimals)
         return pa.Table.from_batches(found).cast(arrow_schema)
 
     query_tiles = tiled(_task_input(visits, "cell"), "query", "item")

@@ -37,12 +37,12 @@ SCORECARD = {
 }
 
 
-def write_rating_matrix(interactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def write_rating_matrix(interactions: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish both id dictionaries, the matrix encoded with them, and each product's rating norm."""
     users, products, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.publish("user_index", user_index(interactions)),
-        lambda: warehouse.publish("product_index", item_index_map(interactions)),
+        lambda: warehouse.publish("product_index", item_index_map(interactions, catalog)),
         lambda: warehouse.publish("item_norms", item_norms(rated(interactions))),
     )
     return warehouse.publish("rating_matrix", rating_matrix(interactions, users, products))
@@ -135,7 +135,7 @@ def train_all_models(
     concurrently(
         warehouse.spark,
         rating_models,
-        lambda: write_rating_matrix(data.interactions, warehouse),
+        lambda: write_rating_matrix(data.interactions, data.catalog, warehouse),
         lambda: train_basket_rules(data.interactions, warehouse),
         lambda: train_segments(data.interactions, warehouse, as_of),
         lambda: train_embeddings(data.sentences, warehouse, data.catalog),

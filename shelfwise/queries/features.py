@@ -30,7 +30,8 @@ FREQUENCY_INDEX_SQL = f"{_INDEXES_SQL} SELECT * FROM user_index"
 
 def item_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that turns dense product indexes back into product ids."""
-    return indexing.item_index_map(ShopViews(spark, data_dir).user_interactions)
+    shop = ShopViews(spark, data_dir)
+    return indexing.item_index_map(shop.reviews, shop.catalog)
 
 
 ITEM_INDEX_MAP_SQL = f"{_INDEXES_SQL} SELECT * FROM product_index"
@@ -38,8 +39,11 @@ ITEM_INDEX_MAP_SQL = f"{_INDEXES_SQL} SELECT * FROM product_index"
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings as cells of the sparse user-by-product matrix."""
-    rows = ShopViews(spark, data_dir).user_interactions
-    users, products = concurrently(spark, lambda: indexing.user_index(rows), lambda: indexing.item_index_map(rows))
+    shop = ShopViews(spark, data_dir)
+    rows = shop.user_interactions
+    users, products = concurrently(
+        spark, lambda: indexing.user_index(rows), lambda: indexing.item_index_map(shop.reviews, shop.catalog)
+    )
     return indexing.rating_matrix(rows, users, products)
 
 
@@ -67,7 +71,8 @@ FROM catalog LEFT JOIN categories USING (category) LEFT JOIN brands USING (brand
 
 def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Euclidean length of each product's ratings."""
-    return indexing.item_norms(ShopViews(spark, data_dir).ratings)
+    shop = ShopViews(spark, data_dir)
+    return indexing.item_norms(interactions.rated(shop.reviews)).join(shop.catalog.select("product_id"), "product_id")
 
 
 ITEM_NORMS_SQL = f"""{VIEWS_SQL}

@@ -105,5 +105,6 @@ def segment_rescoring(
 
 def segment_top_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The five most reviewed products within each stored segment."""
-    profiles = customer_segmentation(spark, data_dir, as_of)
-    return popularity.segment_top_products(ShopViews(spark, data_dir).user_interactions, profiles)
+    shop = ShopViews(spark, data_dir)
+    profiles = train_segments(shop.interactions, Warehouse.scratch(spark, "segments"), as_of)
+    return popularity.segment_top_products(shop.reviews, shop.catalog, profiles)

@@ -63,13 +63,12 @@ def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Wareho
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         clicks = _log_new_events(batch, log, delivery).dropna(subset=key)
         is_recent = F.col("click_date") >= _least(clicks, F.col("click_date"))
-        tallies = of_known_products(clicks.select(key), catalog).withColumn("n_clicks", F.lit(1))
-        tallies = tallies.withColumn("is_new", F.lit(True))
+        tallies = clicks.select(*key, F.lit(1).alias("n_clicks"), F.lit(True).alias("is_new"))
         if counts.exists():
             tallies = tallies.unionByName(counts.read(where=is_recent), allowMissingColumns=True)
         totals = tallies.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"), F.bool_or("is_new").alias("is_new"))
         # Counts only grow, so a day's new leaders are among its old ones and its changed products.
-        contenders = counts.upsert(totals.where("is_new").drop("is_new"), key, delivery)
+        contenders = counts.upsert(of_known_products(totals.where("is_new").drop("is_new"), catalog), key, delivery)
         if lists.exists():
             leaders = lists.read(contenders.select("click_date").distinct(), is_recent).drop("rank")
             contenders = contenders.unionByName(leaders).groupBy(key).agg(F.max("n_clicks").alias("n_clicks"))

@@ -95,10 +95,10 @@ def test_rescoring_uses_the_mid_year_scaling_and_centres(spark, medium_shop):
 
 
 def test_segment_top_products_are_exact_for_the_profiles(spark, medium_shop, profiles):
-    interactions = ShopViews(spark, medium_shop).user_interactions
-    rows = interactions.select("user_id", "product_id").toPandas().merge(profiles.toPandas())
+    shop = ShopViews(spark, medium_shop)
+    rows = shop.user_interactions.select("user_id", "product_id").toPandas().merge(profiles.toPandas())
     totals, expected = rows.product_id.value_counts(), []
     for segment, own in rows.groupby("segment"):
         counts = sorted(own.product_id.value_counts().items(), key=lambda entry: (-entry[1], entry[0]))
         expected += [(segment, rank, item, n, int(totals[item])) for rank, (item, n) in enumerate(counts[:5], 1)]
-    assert_rows(popularity.segment_top_products(interactions, profiles), expected)
+    assert_rows(popularity.segment_top_products(shop.reviews, shop.catalog, profiles), expected)
