@@ -22,18 +22,23 @@ VALUE_FORMS = {
 }
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one record as an array, or null if its quoting is broken.
+def csv_fields(record: Column) -> Column:
+    """The fields of one record as they are written, or null if its quoting is broken.
 
     Unlike ``from_csv`` this repairs nothing and trims nothing, so damage is always noticed.
     """
-    closed = F.concat(line, F.lit(","))
-    raw_fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.transform(raw_fields, _unquoted)
+    closed = F.concat(record, F.lit(","))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(
+        closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
     )
 
 
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def strict_cast(text: Column, data_type: str) -> Column:
     """``text`` as a value of the type, or null unless it is written exactly in that type's form."""
     if data_type == "string":
@@ -45,8 +50,3 @@ def comma_joined(items: Column | str) -> Column:
     """An array of ids as one text, such as ``3,17,20``."""
     array = F.col(items) if isinstance(items, str) else items
     return F.array_join(array.cast("array<string>"), ",")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

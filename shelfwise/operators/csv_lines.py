@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import VALUE_FORMS, csv_fields, strict_cast
+from shelfwise.functions.text import VALUE_FORMS, csv_fields, strict_cast, unquoted
 from shelfwise.operators.ordering import with_position
+from shelfwise.sources.csv_files import placed_lines
 from shelfwise.sources.schemas import Feed
 
 
@@ -15,13 +16,7 @@ def numbered_lines(text_files: DataFrame) -> DataFrame:
 
     A long file is read in many pieces, and its lines are numbered across them.
     """
-    lines = text_files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    placed = with_position(lines, ["piece", "serial"], within="file_name")
+    placed = with_position(placed_lines(text_files), ["piece", "serial"], within="file_name")
     return placed.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
 
 
@@ -33,8 +28,10 @@ def parse_lines(lines: DataFrame, feed: Feed, id_type: str = "bigint") -> DataFr
     """
     types = feed.types(id_type)
     split = lines.where(F.col("line_no") > 1).withColumn("fields", csv_fields(F.col("line_text")))
-    texts = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(types)}
-    typed = split.withColumns({name: strict_cast(texts[name], kind) for name, kind in types.items()})
+    values = F.array(*(F.nullif(unquoted(F.get("fields", place)), F.lit("")) for place in range(len(types))))
+    texts = {name: F.col("texts")[place] for place, name in enumerate(types)}
+    casts = {name: strict_cast(texts[name], kind) for name, kind in types.items()}
+    typed = split.withColumn("texts", values).withColumns(casts)
 
     damage = F.when(F.isnull("fields"), "broken quoting").when(
         F.size("fields") != len(types), F.format_string(f"%d field(s) instead of {len(types)}", F.size("fields"))
@@ -62,7 +59,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     def cells(rows: DataFrame) -> DataFrame:
         split = rows.select("file_name", csv_fields(F.col("line_text")).alias("fields"))
-        return split.select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "text"))
+        raw = split.select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "text"))
+        return raw.withColumn("text", unquoted(F.col("text")))
 
     column = ["file_name", "width", "place"]
     headers = cells(lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")))

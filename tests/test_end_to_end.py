@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.cli import main
+from shelfwise.cli import STATE_STORE_SETTING, main
 from shelfwise.errors import InputError
 from shelfwise.operators.rating_model import AlsSettings
 from shelfwise.plans.end_to_end import RunRequest, run_end_to_end
@@ -190,6 +190,7 @@ def test_the_incremental_commands_carry_on_from_a_load_of_parquet_tables(spark,
     shop.reviews.write.parquet(inbox)
     succeeds("stage", "load", "--input", awkward_shop, "--as-of", "2025-12-31")
     succeeds("stream", "product-stats", "--input", inbox)
+    spark.conf.unset(STATE_STORE_SETTING)
     assert_matches_sql(warehouse.read("live_product_stats"), catalog.PRODUCT_STATS_SQL, awkward_shop)
 
     succeeds("add-reviews", "--input", inbox)
