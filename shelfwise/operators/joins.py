@@ -1,15 +1,12 @@
-"""Joins and partitionings that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import bucket_of
 
-_LEAST_ROWS_PER_PART = 15_000
 _BYTES_PER_VALUE = 16
 
 
@@ -54,21 +51,7 @@ def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFram
     return arrivals.join(nearby.join(keys, key, "left_semi"), key, "left_anti")
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by key for a step that costs far more than their size suggests.
-
-    Adaptive execution goes by size, and would leave such a step to a few tasks.
-    """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *keys)
-
-
-def part_count(n_rows: int, most_rows: int) -> int:
-    """Into how many parts a model's training rows are cut, with about ``most_rows`` in a part at most.
-
-    It follows from the data's size alone, so that a fit comes out the same on any cluster. Small
-    data gets only as many parts as are worth a task; beyond eight, they come in eights.
-    """
-    needed = max(math.ceil(n_rows / most_rows), 1)
-    return max(needed, min(n_rows // _LEAST_ROWS_PER_PART, 8 * math.ceil(needed / 8)))
+def for_every_user(users: DataFrame, shared_list: DataFrame) -> DataFrame:
+    """Give each row of ``users`` a copy of one short list, which travels as a single value."""
+    entries = shared_list.agg(F.collect_list(F.struct(*shared_list.columns))).scalar()
+    return users.withColumn("_entries", entries).select(*users.columns, F.inline("_entries"))

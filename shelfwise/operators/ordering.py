@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import comma_joined
-from shelfwise.operators.joins import across_cores, lookup
+from shelfwise.operators.joins import lookup
+from shelfwise.operators.partitioning import across_cores
 from shelfwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.draws import SEED, bucket_of
 from shelfwise.functions.numeric import dot_product, mean_vector
 from shelfwise.operators.interactions import train_test_split
-from shelfwise.operators.joins import lookup, part_count
+from shelfwise.operators.joins import lookup
+from shelfwise.operators.partitioning import part_count
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize, small_frame
 from shelfwise.sources.warehouse import Table

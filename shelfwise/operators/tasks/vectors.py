@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Ship this module with each task, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SLAB_ROWS = 512
 _BLOCK_ITEMS = 512

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions.draws import uniform_draw
 from shelfwise.functions.numeric import in_steps, vector_length
-from shelfwise.operators.joins import across_cores, lookup
+from shelfwise.operators.joins import lookup
 from shelfwise.operators.ordering import top_k_per_group, with_position
-from shelfwise.operators.vector_tasks import Page, as_matrix, with_nearest_cells, with_reachable_cells
+from shelfwise.operators.partitioning import across_cores
+from shelfwise.operators.tasks.vectors import Page, as_matrix, with_nearest_cells, with_reachable_cells
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assistant, baskets, collaborative, content
-from shelfwise.operators.backtest import for_every_user
 from shelfwise.operators.catalog import with_attributes
 from shelfwise.operators.embeddings import click_context_recs
 from shelfwise.operators.interactions import rated
+from shelfwise.operators.joins import for_every_user
 from shelfwise.operators.popularity import trending_products
 from shelfwise.operators.rating_model import RatingModel, fit_rating_model
 from shelfwise.plans import train

@@ -32,7 +32,8 @@ def click_sessions_job(events: DataFrame, warehouse: Warehouse) -> StreamJob:
         spans = visits.click_spans(clicks).withColumn("is_new", F.lit(True))
         if sessions.exists():
             may_go_on = F.col("end_slot") + 1 >= _least(clicks, F.col("slot"))
-            spans = spans.union(sessions.read(where=may_go_on).select(*key, "session_end", F.lit(False)))
+            stored = sessions.read(matching=clicks.select("user_id").distinct(), where=may_go_on)
+            spans = spans.union(stored.select(*key, "session_end", F.lit(False)))
         has_news = F.max("is_new").over(Window.partitionBy(key))
         touched = materialize(visits.with_session_start(spans).withColumn("has_news", has_news).where("has_news"))
 
@@ -63,14 +64,15 @@ def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Wareho
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         clicks = _log_new_events(batch, log, delivery).dropna(subset=key)
         is_recent = F.col("click_date") >= _least(clicks, F.col("click_date"))
-        tallies = clicks.select(*key, F.lit(1).alias("n_clicks"), F.lit(True).alias("is_new"))
+        added = clicks.groupBy(key).agg(F.count("*").alias("n_clicks"))
+        totals = of_known_products(added, catalog)
         if counts.exists():
-            tallies = tallies.unionByName(counts.read(where=is_recent), allowMissingColumns=True)
-        totals = tallies.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"), F.bool_or("is_new").alias("is_new"))
+            both = totals.unionByName(counts.read(matching=added.select(key), where=is_recent))
+            totals = both.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"))
         # Counts only grow, so a day's new leaders are among its old ones and its changed products.
-        contenders = counts.upsert(of_known_products(totals.where("is_new").drop("is_new"), catalog), key, delivery)
+        contenders = counts.upsert(totals, key, delivery)
         if lists.exists():
-            leaders = lists.read(contenders.select("click_date").distinct(), is_recent).drop("rank")
+            leaders = lists.read(matching=contenders.select("click_date").distinct()).drop("rank")
             contenders = contenders.unionByName(leaders).groupBy(key).agg(F.max("n_clicks").alias("n_clicks"))
         ranked = top_k_per_group(contenders, ["click_date"], [F.desc("n_clicks"), "product_id"], k)
         lists.upsert(ranked.select("click_date", "rank", "product_id", "n_clicks"), ["click_date", "rank"], delivery)
