@@ -69,8 +69,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _request(options: Namespace) -> RunRequest:
-    grid = [AlsSettings()] if options.no_search else SEARCH_GRID
-    return RunRequest(options.input, options.as_of, grid, options.backfill_dates, options.label, options.interactions)
+    return RunRequest(
+        options.input,
+        options.as_of,
+        grid=[AlsSettings()] if options.no_search else SEARCH_GRID,
+        backfill_dates=options.backfill_dates,
+        label=options.label,
+        interactions_table=options.interactions,
+        approximate=options.approximate,
+    )
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -178,6 +185,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day to measure recency to")
         sub.add_argument("--no-search", action="store_true", help="fit the rating model at its default setting")
         sub.add_argument("--backfill-dates", action="store_true", help="give undated reviews a flagged random date")
+        sub.add_argument("--approximate", action="store_true", help="search a very large catalog approximately")
         sub.add_argument("--interactions", default="interactions", help="the table of reviews to work from")
 
     page, ask = command("page", _page, None), command("ask", _ask, None)

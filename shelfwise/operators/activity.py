@@ -78,4 +78,4 @@ def dashboard_panels(total: DataFrame, categories: DataFrame, monthly: DataFrame
 
 def _shares(months: DataFrame, group: Column) -> DataFrame:
     counts = months.groupBy(group).agg(F.sum("n_interactions").alias("n_interactions"))
-    return counts.withColumn("share", F.col("n_interactions") / interaction_count(months).scalar())
+    return counts.withColumn("share", F.col("n_interactions") / interaction_count(counts).scalar())

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, GroupedData
 
 _LEAST_ROWS_PER_PART = 15_000
+# A shuffle's bookkeeping grows with the square of its tasks. Beyond this many, a task takes several parts in turn.
+_MOST_TASKS = 32_768
 
 
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -31,4 +33,4 @@ def part_count(n_rows: int, most_rows: int) -> int:
 
 def in_parts(rows: DataFrame, number: str, n_parts: int) -> GroupedData:
     """One task for each numbered part. Hashing so few keys would give some tasks several and others none."""
-    return rows.repartitionById(n_parts, number).groupBy(number)
+    return rows.repartitionById(min(n_parts, _MOST_TASKS), number).groupBy(number)

@@ -21,10 +21,11 @@ from shelfwise.sources.scratch import materialize
 from shelfwise.sources.warehouse import Warehouse
 
 
-def recommend_all_users(data: CleanData, warehouse: Warehouse) -> DataFrame:
+def recommend_all_users(data: CleanData, warehouse: Warehouse, approximate: bool = False) -> DataFrame:
     """Replace the published lists: seven per user, and the bought-together list that all share.
 
     Models saved in the warehouse are used as they are; a missing one is trained and saved first.
+    With ``approximate``, the learned lists come from the cheaper searches meant for very large catalogs.
     """
     catalog = data.catalog
     anchors = materialize(content.user_anchors(data.interactions, catalog))
@@ -33,7 +34,8 @@ def recommend_all_users(data: CleanData, warehouse: Warehouse) -> DataFrame:
         saved = warehouse.table("rating_model")
         if not saved.exists():
             train.train_rating_model(rated(data.interactions), warehouse)
-        candidates = warehouse.publish("als_candidates", collaborative.als_candidates(RatingModel.load(saved)))
+        search = collaborative.als_candidates_approx if approximate else collaborative.als_candidates
+        candidates = warehouse.publish("als_candidates", search(RatingModel.load(saved)))
         hybrid = warehouse.publish("hybrid_recs", content.hybrid_recs(candidates, anchors, catalog))
         best = collaborative.als_recs(candidates, catalog).join(anchors, "user_id")
         return [_entries("als", best, "score"), _entries("hybrid", hybrid, "hybrid_score")]
@@ -41,7 +43,8 @@ def recommend_all_users(data: CleanData, warehouse: Warehouse) -> DataFrame:
     def context_lists() -> list[DataFrame]:
         saved = warehouse.table("item_embeddings")
         vectors = saved.read() if saved.exists() else train.train_embeddings(data.sentences, warehouse, catalog)
-        return [_entries("context", click_context_recs(anchors, vectors, catalog), "similarity")]
+        context = click_context_recs(anchors, vectors, catalog, approximate=approximate)
+        return [_entries("context", context, "similarity")]
 
     def catalog_lists() -> list[DataFrame]:
         trending = trending_products(data.interactions, catalog).select("rank", "product_id", "n_reviews")

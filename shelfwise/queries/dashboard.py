@@ -44,7 +44,7 @@ INTERACTION_COUNT_SQL = f"{VIEWS_SQL} SELECT count(*) AS n_interactions FROM int
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions per category, with their share of all."""
-    return activity.category_share(materialize(_months(spark, data_dir)))
+    return activity.category_share(_months(spark, data_dir))
 
 
 CATEGORY_SHARE_SQL = f"""{VIEWS_SQL}
@@ -54,7 +54,7 @@ FROM interactions GROUP BY category"""
 
 def monthly_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions per calendar month, in order, with their share of all."""
-    return activity.monthly_interactions(materialize(_months(spark, data_dir))).orderBy("month")
+    return activity.monthly_interactions(_months(spark, data_dir)).orderBy("month")
 
 
 MONTHLY_INTERACTIONS_SQL = f"""{VIEWS_SQL}

@@ -122,6 +122,12 @@ def test_one_shopper_can_be_looked_up_and_answered(finished, capsys):
     assert capsys.readouterr().out.endswith(f"{answered.reply}\n")
 
 
+def test_approximate_searches_give_a_tiny_catalog_the_same_page(finished):
+    exact = finished.read("recommendations")
+    assert main(["stage", "recommend", "--approximate", "--output", finished.folder, "--as-of", "2025-12-31"]) == 0
+    assert_rows(finished.read("recommendations"), exact)
+
+
 def test_text_ids_no_clicks_no_dates_and_a_crash_in_a_stage(spark, awkward_shop, tmp_path, crash_before_commit, capsys):
     shop = ShopViews(spark, awkward_shop)
     as_text = {"product_id": F.concat(F.lit("P"), "product_id")}
