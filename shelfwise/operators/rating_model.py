@@ -108,7 +108,7 @@ def fit_rating_model(
 
 
 def tune_rating_model(
-    ratings: DataFrame, grid: Sequence[AlsSettings] = SEARCH_GRID, seed: int = SEED, parallelism: int = 4
+    ratings: DataFrame, grid: Sequence[AlsSettings] = SEARCH_GRID, seed: int = SEED, parallelism: int = 8
 ) -> Tuning:
     """Choose among settings, refit the best and measure it on ratings that played no part in either.
 
@@ -118,8 +118,7 @@ def tune_rating_model(
     sides = train_test_split(ratings.select("user_id", "product_id", "rating"), seed=seed)
     training = train_test_split(sides.where("split = 'train'"), seed=seed, purpose="validation")
     matrix = _SlotMatrix(training, RATINGS_PER_SLOT)
-    errors = matrix.validation_errors(grid, seed, parallelism) if len(grid) > 1 else [None]
-    validation = dict(zip(grid, errors, strict=True))
+    validation = matrix.validation_errors(grid, seed, parallelism) if len(grid) > 1 else dict.fromkeys(grid)
     best = min(grid, key=lambda settings: math.inf if validation[settings] is None else validation[settings])
     model = matrix.model(best, seed)
     return Tuning(model, rmse_of(model.predict(sides.where("split = 'test'"))), validation)
@@ -181,6 +180,7 @@ class _SlotMatrix:
             partial(self._slots, ratings, "user_id", ratings_per_slot),
             partial(self._slots, ratings, "product_id", ratings_per_slot),
         )
+        self.n_blocks = part_count(self.size, _RATINGS_PER_BLOCK)
         self.may_have_shares = self.size > ratings_per_slot
         cells = ratings
         for key, slots, column in (("user_id", self.users, "user"), ("product_id", self.products, "item")):
@@ -192,7 +192,7 @@ class _SlotMatrix:
     def model(self, settings: AlsSettings, seed: int) -> RatingModel:
         """Fit on all cells."""
         if self.size:
-            fitted = self._fit(self.cells, settings, seed)
+            fitted = self._fit(self.cells, settings, seed, self.n_blocks)
             user_factors, product_factors = fitted.userFactors, fitted.itemFactors
         else:
             user_factors = product_factors = small_frame(self.spark, [], "id int, features array<float>")
@@ -203,20 +203,28 @@ class _SlotMatrix:
         )
         return RatingModel(users, products, settings)
 
-    def validation_errors(self, grid: Sequence[AlsSettings], seed: int, parallelism: int) -> list[float | None]:
+    def validation_errors(
+        self, grid: Sequence[AlsSettings], seed: int, parallelism: int
+    ) -> dict[AlsSettings, float | None]:
         """Fit each setting on the cells whose ``split`` is ``train``, and measure it on the others."""
+        errors = dict.fromkeys(grid)
         cells = materialize(self.cells)
         fitting, validation = cells.where("split = 'train'"), cells.where("split = 'test'")
         if fitting.isEmpty():
-            return [None] * len(grid)
+            return errors
+        # Trials side by side fill the cores anyway, and each is cheaper in few, full blocks.
+        blocks = math.ceil(max(self.size / _RATINGS_PER_BLOCK, self.n_blocks / 3))
 
         def error(settings: AlsSettings) -> float | None:
-            return rmse_of(self._fit(fitting, settings, seed).transform(validation))
+            return rmse_of(self._fit(fitting, settings, seed, blocks).transform(validation))
 
-        return concurrently(self.spark, *(partial(error, settings) for settings in grid), limit=parallelism)
+        slowest_first = sorted(grid, key=lambda settings: -settings.factor_rank * settings.max_iter)
+        found = concurrently(self.spark, *(partial(error, settings) for settings in slowest_first), limit=parallelism)
+        return errors | dict(zip(slowest_first, found, strict=True))
 
-    def _fit(self, cells: DataFrame, settings: AlsSettings, seed: int) -> ALSModel:
-        blocks = min(part_count(self.size, _RATINGS_PER_BLOCK), _MOST_BLOCKS)
+    @staticmethod
+    def _fit(cells: DataFrame, settings: AlsSettings, seed: int, blocks: int) -> ALSModel:
+        blocks = min(blocks, _MOST_BLOCKS)
         solver = ALS(
             rank=settings.factor_rank,
             regParam=settings.reg_param,

@@ -109,6 +109,17 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_nearest(spark, small_
     assert np.allclose(shared.similarity_x, shared.similarity_y)
 
 
+def test_a_third_of_all_vectors_being_equal_spoils_no_approximate_list(spark):
+    matrix = np.random.default_rng(4).normal(size=(1500, 16))
+    matrix[::3] = matrix[0]
+    scores = unit(matrix) @ unit(matrix).T
+    np.fill_diagonal(scores, -np.inf)
+    queries, items = as_frame(spark, matrix, "query"), as_frame(spark, matrix, "item")
+    found = vector_search.top_by_cosine_approx(queries, items, 5).toPandas()
+    assert len(found) == 7500 and np.allclose(found.score[found.query_id % 3 == 0], 1)
+    assert found.score.mean() > 0.98 * np.sort(scores)[:, -5:].mean()
+
+
 def test_approximate_lists_are_full_even_when_the_probed_cells_are_not(spark):
     matrix = np.random.default_rng(3).normal(size=(90, 4))
     matrix[::3] = matrix[0]
