@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # One test takes shuffle output away far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -118,6 +118,7 @@ def test_one_shopper_can_be_looked_up_and_answered(finished, capsys):
     assert shop_page(finished, "nobody")["Profile"].isEmpty()
 
     assert main(["page", user, "--output", finished.folder]) == 0
+    # The prompt is made up for the test.
     assert main(["ask", "surprise me", "--user", user, "--output", finished.folder]) == 0
     assert capsys.readouterr().out.endswith(f"{answered.reply}\n")
 
