@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.checks import required_id
 from shelfwise.functions.dates import time_slot
 from shelfwise.functions.text import comma_joined
 from shelfwise.operators.ordering import joined_in_order
@@ -21,7 +22,8 @@ PAUSE_SECONDS = 30 * 60
 def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the one received first."""
     others = [column for column in events.columns if column not in ("event_id", "received_at")]
-    earliest = events.groupBy("event_id").agg(F.min(F.struct("received_at", *others)).alias("row"))
+    by_id = events.groupBy(required_id("event_id").alias("event_id"))
+    earliest = by_id.agg(F.min(F.struct("received_at", *others)).alias("row"))
     return earliest.select("event_id", "row.*").select(events.columns)
 
 

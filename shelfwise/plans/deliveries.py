@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.checks import required_id
 from shelfwise.functions.dates import month_start
 from shelfwise.operators.catalog import ATTRIBUTES, latest_changes, newer_changes, product_catalog
 from shelfwise.operators.csv_lines import parse_lines
@@ -98,7 +99,7 @@ def add_reviews(reviews: DataFrame, catalog: DataFrame, history: Table, delivery
     Stored rows are never rewritten: a late review is one more file under its own month. A
     delivery that has been loaded before is skipped.
     """
-    arrivals = reviews.dropDuplicates(["review_id"])
+    arrivals = reviews.withColumn("review_id", required_id("review_id")).dropDuplicates(["review_id"])
     if history.exists() and not history.has(delivery):
         arrivals = not_yet_stored(arrivals, history.read(), "review_id")
     enriched = enrich_interactions(arrivals, catalog).withColumn("review_month", month_start("interaction_date"))

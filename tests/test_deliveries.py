@@ -3,6 +3,10 @@
 import math
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelfwise.operators.visits import click_sessions
 from shelfwise.plans import deliveries
 from shelfwise.queries.views import ShopViews
 from shelfwise.sources.schemas import PRODUCT_UPDATES, PRODUCTS
@@ -67,3 +71,15 @@ def test_overlapping_and_repeated_deliveries_store_each_review_once(
 
     assert_rows(history.read().drop("review_month"), shop.interactions.distinct())
     assert history.read().where("NOT review_month <=> trunc(interaction_date, 'month')").isEmpty()
+
+
+def test_rows_without_an_id_fail_the_job_instead_of_counting_as_repeats(spark, awkward_shop, warehouse):
+    def without_some(rows, key):
+        return rows.withColumn(key, F.when(F.col(key) > 100, F.col(key)))
+
+    shop, history = ShopViews(spark, awkward_shop), deliveries.interaction_history(warehouse)
+    with pytest.raises(Exception, match="Every row needs its review_id"):
+        deliveries.add_reviews(without_some(shop.reviews, "review_id"), shop.catalog, history, Delivery("monday"))
+    assert not history.exists()
+    with pytest.raises(Exception, match="Every row needs its event_id"):
+        click_sessions(without_some(shop.events, "event_id")).collect()
