@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,9 +51,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     broadcast it only if it really is small. ``spark`` may name another session to read with.
     """
     spark = spark or rows.sparkSession
-    folder = posixpath.join(_step_folder.get() or _application_folder(spark), f"step-{uuid.uuid4().hex}")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(spark, _new_step(spark), rows)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The materialised rows, followed by the values of some aggregates, which are taken during the write."""
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    values = observation.get
+    return stored, *(values[name] for name in named)
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``steps`` returns, and discard whatever it materialised on the way."""
+    folder = _new_step(spark)
+    with temporary_steps(spark):
+        return _written(spark, folder, steps())
 
 
 @contextmanager
@@ -73,5 +88,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _new_step(spark: SparkSession) -> str:
+    return posixpath.join(_step_folder.get() or _application_folder(spark), f"step-{uuid.uuid4().hex}")
+
+
+def _written(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return posixpath.join(checkpoint_root(spark), f"shelfwise-{spark.sparkContext.applicationId}")
