@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
     """Whether the file at ``path``, or one in that folder, has more than ``size`` bytes."""
     file_system, location = _locate(spark, path)
