@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import uniform_draw
-from shelfwise.llm.steps import keyed_texts
+from shelfwise.llm.steps import ROW_KEY, keyed_texts
 from shelfwise.llm.tasks import linear
 from shelfwise.sources.scratch import small_frame
 
@@ -52,17 +52,17 @@ def fit_linear_model(
     order follow from the ids, so the model does not depend on partitioning. A repeated row is one
     example. ``training`` goes to ``follow_regularised_leader``.
     """
-    texts, key = keyed_texts(docs), ["doc_id", "text_key"]
-    sizes = texts.select(*key, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    texts = keyed_texts(docs)
+    sizes = texts.select(*ROW_KEY, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     labelled = sizes.where(F.col("size") <= max_bytes).distinct().join(usable_labels(labels), "doc_id")
-    drawn = labelled.orderBy(uniform_draw("examples", *key), *key).take(max_examples)
+    drawn = labelled.orderBy(uniform_draw("examples", *ROW_KEY), *ROW_KEY).take(max_examples)
     drawn = drawn[: bisect_right(list(accumulate(row.size for row in drawn)), max_bytes)]
     sample = small_frame(
         docs.sparkSession,
         [(row.doc_id, row.text_key, row.label, turn) for turn, row in enumerate(drawn)],
         "doc_id long, text_key long, label int, turn int",
     )
-    chosen = texts.join(F.broadcast(sample), key).select("turn", "label", "text")
+    chosen = texts.join(F.broadcast(sample), ROW_KEY).select("turn", "label", "text")
     vectors = chosen.mapInArrow(
         partial(linear.feature_rows, featurize=featurize),
         "turn int, label int, columns binary, values binary",

@@ -14,6 +14,8 @@ from shelfwise.sources.scratch import materialize_measured, materialize_result,
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+ROW_KEY = ["doc_id", "text_key"]
+
 BROADCAST_SETTING = "spark.shelfwise.llm.broadcastBytes"
 _BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_VALUE = 16
@@ -26,6 +28,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
 
 
+def rows_in(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose row key is (``left_semi``) or is not (``left_anti``) among ``keys``."""
+    keys = join_side(keys.select(ROW_KEY).distinct())
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64("text") == keys["text_key"]), how)
+
+
 def digest(value: Column | str) -> Column:
     """The first 128 bits of a text's SHA-256."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
