@@ -11,16 +11,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import top_k_search
+from shelfwise.llm import pii, spans, top_k_search
 from shelfwise.llm.corpus import Corpus
+from shelfwise.llm.decontamination import benchmark_passages, flag_contaminated
+from shelfwise.llm.jaccard_join import similarity_classes
 from shelfwise.llm.language_id import fit_language_model
 from shelfwise.llm.linear_model import LinearModel
+from shelfwise.llm.mixing import cycling_weights, plan_mix
 from shelfwise.llm.quality import fit_quality_model
 from shelfwise.llm.substring_dedup import remove_repeated_passages, single_spaced
 from shelfwise.llm.toxicity import fit_toxicity_model
 from shelfwise.llm.url_filter import RULE_COLUMNS, judge_urls
 from shelfwise.sources.scratch import small_frame
 
+SOURCE_WEIGHTS = (5, 2, 1)
+
 URL_RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -55,6 +60,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix of the corpus's own size takes, with sources weighing 5, 2, 1 in turn."""
+    docs = Corpus(spark, data_dir).documents.select("doc_id", "text", "source")
+    return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), share=1.0, max_epochs=3).summary()
+
+
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item with at most a fifth of its words changed, and the closest."""
+    corpus = Corpus(spark, data_dir)
+    return flag_contaminated(corpus.documents, benchmark_passages(corpus.documents, corpus.benchmark))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, where a link is a Jaccard similarity of 0.9 on word triples."""
+    return similarity_classes(Corpus(spark, data_dir).documents, width=3, threshold=0.9)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of spans of each checked format, a digest of those, and all spans as text."""
+    found = pii.find_personal_data(Corpus(spark, data_dir).documents)
+    checked = F.filter("spans", lambda span: span["kind"] != pii.DISCOVERED)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count_of(form.kind) for form in pii.FORMATS),
+        F.sha2(spans.as_text(checked), 256).alias("base_sha256"),
+        spans.as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good prose. The labels of a third are held out of training."""
     return _scored(Corpus(spark, data_dir), fit_quality_model, "quality", _in_fold(1, of=3))
