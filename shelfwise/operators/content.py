@@ -133,7 +133,7 @@ def hybrid_recs(
         return F.when(F.col(attribute) == F.col(f"anchor_{attribute}"), amount).otherwise(0.0)
 
     described = with_attributes(candidates.select("user_id", "product_id", score), catalog, "brand", "category")
-    scored = lookup(described, anchors, "user_id").withColumn(
+    scored = described.join(anchors, "user_id").withColumn(
         "hybrid_score", F.col(score) + bonus("brand", BRAND_BONUS) + bonus("category", CATEGORY_BONUS)
     )
     ranked = top_k_per_group(scored, ["user_id"], [F.desc("hybrid_score"), "product_id"], k)

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import bucket_of
+from shelfwise.session import set_defaults
 
 _BYTES_PER_VALUE = 16
+_ANY_NUMBER = 2**30
+_MOST_RANGES = 64
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with one, or a few, per key.
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution cuts
-    the partition of a hot key into pieces. It does that only where both sides come straight from
-    a shuffle and no later step relies on the join's partitioning, which is not so next to an
-    aggregation on the same key. Passing the key through an expression on the way in and on the
-    way out keeps the join free of both.
+    the partition of a hot key into pieces, here even if a later step must then shuffle again. It
+    does that only where both sides come straight from a shuffle, which a dimension just aggregated
+    on the key would not. ``coalesce`` moves no row, but makes Spark forget that partitioning.
     """
-    same_key = F.greatest(key, key)
-    return facts.join(dimension.withColumn(key, same_key), key, how).withColumn(key, same_key)
+    set_defaults(facts.sparkSession, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    return facts.join(dimension.coalesce(_ANY_NUMBER), key, how)
 
 
 def stream_lookup(
@@ -42,15 +47,34 @@ def stream_lookup(
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Of arrivals with one row per key, those whose key is not in ``stored``, which may be far larger.
 
-    Only stored files that overlap the arrivals' range of keys are read, and only stored keys
+    Only stored files that overlap the arrivals' ranges of keys are read, and only stored keys
     that arrive again go on to the anti-join.
     """
     keys = arrivals.select(key)
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
-    nearby = stored.select(key).where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    nearby = stored.select(key).where(overlaps(key, key, covering_ranges(keys, key)))
     return arrivals.join(nearby.join(keys, key, "left_semi"), key, "left_anti")
 
 
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple]:
+    """A few ``(least, greatest)`` ranges that hold all values of a column and leave out the wide gaps.
+
+    Numbers and dates are grouped by the order of magnitude of their distance from the greatest, so
+    that a few old values do not stretch the range of the recent ones. Text gives a single range.
+    """
+    value, kind = F.col(column), dict(rows.dtypes)[column]
+    number = F.unix_date(value) if kind == "date" else F.lit(0) if kind == "string" else value
+    top = rows.agg(F.max(number.cast("double"))).first()[0]
+    age = F.least(F.floor(F.log2(F.lit(top) - number + 1)), F.lit(_MOST_RANGES))
+    ranges = rows.dropna(subset=[column]).groupBy(age).agg(F.min(value), F.max(value))
+    return [(least, greatest) for _, least, greatest in ranges.collect()]
+
+
+def overlaps(first: str, last: str, ranges: list[tuple]) -> Column:
+    """Whether the stretch between two columns meets one of the ranges, in a form that reaches the Parquet reader."""
+    meetings = ((F.col(last) >= least) & (F.col(first) <= greatest) for least, greatest in ranges)
+    return reduce(or_, meetings, F.lit(False))
+
+
 def for_every_user(users: DataFrame, shared_list: DataFrame) -> DataFrame:
     """Give each row of ``users`` a copy of one short list, which travels as a single value."""
     entries = shared_list.agg(F.collect_list(F.struct(*shared_list.columns))).scalar()

@@ -27,6 +27,13 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings that the session's owner has left open."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], limit: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
