@@ -24,14 +24,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file at ``path``, or one in that folder, has more than ``size`` bytes."""
-    file_system, location = _locate(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder with a random name inside ``parent``, and remove that folder afterwards."""

@@ -13,23 +13,20 @@ ID_TYPES = ("bigint", "string")
 class Feed:
     """One kind of input. Its first column names a row; columns of type ``ID`` hold numbers or text.
 
-    A CSV export may leave out the ``optional`` columns, which are then null.
+    A CSV export may leave out the ``optional`` columns, which are then null. Only the values of a
+    ``multi_line`` feed may hold line breaks there.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    multi_line: bool = False
 
     @property
     def key(self) -> str:
         """The column that names a row."""
         return next(iter(self.columns))
 
-    @property
-    def id_columns(self) -> list[str]:
-        """The columns that hold ids."""
-        return [name for name, kind in self.columns.items() if kind == ID]
-
     def types(self, id_type: str = "bigint") -> dict[str, str]:
         """The Spark type of every column, given the type of the shop's ids."""
         if id_type not in ID_TYPES:
@@ -44,6 +41,7 @@ class Feed:
 PRODUCTS = Feed(
     "products",
     {"product_id": ID, "product_name": "string", "category": "string", "brand": "string", "price": "double"},
+    multi_line=True,
 )
 REVIEWS = Feed(
     "reviews",
@@ -59,7 +57,9 @@ EVENTS = Feed(
 # Unlike the CSV exports above, the shop's logs also say when each row arrived.
 REVIEW_LOG = Feed("reviews", {**REVIEWS.columns, "order_id": ID, "received_at": "timestamp_ntz"})
 EVENT_LOG = Feed("shop_events", {**EVENTS.columns, "received_at": "timestamp_ntz"})
-PROMPTS = Feed("prompts", {"prompt_id": ID, "user_id": ID, "prompt": "string", "asked_at": "timestamp_ntz"})
+PROMPTS = Feed(
+    "prompts", {"prompt_id": ID, "user_id": ID, "prompt": "string", "asked_at": "timestamp_ntz"}, multi_line=True
+)
 PRODUCT_UPDATES = Feed(
     "product_updates",
     {

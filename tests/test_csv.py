@@ -25,29 +25,51 @@ def test_every_value_survives_being_written_and_read_back(spark, awkward_shop, t
     assert_rows(csv_scan(spark, str(tmp_path / "export"), feed), table.select(*feed.columns))
 
 
-@pytest.mark.parametrize("feed", [PRODUCTS, REVIEWS], ids=lambda feed: feed.name)
-def test_large_files_are_read_in_pieces_that_may_cut_through_a_record(spark, settings, awkward_shop, tmp_path, feed):
+@pytest.mark.parametrize("feed", [PRODUCTS, REVIEWS, EVENTS], ids=lambda feed: feed.name)
+def test_many_tasks_share_a_large_file_unless_values_may_span_lines(spark, settings, awkward_shop, tmp_path, feed):
     table = getattr(Shop(spark, awkward_shop), feed.name).select(*feed.columns).limit(90)
     path = str(tmp_path / "export")
     if feed is PRODUCTS:
         table = table.union(small_frame(spark, [(0, '\n\n"a",\r\n' * 60, "x\n", "\ny", 1.0)], feed.schema()))
-    write_csv(table.repartition(2), path)
+    write_csv(table.repartition(1), path)
     with settings({"spark.sql.files.maxPartitionBytes": "150"}):
-        assert_rows(csv_scan(spark, path, feed, split_above=100), table)
-
-
-def test_reading_in_pieces_takes_windows_line_ends_but_no_damage(spark, tmp_path):
-    def read():
-        return csv_scan(spark, str(tmp_path), REVIEWS, split_above=10).collect()
-
-    (tmp_path / "a.csv").write_bytes(b'user_id,product_id,rating\r\n1,2,"3"\r\n\r\n')
-    assert_rows(read(), [(None, 1, 2, 3.0, None)])
-    (tmp_path / "b.csv").write_text('user_id,product_id,rating\n1,2",3\n4,5,6\n7,8",9\n')
-    with pytest.raises(Exception, match="has a damaged record"):
-        read()
-    (tmp_path / "b.csv").write_text("product_id,user_id,rating\n")
-    with pytest.raises(InputError, match="different headers"):
-        read()
+        scan = csv_scan(spark, path, feed)
+        assert_rows(scan, table)
+        assert (scan.rdd.getNumPartitions() == 1) == feed.multi_line
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_any_line_end_and_a_stray_quote_lose_no_row(spark, tmp_path, line_end):
+    def read(feed, *lines):
+        (tmp_path / feed.name).write_bytes(line_end.join([*lines, "", ""]).encode())
+        return csv_scan(spark, str(tmp_path / feed.name), feed)
+
+    reviews = read(REVIEWS, "user_id,product_id,rating", '1,2,"3"', "4,5,1")
+    assert_rows(reviews, [(None, 1, 2, 3.0, None), (None, 4, 5, 1.0, None)])
+    products = read(PRODUCTS, ",".join(PRODUCTS.columns), '1,TV 55" wide,Tech,A,10', "2,Fan,Home,B,5")
+    assert_rows(products, [(1, 'TV 55" wide', "Tech", "A", 10.0), (2, "Fan", "Home", "B", 5.0)])
+
+
+@pytest.mark.parametrize(
+    ("line", "error"),
+    [
+        ("user_id,product_id,rating", "reviews.user_id must be bigint, but holds 'user_id'"),
+        ('1,2",3', "reviews.product_id must be bigint, but holds '2\"'"),
+        ("1,n/a,3", "reviews.product_id must be bigint, but holds 'n/a'"),
+        ('1,"2,3', "Malformed"),
+    ],
+)
+def test_a_damaged_line_fails_the_job(spark, tmp_path, line, error):
+    (tmp_path / "a.csv").write_text(f"user_id,product_id,rating\n4,5,6\n{line}\n7,8,9\n")
+    with pytest.raises(Exception, match=error):
+        csv_scan(spark, str(tmp_path), REVIEWS).collect()
+
+
+def test_files_with_different_headers_fail_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("user_id,product_id,rating\n1,2,3\n")
+    (tmp_path / "b.csv").write_text("product_id,user_id,rating\n1,2,3\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_scan(spark, str(tmp_path), REVIEWS).collect()
 
 
 def test_types_are_inferred_without_a_feed_and_optional_columns_may_be_absent(spark, tmp_path):
