@@ -44,7 +44,7 @@ def product_sentences(
     """Histories as sentences for the embedding model: ``(user_id, chunk_no, items)``.
 
     They come from the click log, or from the reviews of a shop that keeps none. A history longer
-    than ``length`` goes on in further sentences, so every click is used and no row is huge.
+    than ``length`` goes on in further chunks, so that no row is huge; training looks across the cuts.
     """
     if events is not None:
         return ordered_chunks(product_clicks(events), "user_id", CLICK_ORDER, "product_id", length)
