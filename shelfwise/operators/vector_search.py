@@ -3,7 +3,8 @@
 Queries are ``(query_id, vector)``, items are ``(item_id, vector)``, and every search returns
 ``(query_id, rank, item_id, score)``. Pairs never become rows. Items that are few enough, by
 count, are broadcast and scored where the queries lie. Otherwise they are split into cells, and a
-query travels only to the cells that can still improve its list.
+query travels only to the cells that can still improve its list. Where no cell could be ruled out,
+large blocks of queries and items meet instead.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.draws import uniform_draw
+from shelfwise.functions.draws import bucket_of, uniform_draw
 from shelfwise.functions.numeric import in_steps, vector_length
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ordering import top_k_per_group, with_position
-from shelfwise.operators.partitioning import across_cores
+from shelfwise.operators.partitioning import across_cores, in_parts
 from shelfwise.operators.tasks.vectors import Page, as_matrix, with_nearest_cells, with_reachable_cells
 from shelfwise.session import concurrently
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, share
 
 _DOT_DECIMALS = 12
 # The more queries are searched together, the more of them need the same blocks of items.
@@ -42,6 +43,7 @@ class SearchLimits:
     items_per_cell: int = 4096
     max_cells: int = 32_768
     rows_per_tile: int = 16_384
+    cell_dimensions: int = 8
 
 
 def top_by_dot_product(
@@ -124,15 +126,17 @@ def top_by_cosine(
     Cosines that agree to ``decimals`` places tie, and the smaller id wins. No vector may be zero.
     Queries that are not items say so with an empty array in a column ``skip``.
 
-    Beyond the broadcast limit, items are grouped around axes. A query searches its own cell
-    first, and then those cells that come within the angle of its k-th neighbour. In a few
-    dimensions that is a handful; in many it can be most of them, and ``top_by_cosine_approx``
-    is far cheaper.
+    Beyond the broadcast limit, items of a few dimensions are grouped around axes. A query searches
+    its own cell first, and then the handful that come within the angle of its k-th neighbour. In
+    many dimensions that would be all cells, so blocks are multiplied without any routing. The work
+    is then quadratic, and ``top_by_cosine_approx`` is far cheaper.
     """
-    n_items = items.count()
+    n_items, n_dimensions = items.agg(F.count("*"), F.max(F.size("vector"))).first()
     queries = _with_skip(across_cores(queries, "query_id"))
     if n_items <= limits.broadcast_items:
         return _search_broadcast(queries, items, k, decimals, cosine=True)
+    if n_dimensions > limits.cell_dimensions:
+        return _best_of(_search_blocks(queries, items, n_items, k, decimals, limits.broadcast_items), k, decimals)
 
     items = materialize(_without_spare_twins(items, k + 1))
     axes = _draw_axes(items, items.count(), min(math.ceil(n_items / limits.items_per_cell), limits.max_cells))
@@ -145,7 +149,7 @@ def top_by_cosine(
 
     widest = dict(members.groupBy("cell").agg(F.max("angle")).collect())
     radii = np.array([widest.get(cell, -np.inf) for cell in range(len(axes))])
-    shared = items.sparkSession.sparkContext.broadcast((axes, radii))
+    shared = share(items.sparkSession, (axes, radii))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +194,7 @@ def top_by_cosine_approx(
 
 def _search_broadcast(queries: DataFrame, items: DataFrame, k: int, decimals: int, cosine: bool) -> DataFrame:
     """Score queries against items that the caller has counted and found to be few."""
-    shared = queries.sparkSession.sparkContext.broadcast(items.select("item_id", "vector").toArrow())
+    shared = share(queries.sparkSession, items.select("item_id", "vector").toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         page = Page(shared.value, cosine)
@@ -225,7 +229,28 @@ def _search_cells(
         )
         return cut.groupBy("cell", "query_part", "item_part")
 
-    schema = _match_schema(visits, members)
+    query_tiles = tiled(_task_input(visits, "cell"), "query", "item")
+    item_tiles = tiled(members.select("cell", "item_id", "vector"), "item", "query")
+    return _search_tiles(query_tiles, item_tiles, _match_schema(visits, members), k, decimals, cosine)
+
+
+def _search_blocks(queries: DataFrame, items: DataFrame, n_items: int, k: int, decimals: int, side: int) -> DataFrame:
+    """Cosines of each block of about ``side`` queries with each such block of items; ``k`` rows per meeting."""
+    item_parts, cores = math.ceil(n_items / side), queries.sparkSession.sparkContext.defaultParallelism
+    query_parts = max(math.ceil(queries.count() / side), cores // item_parts, 1)
+    first_of_row, first_of_column = bucket_of(query_parts, "query_id") * item_parts, bucket_of(item_parts, "item_id")
+    n_tiles = query_parts * item_parts
+    row = F.sequence(first_of_row, first_of_row + item_parts - 1)
+    column = F.sequence(first_of_column, F.lit(n_tiles - 1), F.lit(item_parts))
+    query_tiles = in_parts(_task_input(queries).withColumn("tile", F.explode(row)), "tile", n_tiles)
+    copies = items.select(*(F.col(name).alias(name) for name in ("item_id", "vector")), F.explode(column).alias("tile"))
+    item_tiles = in_parts(copies, "tile", n_tiles)
+    return _search_tiles(query_tiles, item_tiles, _match_schema(queries, items), k, decimals, cosine=True)
+
+
+def _search_tiles(
+    query_tiles: GroupedData, item_tiles: GroupedData, schema: StructType, k: int, decimals: int, cosine: bool
+) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
@@ -234,8 +259,6 @@ def _search_cells(
         found = Page(items, cosine).matches(pa.concat_batches(queries.to_batches()), k, decimals)
         return pa.Table.from_batches(found).cast(arrow_schema)
 
-    query_tiles = tiled(_task_input(visits, "cell"), "query", "item")
-    item_tiles = tiled(members.select("cell", "item_id", "vector"), "item", "query")
     return query_tiles.cogroup(item_tiles).applyInArrow(search, schema)
 
 
@@ -249,7 +272,7 @@ def _draw_axes(items: DataFrame, n_items: int, count: int) -> np.ndarray:
 
 
 def _route_to_nearest(rows: DataFrame, axes: np.ndarray, n_cells: int) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(axes)
+    shared = share(rows.sparkSession, axes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

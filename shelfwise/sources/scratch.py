@@ -6,11 +6,12 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from shelfwise.sources.files import temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,15 +72,21 @@ def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> D
         return _written(spark, folder, steps())
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, until the surrounding ``temporary_steps`` end."""
+    shared = spark.sparkContext.broadcast(value)
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Discard what is materialised inside the block when it ends; for work that stores its own results."""
-    with temporary_folder(spark, _application_folder(spark)) as folder:
-        token = _step_folder.set(folder)
-        try:
-            yield
-        finally:
-            _step_folder.reset(token)
+    """Discard what is materialised or shared inside the block when it ends; for work that stores its own results."""
+    with temporary_folder(spark, _application_folder(spark)) as folder, ExitStack() as cleanup:
+        cleanup.callback(_step_folder.reset, _step_folder.set(folder))
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
