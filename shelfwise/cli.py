@@ -27,10 +27,6 @@ from shelfwise.streaming.runner import read_arrivals
 
 CSV_FEEDS = {feed.name: feed for feed in (schemas.PRODUCTS, schemas.REVIEWS, schemas.EVENTS)}
 
-# Running totals for every user outgrow the executors' memory, where Spark keeps them by default.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _with_catalog(job: Callable) -> Callable:
     return lambda rows, warehouse: job(rows, warehouse.read("product_catalog"), warehouse)
@@ -77,6 +73,7 @@ def _request(options: Namespace) -> RunRequest:
         label=options.label,
         interactions_table=options.interactions,
         approximate=options.approximate,
+        id_type=options.id_type,
     )
 
 
@@ -135,8 +132,6 @@ def _add_reviews(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the Parquet files that arrive in a folder."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
     feed, build = STREAMS[options.job]
     arrivals = read_arrivals(spark, options.input, feed, options.id_type, options.max_files)
     job = build(arrivals, Warehouse(spark, options.output))
@@ -211,7 +206,7 @@ def _parser() -> ArgumentParser:
     show = command("show", _show, None)
     show.add_argument("table")
 
-    for sub in (ingest, stream):
+    for sub in (run, stage, ingest, stream):
         sub.add_argument("--id-type", choices=schemas.ID_TYPES, default="bigint", help="the type of the shop's ids")
     for sub in (page, report, show):
         sub.add_argument("--rows", type=int, default=40, help="how many rows to print")

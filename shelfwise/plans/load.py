@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.errors import InputError
 from shelfwise.operators.catalog import product_catalog
@@ -16,6 +15,7 @@ from shelfwise.operators.interactions import backfill_dates, enrich_interactions
 from shelfwise.operators.popularity import top_users
 from shelfwise.operators.quality import input_quality_report
 from shelfwise.operators.sequences import product_sentences, sequences_from_sentences
+from shelfwise.plans.publishing import publishing
 from shelfwise.session import concurrently
 from shelfwise.sources import files
 from shelfwise.sources.csv_files import csv_scan
@@ -63,7 +63,7 @@ class CleanData:
         return cls(*cleaned, listed)
 
 
-def read_inputs(folder: str | None, warehouse: Warehouse) -> RawInputs:
+def read_inputs(folder: str | None, warehouse: Warehouse, id_type: str = "bigint") -> RawInputs:
     """The Parquet tables or else the CSV exports in ``folder``; without one, the CSV deliveries ingested so far."""
     if folder is None:
         events = warehouse.table("delivered_events")
@@ -72,7 +72,7 @@ def read_inputs(folder: str | None, warehouse: Warehouse) -> RawInputs:
     shop = Shop(warehouse.spark, folder)
     if shop.has(PRODUCTS.name):
         return RawInputs(shop.products, shop.reviews, shop.events_if_any)
-    return read_exports(warehouse.spark, folder)
+    return read_exports(warehouse.spark, folder, id_type)
 
 
 def read_prompts(spark: SparkSession, folder: str | None) -> DataFrame | None:
@@ -85,35 +85,21 @@ def read_prompts(spark: SparkSession, folder: str | None) -> DataFrame | None:
     return csv_scan(spark, path, PROMPTS, id_type="string") if files.exists(spark, path) else None
 
 
-def read_exports(spark: SparkSession, folder: str) -> RawInputs:
+def read_exports(spark: SparkSession, folder: str, id_type: str = "bigint", events: Feed = EVENTS) -> RawInputs:
     """Parse ``products.csv``, ``reviews.csv`` and, if there is one, ``events.csv``, each exactly once.
 
-    Each may be a file or a folder of files. An id column becomes a number if every value of it,
-    in all the exports, is a plainly written 64-bit integer; otherwise it stays text.
+    Each may be a file or a folder of files. All ids have ``id_type``; one that does not fit it fails
+    the job. ``events`` may declare a click log that differs, as by having line breaks in its values.
     """
-    feeds = [PRODUCTS, REVIEWS, EVENTS] if files.exists(spark, _export_path(folder, EVENTS)) else [PRODUCTS, REVIEWS]
-    scans = [csv_scan(spark, _export_path(folder, feed), feed, id_type="string") for feed in feeds]
-    parsed = concurrently(spark, *(partial(_parsed, scan, feed) for scan, feed in zip(scans, feeds, strict=True)))
-    text_ids = {column for _, columns in parsed for column in columns}
-    typed = (
-        rows.withColumns({name: F.col(name).cast("bigint") for name in feed.id_columns if name not in text_ids})
-        for (rows, _), feed in zip(parsed, feeds, strict=True)
-    )
-    return RawInputs(*typed)
+    feeds = [PRODUCTS, REVIEWS, events] if files.exists(spark, _export_path(folder, events)) else [PRODUCTS, REVIEWS]
+    scans = [csv_scan(spark, _export_path(folder, feed), feed, id_type) for feed in feeds]
+    return RawInputs(*concurrently(spark, *(partial(materialize, scan) for scan in scans)))
 
 
 def _export_path(folder: str, feed: Feed) -> str:
     return posixpath.join(folder, f"{feed.name}.csv")
 
 
-def _parsed(scan: DataFrame, feed: Feed) -> tuple[DataFrame, list[str]]:
-    """The rows of a scan, and those of its id columns that must stay text."""
-    rows = materialize(scan)
-    is_text = (~F.col(name).try_cast("bigint").cast("string").eqNullSafe(F.col(name)) for name in feed.id_columns)
-    found = rows.agg(*map(F.bool_or, is_text)).first()
-    return rows, [name for name, any_text in zip(feed.id_columns, found, strict=True) if any_text]
-
-
 def check_inputs(raw: RawInputs, warehouse: Warehouse) -> None:
     """Publish the quality report, and stop before an unusable export replaces good tables."""
     report = warehouse.publish("input_quality", input_quality_report(raw.products, raw.reviews, raw.events))
@@ -128,6 +114,7 @@ def check_inputs(raw: RawInputs, warehouse: Warehouse) -> None:
             raise InputError(f"None of the {reviews['rows']} reviews {need}; see the input_quality table")
 
 
+@publishing
 def write_clean_tables(raw: RawInputs, warehouse: Warehouse, backfill_to: date | None = None) -> CleanData:
     """Replace the catalog, the interactions, the most active users and the users' sequences.
 
@@ -151,8 +138,11 @@ def write_clean_tables(raw: RawInputs, warehouse: Warehouse, backfill_to: date |
     return CleanData(catalog, interactions, sentences)
 
 
-def load_and_clean(folder: str | None, warehouse: Warehouse, backfill_to: date | None = None) -> CleanData:
+@publishing
+def load_and_clean(
+    folder: str | None, warehouse: Warehouse, backfill_to: date | None = None, id_type: str = "bigint"
+) -> CleanData:
     """Read the inputs as ``read_inputs`` does, check them and publish the clean tables."""
-    raw = read_inputs(folder, warehouse)
+    raw = read_inputs(folder, warehouse, id_type)
     check_inputs(raw, warehouse)
     return write_clean_tables(raw, warehouse, backfill_to)

@@ -16,11 +16,13 @@ from shelfwise.operators.popularity import trending_products
 from shelfwise.operators.rating_model import RatingModel, fit_rating_model
 from shelfwise.plans import train
 from shelfwise.plans.load import CleanData
+from shelfwise.plans.publishing import publishing
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.warehouse import Warehouse
 
 
+@publishing
 def recommend_all_users(data: CleanData, warehouse: Warehouse, approximate: bool = False) -> DataFrame:
     """Replace the published lists: seven per user, and the bought-together list that all share.
 

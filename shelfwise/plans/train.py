@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from shelfwise.operators.rating_model import (
 )
 from shelfwise.operators.skip_gram import SkipGramSettings, item_embeddings
 from shelfwise.plans.load import CleanData
+from shelfwise.plans.publishing import publishing
 from shelfwise.session import concurrently
 from shelfwise.sources.scratch import materialize, small_frame
 from shelfwise.sources.warehouse import Warehouse
@@ -37,6 +39,7 @@ SCORECARD = {
 }
 
 
+@publishing
 def write_rating_matrix(interactions: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish both id dictionaries, the matrix encoded with them, and each product's rating norm."""
     users, products, _ = concurrently(
@@ -48,6 +51,7 @@ def write_rating_matrix(interactions: DataFrame, catalog: DataFrame, warehouse:
     return warehouse.publish("rating_matrix", rating_matrix(interactions, users, products))
 
 
+@publishing
 def tune_ratings(ratings: DataFrame, warehouse: Warehouse, grid: Sequence[AlsSettings] = SEARCH_GRID) -> Tuning:
     """Find the best setting of the rating model; save the model that was measured, and the search."""
     with warehouse.runs.record("rating_tuning", n_settings=len(grid)) as run:
@@ -55,17 +59,19 @@ def tune_ratings(ratings: DataFrame, warehouse: Warehouse, grid: Sequence[AlsSet
         best = tuning.model.settings
         run.params.update(best_rank=best.factor_rank, best_reg_param=best.reg_param, best_max_iter=best.max_iter)
         run.metrics["rmse"] = tuning.test_rmse
-        tuning.model.save(warehouse.table("tuned_rating_model"), run_id=run.run_id)
+        saved = tuning.model.save(warehouse.table("tuned_rating_model"), run_id=run.run_id)
         warehouse.publish("rating_tuning", tuning.report())
-    return tuning
+    return replace(tuning, model=saved)
 
 
+@publishing
 def train_rating_model(ratings: DataFrame, warehouse: Warehouse, settings: AlsSettings = AlsSettings()) -> RatingModel:
     """Fit and save the model that serves. It learns from all ratings, so that it knows every user."""
     with warehouse.runs.record("rating_model", **asdict(settings)) as run:
         return fit_rating_model(ratings, settings).save(warehouse.table("rating_model"), run_id=run.run_id)
 
 
+@publishing
 def train_basket_rules(
     interactions: DataFrame,
     warehouse: Warehouse,
@@ -74,13 +80,14 @@ def train_basket_rules(
 ) -> DataFrame:
     """Mine users' whole histories; publish the frequent sets and the rules, and return the rules."""
     with warehouse.runs.record("basket_rules", min_support=min_support, min_confidence=min_confidence) as run:
-        mined = baskets.frequent_itemsets(baskets.basket_items(interactions), min_support)
-        stored = baskets.FrequentSets(warehouse.publish("frequent_itemsets", mined.sets), mined.total_baskets)
-        rules = warehouse.publish("association_rules", baskets.association_rules(stored, min_confidence))
+        store = partial(warehouse.publish, "frequent_itemsets")
+        mined = baskets.frequent_itemsets(baskets.basket_items(interactions), min_support, store=store)
+        rules = warehouse.publish("association_rules", baskets.association_rules(mined, min_confidence))
         run.metrics.update(baskets.average_lift(rules).first().asDict())
     return rules
 
 
+@publishing
 def train_segments(interactions: DataFrame, warehouse: Warehouse, as_of: date, k: int = 3) -> DataFrame:
     """Cluster the users; save the model, and publish and return every user's profile."""
     with warehouse.runs.record("segments", k=k, as_of=as_of) as run:
@@ -107,6 +114,7 @@ def rescore_segments(interactions: DataFrame, warehouse: Warehouse, as_of: date)
     )
 
 
+@publishing
 def train_embeddings(
     sentences: DataFrame,
     warehouse: Warehouse,

@@ -9,10 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.session import set_defaults
 from shelfwise.sources.schemas import Feed
 from shelfwise.sources.scratch import materialize, temporary_steps
 from shelfwise.sources.warehouse import Delivery, Warehouse
 
+# Running totals for every user outgrow the executors' memory, where Spark keeps them by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, feed: Feed, id_type: str = "bigint", max_files: int | None = None
@@ -44,6 +53,7 @@ class StreamJob:
         self._started(availableNow=True).awaitTermination()
 
     def _started(self, **trigger: object) -> StreamingQuery:
+        set_defaults(self.rows.sparkSession, STATE_ON_DISK)
         checkpoint = posixpath.join(self.warehouse.folder, "stream_checkpoints", self.name)
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         return writer.foreachBatch(self._on_batch).trigger(**trigger).start()

@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.cli import STATE_STORE_SETTING, main
+from shelfwise.cli import main
 from shelfwise.errors import InputError
 from shelfwise.operators.rating_model import AlsSettings
 from shelfwise.plans.end_to_end import RunRequest, run_end_to_end
 from shelfwise.plans.load import load_and_clean
+from shelfwise.plans.recommend import answer_prompts, stored_offers
 from shelfwise.plans.shopper import shop_page
 from shelfwise.queries import assistant, baskets, catalog, content, dashboard, embeddings, features, histories, segments
 from shelfwise.queries.views import AS_OF, ShopViews
 from shelfwise.sources.csv_files import write_csv
+from shelfwise.sources.scratch import small_frame
 from shelfwise.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
@@ -137,7 +139,7 @@ def test_text_ids_no_clicks_no_dates_and_a_crash_in_a_stage(spark, awkward_shop,
     write_csv(reviews.select("user_id", "product_id", "rating"), str(tmp_path / "reviews.csv"))
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     command = ["run", "--input", str(tmp_path), "--output", warehouse.folder, "--as-of", "2025-12-31"]
-    command += ["--no-search", "--backfill-dates"]
+    command += ["--no-search", "--backfill-dates", "--id-type", "string"]
 
     with crash_before_commit("price_density"):
         main(command)
@@ -155,11 +157,19 @@ def test_a_rerun_replaces_the_tables_but_an_unusable_export_does_not(warehouse,
     (tmp_path / "products.csv").write_text(PRODUCTS_CSV)
     for product in ("7", "007"):
         (tmp_path / "reviews.csv").write_text(f"user_id,product_id,rating,interaction_date\n1,{product},5,2025-01-02\n")
-        load_and_clean(str(tmp_path), warehouse)
+        load_and_clean(str(tmp_path), warehouse, id_type="string")
     (tmp_path / "reviews.csv").write_text("user_id,product_id,rating\n1,8,5\n")
     with pytest.raises(InputError, match="None of the 1 reviews has a known product"):
-        load_and_clean(str(tmp_path), warehouse)
-    assert_rows(warehouse.read("interactions"), [(None, 1, "007", 5.0, date(2025, 1, 2), "Cable", "Tech", "Bolt", 4.0)])
+        load_and_clean(str(tmp_path), warehouse, id_type="string")
+    cable = ("Cable", "Tech", "Bolt", 4.0)
+    assert_rows(warehouse.read("interactions"), [(None, "1", "007", 5.0, date(2025, 1, 2), *cable)])
+
+
+def test_a_prompt_keeps_a_user_who_cannot_be_one_of_the_shop(spark, finished, warehouse):
+    # The prompt is made up for the test.
+    prompts = small_frame(spark, [("1", "guest-7", "hello")], "prompt_id string, user_id string, prompt string")
+    history = answer_prompts(prompts, stored_offers(finished), warehouse)
+    assert_rows(history.select("user_id", "product_ids"), [("guest-7", "")])
 
 
 def test_the_command_line_reports_a_missing_input_in_one_line(spark, tmp_path, capsys):
@@ -197,7 +207,6 @@ def test_the_incremental_commands_carry_on_from_a_load_of_parquet_tables(spark,
     shop.reviews.write.parquet(inbox)
     succeeds("stage", "load", "--input", awkward_shop, "--as-of", "2025-12-31")
     succeeds("stream", "product-stats", "--input", inbox)
-    spark.conf.unset(STATE_STORE_SETTING)
     assert_matches_sql(warehouse.read("live_product_stats"), catalog.PRODUCT_STATS_SQL, awkward_shop)
 
     succeeds("add-reviews", "--input", inbox)
