@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import SEED, bucket_of
-from shelfwise.functions.numeric import dot_product, mean_vector
+from shelfwise.functions.numeric import dot_product
 from shelfwise.operators.interactions import train_test_split
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.partitioning import part_count
 from shelfwise.session import concurrently
-from shelfwise.sources.scratch import materialize, small_frame
+from shelfwise.sources.scratch import materialize, materialize_measured, small_frame
 from shelfwise.sources.warehouse import Table
 
-RATINGS_PER_SLOT = 1_000_000
-
 _SLOT_BUCKETS = 4099
 _RATINGS_PER_BLOCK = 1_000_000
 # Every task of the solver keeps a buffer for each pair of blocks.
@@ -96,15 +94,9 @@ class Tuning:
         return small_frame(self.model.users.sparkSession, rows, f"{columns}, {results}")
 
 
-def fit_rating_model(
-    ratings: DataFrame,
-    settings: AlsSettings = AlsSettings(),
-    seed: int = SEED,
-    ratings_per_slot: int = RATINGS_PER_SLOT,
-) -> RatingModel:
+def fit_rating_model(ratings: DataFrame, settings: AlsSettings = AlsSettings(), seed: int = SEED) -> RatingModel:
     """Factorise ``(user_id, product_id, rating)`` rows. Repeated pairs each count."""
-    matrix = _SlotMatrix(ratings.select("user_id", "product_id", "rating"), ratings_per_slot)
-    return matrix.model(settings, seed)
+    return _SlotMatrix(ratings.select("user_id", "product_id", "rating")).model(settings, seed)
 
 
 def tune_rating_model(
@@ -117,7 +109,7 @@ def tune_rating_model(
     """
     sides = train_test_split(ratings.select("user_id", "product_id", "rating"), seed=seed)
     training = train_test_split(sides.where("split = 'train'"), seed=seed, purpose="validation")
-    matrix = _SlotMatrix(training, RATINGS_PER_SLOT)
+    matrix = _SlotMatrix(training)
     validation = matrix.validation_errors(grid, seed, parallelism) if len(grid) > 1 else dict.fromkeys(grid)
     best = min(grid, key=lambda settings: math.inf if validation[settings] is None else validation[settings])
     model = matrix.model(best, seed)
@@ -165,29 +157,20 @@ def rmse_of(predictions: DataFrame) -> float | None:
 class _SlotMatrix:
     """Ratings under the 32-bit ids that Spark's solver needs, called slots here.
 
-    The solver handles all ratings of an id in one task. So a user or product with more than
-    ``ratings_per_slot`` gets several slots, each with a random share of its ratings. Every share
-    estimates the same factors, since the penalty grows with the number of ratings, and their mean
-    is reported.
+    Every id has one slot, so the model is the same at any size. The solver holds all ratings of an id
+    in one task, together with the factors of all who gave or got them.
     """
 
-    def __init__(self, ratings: DataFrame, ratings_per_slot: int) -> None:
+    def __init__(self, ratings: DataFrame) -> None:
         self.spark = ratings.sparkSession
-        ratings = materialize(ratings.withColumn("serial", F.monotonically_increasing_id()))
-        self.size, self.users, self.products = concurrently(
-            self.spark,
-            ratings.count,
-            partial(self._slots, ratings, "user_id", ratings_per_slot),
-            partial(self._slots, ratings, "product_id", ratings_per_slot),
+        ratings, self.size = materialize_measured(ratings, F.count("*"))
+        self.users, self.products = concurrently(
+            self.spark, partial(self._slots, ratings, "user_id"), partial(self._slots, ratings, "product_id")
         )
         self.n_blocks = part_count(self.size, _RATINGS_PER_BLOCK)
-        self.may_have_shares = self.size > ratings_per_slot
-        cells = ratings
+        self.cells = ratings
         for key, slots, column in (("user_id", self.users, "user"), ("product_id", self.products, "item")):
-            share = F.pmod(F.xxhash64(F.lit(key), "serial"), "n_slots")
-            joined = lookup(cells, slots.drop("n_ratings"), key)
-            cells = joined.withColumn(column, self._slot(share)).drop(*slots.columns)
-        self.cells = cells.drop("serial")
+            self.cells = lookup(self.cells, slots.select(key, F.col("id").alias(column)), key).drop(key)
 
     def model(self, settings: AlsSettings, seed: int) -> RatingModel:
         """Fit on all cells."""
@@ -198,8 +181,8 @@ class _SlotMatrix:
             user_factors = product_factors = small_frame(self.spark, [], "id int, features array<float>")
         users, products = concurrently(
             self.spark,
-            partial(self._decoded, user_factors, self.users, "user_id", settings.factor_rank),
-            partial(self._decoded, product_factors, self.products, "product_id", settings.factor_rank),
+            partial(self._decoded, user_factors, self.users, "user_id"),
+            partial(self._decoded, product_factors, self.products, "product_id"),
         )
         return RatingModel(users, products, settings)
 
@@ -238,24 +221,15 @@ class _SlotMatrix:
         return solver.fit(cells)
 
     @staticmethod
-    def _slots(ratings: DataFrame, key: str, ratings_per_slot: int) -> DataFrame:
+    def _slots(ratings: DataFrame, key: str) -> DataFrame:
         """Ids are hashed into buckets that hand out slots independently, so no global sort is needed."""
         counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
-        n_slots = F.ceil(F.col("n_ratings") / ratings_per_slot)
-        sized = counts.withColumns({"n_slots": n_slots, "bucket": bucket_of(_SLOT_BUCKETS, key)})
-        so_far = Window.partitionBy("bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-        return materialize(sized.withColumn("first_slot", F.sum("n_slots").over(so_far) - F.col("n_slots")))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(key)).cast("bigint") - 1
+        slot = (place * _SLOT_BUCKETS + F.col("bucket")).try_cast("int")
+        checked = F.coalesce(slot, F.raise_error("The rating model holds at most 2^31 ids per side")).alias("id")
+        return materialize(counts.withColumn("bucket", bucket_of(_SLOT_BUCKETS, key)).select(key, "n_ratings", checked))
 
     @staticmethod
-    def _slot(share: Column) -> Column:
-        slot = (F.col("first_slot") + share) * _SLOT_BUCKETS + F.col("bucket")
-        return F.coalesce(slot.try_cast("int"), F.raise_error("The rating model holds at most 2^31 ids per side"))
-
-    def _decoded(self, factors: DataFrame, slots: DataFrame, key: str, rank: int) -> DataFrame:
-        shares = slots.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
-        solved = shares.withColumn("id", self._slot(F.col("share"))).join(factors, "id")
-        decoded = solved.select(key, "n_ratings", F.col("features").cast("array<double>").alias("factors"))
-        if self.may_have_shares:
-            mean = mean_vector("factors", "n_ratings", rank).alias("factors")
-            decoded = decoded.groupBy(key, "n_ratings").agg(mean)
-        return materialize(decoded)
+    def _decoded(factors: DataFrame, slots: DataFrame, key: str) -> DataFrame:
+        as_doubles = F.col("features").cast("array<double>").alias("factors")
+        return materialize(slots.join(factors, "id").select(key, "n_ratings", as_doubles))

@@ -1,5 +1,6 @@
 """The rating model learns, keeps held-out ratings out, and its lists follow from its factors."""
 
+import itertools
 import math
 
 import numpy as np
@@ -132,11 +133,22 @@ def test_tuning_chooses_without_the_held_out_ratings_and_logs_the_run(ratings, w
     assert again.test_rmse > 900
 
 
-def test_the_search_has_eighteen_settings():
-    assert len(set(rating_model.SEARCH_GRID)) == 18
+def test_the_full_search_marks_the_best_of_eighteen_settings(spark, small_shop):
+    rows = reports.als_tuning(spark, small_shop).collect()
+    assert_rows((row[:3] for row in rows), itertools.product((10, 20, 50), (0.05, 0.1, 0.15), (10, 15)))
+    (best,) = [row for row in rows if row.is_best]
+    assert best.validation_rmse == min(row.validation_rmse for row in rows)
+    assert len({row.validation_rmse for row in rows}) == 18
+    assert [row for row in rows if row.test_rmse] == [best]
 
 
-def test_splitting_a_hot_user_and_product_costs_no_accuracy(spark):
+def test_listed_products_are_rated_above_the_mean(model, ratings):
+    means = ratings.groupBy("product_id").agg(F.avg("rating").alias("rating"))
+    listed = collaborative.als_candidates(model).join(means, "product_id")
+    assert listed.agg(F.avg("rating")).first()[0] > ratings.agg(F.avg("rating")).first()[0] + 0.5
+
+
+def test_a_hot_user_and_product_get_the_same_lists_under_any_partitioning(spark):
     rng = np.random.default_rng(5)
     tastes, traits = rng.uniform(0.3, 1.5, (300, 2)), rng.uniform(0.3, 1.5, (60, 2))
     users, products = rng.integers(300, size=9000), rng.integers(60, size=9000)
@@ -145,10 +157,11 @@ def test_splitting_a_hot_user_and_product_costs_no_accuracy(spark):
     ratings = small_frame(spark, rows, "user_id string, product_id string, rating double")
     settings = AlsSettings(2, 0.01, 10)
 
-    whole, split = fit_rating_model(ratings, settings), fit_rating_model(ratings, settings, ratings_per_slot=300)
+    model, again = fit_rating_model(ratings, settings), fit_rating_model(ratings.repartition(7), settings)
 
-    assert_rows(split.products.select("product_id", "n_ratings"), ratings.groupBy("product_id").count())
-    assert rating_model.rmse_of(split.predict(ratings)) < rating_model.rmse_of(whole.predict(ratings)) + 0.03
+    assert_rows(model.products.select("product_id", "n_ratings"), ratings.groupBy("product_id").count())
+    assert rating_model.rmse_of(model.predict(ratings)) < 0.15
+    assert_rows(*(collaborative.als_candidates(fitted, 5).drop("als_score") for fitted in (model, again)))
 
 
 def test_no_ratings_give_an_empty_model_and_no_lists(spark, empty_shop):
