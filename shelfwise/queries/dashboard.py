@@ -170,15 +170,17 @@ FROM figures x JOIN figures y USING (product_id)"""
 
 
 def systematic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviewed products' sorted prices, thinned to at most a thousand."""
-    return statistics.systematic_sample(ShopViews(spark, data_dir).product_stats, "price")
+    """Reviewed products' sorted prices, thinned evenly to at most a thousand, from the least to the greatest."""
+    return statistics.systematic_sample(ShopViews(spark, data_dir).product_stats, "price", even=True)
 
 
 SYSTEMATIC_SAMPLE_SQL = f"""{VIEWS_SQL}, placed AS (
-    SELECT price, row_number() OVER (ORDER BY price) - 1 AS place, greatest(count(*) OVER () // 1000, 1) AS stride
-    FROM product_stats WHERE price IS NOT NULL
+    SELECT price, row_number() OVER (ORDER BY price) - 1 AS place FROM product_stats WHERE price IS NOT NULL
+), picks AS (
+    SELECT place + 1 AS sample_no, place * greatest(count(*) OVER () - 1, 999) // 999 AS place FROM placed
+    QUALIFY sample_no <= 1000
 )
-SELECT (place // stride + 1)::INTEGER AS sample_no, price FROM placed WHERE place % stride = 0 AND sample_no <= 1000"""
+SELECT sample_no::INTEGER AS sample_no, price FROM picks JOIN placed USING (place)"""
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,12 @@ def test_backfilled_dates_are_flagged_repeatable_and_spread_over_the_year(spark,
     assert all(date(2025, 1, 1) <= row.interaction_date <= date(2025, 12, 31) for row in drawn)
     quarters = Counter((row.interaction_date.month - 1) // 3 for row in drawn)
     assert all(abs(quarters[quarter] - len(drawn) / 4) < 2 * math.sqrt(len(drawn)) for quarter in range(4))
+
+
+def test_the_quantile_plot_reaches_the_dearest_product(spark, medium_shop):
+    prices = sorted(row.price for row in ShopViews(spark, medium_shop).product_stats.dropna(subset=["price"]).collect())
+    points = sorted(dashboard.qq_points(spark, medium_shop).collect())
+    assert len(prices) > 1000 and points[-1].price == prices[-1]
+    assert [point.price for point in points] == [prices[n * (len(prices) - 1) // 999] for n in range(1000)]
+    quantiles = [NormalDist().inv_cdf((n + 0.5) / 1000) for n in range(1000)]
+    assert [point.normal_quantile for point in points] == pytest.approx(quantiles, abs=1e-6)
