@@ -17,6 +17,7 @@ from shelfwise.operators.ordering import joined_in_order
 from shelfwise.operators.sequences import product_clicks
 
 PAUSE_SECONDS = 30 * 60
+SLOTS_PER_DAY = 24 * 3600 // PAUSE_SECONDS
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.checks import required_id
 from shelfwise.operators import visits
 from shelfwise.operators.catalog import of_known_products
-from shelfwise.operators.joins import not_yet_stored
+from shelfwise.operators.joins import covering_ranges, not_yet_stored, overlaps
 from shelfwise.operators.ordering import top_k_per_group
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.warehouse import Delivery, Table, Warehouse
@@ -21,53 +22,54 @@ from shelfwise.streaming.runner import StreamJob
 def click_sessions_job(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``click_sessions`` current. A late click may extend a stored visit or join two into one.
 
-    Both tables carry the slot of their times as a number, by which Parquet files can be skipped.
+    Clicks are kept in a folder for each day, and a batch reads only the days of the visits that it
+    touches. Visits carry the slots of their ends as numbers, by which Parquet files can be skipped.
     """
-    log, sessions = warehouse.table("session_events"), warehouse.table("click_sessions")
-    key = ["user_id", "session_start"]
+    seen, sessions = warehouse.table("session_event_ids"), warehouse.table("click_sessions")
+    log = warehouse.table("session_clicks", partition_by=["day"])
+    key, day = ["user_id", "session_start"], F.expr(f"slot DIV {visits.SLOTS_PER_DAY}")
+    ends = {"start_slot": visits.slot_of("session_start"), "end_slot": visits.slot_of("session_end")}
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        arrived = _log_new_events(batch.withColumn("slot", visits.slot_of("ts")), log, delivery)
-        clicks = visits.timed_clicks(arrived)
+        clicks = visits.timed_clicks(_new_events(batch, seen, delivery)).drop("received_at")
+        clicks = materialize(clicks.withColumn("day", day))
+        log.append(clicks.hint("rebalance", "day"), delivery)
         spans = visits.click_spans(clicks).withColumn("is_new", F.lit(True))
         if sessions.exists():
-            may_go_on = F.col("end_slot") + 1 >= _least(clicks, F.col("slot"))
-            stored = sessions.read(matching=clicks.select("user_id").distinct(), where=may_go_on)
+            nearby = [(least - 1, greatest + 1) for least, greatest in covering_ranges(clicks, "slot")]
+            stored = sessions.read(matching=clicks.select("user_id").distinct(), where=overlaps(*ends, nearby))
             spans = spans.union(stored.select(*key, "session_end", F.lit(False)))
         has_news = F.max("is_new").over(Window.partitionBy(key))
         touched = materialize(visits.with_session_start(spans).withColumn("has_news", has_news).where("has_news"))
 
-        recent = log.read(where=F.col("slot") >= _least(touched, visits.slot_of("first_ts")))
-        rebuilt = visits.sessions_over(touched, visits.timed_clicks(recent))
+        covered = F.explode(F.sequence(visits.slot_of("first_ts"), visits.slot_of("last_ts")))
+        slots = touched.select("user_id", covered.alias("slot"))
+        rebuilt = visits.sessions_over(touched, log.read(matching=slots, where=_on_days(slots, day, "day")))
         absorbed = touched.where(~F.col("is_new") & (F.col("first_ts") != F.col("session_start")))
-        sessions.upsert(
-            rebuilt.withColumn("end_slot", visits.slot_of("session_end")),
-            key,
-            delivery,
-            delete=absorbed.select("user_id", "first_ts", visits.slot_of("last_ts")).toDF(*key, "end_slot"),
-        )
+        absorbed = absorbed.select("user_id", "first_ts", "last_ts").toDF(*key, "session_end")
+        sessions.upsert(rebuilt.withColumns(ends), key, delivery, delete=absorbed.withColumns(ends))
 
     return StreamJob("click_sessions", events.drop("event_type"), warehouse, handle)
 
 
 def live_click_sessions(warehouse: Warehouse) -> DataFrame:
     """All visits so far, those that are still going on included."""
-    return warehouse.read("click_sessions").drop("end_slot")
+    return warehouse.read("click_sessions").drop("start_slot", "end_slot")
 
 
 def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Warehouse, k: int = 5) -> StreamJob:
     """Keep each day's ``k`` most clicked catalog products in ``daily_trending``."""
-    log, counts, lists = map(warehouse.table, ("trending_events", "daily_clicks", "daily_trending"))
+    seen, counts, lists = map(warehouse.table, ("trending_event_ids", "daily_clicks", "daily_trending"))
     key = ["click_date", "product_id"]
     dated = events.select("event_id", "received_at", F.col("ts").cast("date").alias("click_date"), "product_id")
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        clicks = _log_new_events(batch, log, delivery).dropna(subset=key)
-        is_recent = F.col("click_date") >= _least(clicks, F.col("click_date"))
-        added = clicks.groupBy(key).agg(F.count("*").alias("n_clicks"))
+        clicks = _new_events(batch, seen, delivery).dropna(subset=key)
+        added = materialize(clicks.groupBy(key).agg(F.count("*").alias("n_clicks")))
         totals = of_known_products(added, catalog)
         if counts.exists():
-            both = totals.unionByName(counts.read(matching=added.select(key), where=is_recent))
+            is_touched = _on_days(added, F.col("click_date"), "click_date")
+            both = totals.unionByName(counts.read(matching=added.select(key), where=is_touched))
             totals = both.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"))
         # Counts only grow, so a day's new leaders are among its old ones and its changed products.
         contenders = counts.upsert(totals, key, delivery)
@@ -80,14 +82,14 @@ def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Wareho
     return StreamJob("trending_clicks", dated, warehouse, handle)
 
 
-def _log_new_events(batch: DataFrame, log: Table, delivery: Delivery) -> DataFrame:
-    """Append the events whose id is new to the log, each as first received, and return them."""
-    arrivals = visits.first_arrivals(batch)
-    if log.exists():
-        arrivals = not_yet_stored(arrivals, log.read(), "event_id")
-    return log.append(arrivals, delivery)
+def _new_events(batch: DataFrame, seen: Table, delivery: Delivery) -> DataFrame:
+    """The events whose id no earlier batch had, each as first received. Their ids are added to ``seen``."""
+    ids = batch.select(required_id("event_id").alias("event_id")).distinct()
+    if seen.exists():
+        ids = not_yet_stored(ids, seen.read(), "event_id")
+    return visits.first_arrivals(batch).join(seen.append(ids, delivery), "event_id", "left_semi")
 
 
-def _least(rows: DataFrame, value: Column) -> Column:
-    """The least value as a constant, so that a filter on it reaches the Parquet reader."""
-    return F.lit(rows.agg(F.min(value)).first()[0])
+def _on_days(rows: DataFrame, day: Column, column: str) -> Column:
+    """Whether ``column`` is a day of the rows. The calendar bounds the days, which as constants reach the reader."""
+    return F.col(column).isin([found for (found,) in rows.select(day).distinct().collect()])

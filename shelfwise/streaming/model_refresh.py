@@ -17,14 +17,9 @@ from shelfwise.streaming.runner import StreamJob
 
 
 def model_refresh_job(
-    reviews: DataFrame,
-    catalog: DataFrame,
-    warehouse: Warehouse,
-    settings: AlsSettings = AlsSettings(),
-    min_growth: float = 0.1,
-    k: int = 5,
+    reviews: DataFrame, catalog: DataFrame, warehouse: Warehouse, settings: AlsSettings = AlsSettings(), k: int = 5
 ) -> StreamJob:
-    """Collect ratings, each review once, and retrain whenever they have grown by ``min_growth``.
+    """Collect ratings, each review once, and retrain after every batch with a new one; the trigger sets the pace.
 
     A refresh replaces ``live_rating_model`` and then ``live_recommendations``; until then readers get
     the previous lists. Its log entry holds the outgoing model's error on the batch that it had not
@@ -36,7 +31,7 @@ def model_refresh_job(
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         arrived = add_reviews(batch, catalog, history, delivery)
         n_ratings, served = history.read().count(), published.properties()
-        if served and n_ratings <= served["n_ratings"] * (1 + min_growth):
+        if served and n_ratings == served["n_ratings"]:
             return
         notes = {"model_version": served.get("model_version", 0) + 1, "n_ratings": n_ratings}
 

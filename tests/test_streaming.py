@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, although they crash in the middle of a micro-batch."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ def test_user_profiles(replay, shop, catalog, warehouse):
     replay(REVIEW_LOG, lambda rows: reviews.user_profiles_job(rows, catalog, warehouse), "live_user_profiles")
     expected = segments.rfm(shop.interactions, AS_OF).join(shop.anchors.select("user_id", "anchor_id"), "user_id")
     assert_rows(reviews.live_user_profiles(warehouse, AS_OF), expected)
+    assert "RocksDB" in Path(warehouse.folder, "stream_checkpoints", "user_profiles", "offsets", "0").read_text()
 
 
 def test_trending_clicks(replay, shop, catalog, warehouse):
@@ -111,6 +113,22 @@ def test_a_click_that_is_a_year_late_joins_two_visits(deliver, warehouse):
     assert_rows(clicks.live_click_sessions(warehouse), [joined, apart])
 
 
+def test_a_late_click_does_not_make_a_batch_read_the_days_in_between(deliver, warehouse):
+    def click(number, day, minute=0):
+        at = datetime(2025, 1, 1, 12, minute) + timedelta(days=day)
+        return number, 7, number, "view", at, at
+
+    clicks.click_sessions_job(deliver(EVENT_LOG, [click(n, 73 * n) for n in range(6)]), warehouse).catch_up()
+    _, *between, _ = sorted(Path(warehouse.folder, "session_clicks").rglob("*.parquet"))
+    assert len(between) == 4
+    for file in between:
+        # Damage made up for the test, so that reading the file fails the job.
+        file.write_bytes(b"unreadable")
+    clicks.click_sessions_job(deliver(EVENT_LOG, [click(10, 0, 5), click(11, 365, 5)]), warehouse).catch_up()
+    sequences = clicks.live_click_sessions(warehouse).select("click_sequence")
+    assert_rows(sequences, [("0,10",), ("1",), ("2",), ("3",), ("4",), ("5,11",)])
+
+
 def test_assistant_replies(replay, shop, catalog, warehouse):
     personal = content.click_based_recs(shop.events, shop.anchors, catalog)
     offers = publish_offers(shop.reviews, catalog, personal, warehouse)
@@ -119,7 +137,7 @@ def test_assistant_replies(replay, shop, catalog, warehouse):
     assert_rows(warehouse.read("live_assistant_history"), expected)
 
 
-def test_the_model_is_refreshed_on_growth_and_serves_through_a_failed_refresh(
+def test_the_model_is_refreshed_on_any_new_rating_and_serves_through_a_failed_refresh(
     deliver, catalog, warehouse, crash_before_commit
 ):
     def ratings_arrive(users):
@@ -133,14 +151,16 @@ def test_the_model_is_refreshed_on_growth_and_serves_through_a_failed_refresh(
         return warehouse.read("live_recommendations").groupBy("model_version").count()
 
     ratings_arrive(range(20))
-    ratings_arrive(range(21))
+    ratings_arrive(range(20))
     assert_rows(served(), [(1, 100)])
+    ratings_arrive(range(21))
+    assert_rows(served(), [(2, 105)])
     with crash_before_commit("live_recommendations"):
         ratings_arrive(range(21, 30))
-    assert_rows(served(), [(1, 100)])
+    assert_rows(served(), [(2, 105)])
     ratings_arrive([])
-    assert_rows(served(), [(2, 150)])
+    assert_rows(served(), [(3, 150)])
     assert_rows(
         warehouse.runs.read().select("status", "params.n_ratings"),
-        [("finished", "120"), ("failed", "180"), ("finished", "180")],
+        [("finished", "120"), ("finished", "126"), ("failed", "180"), ("finished", "180")],
     )
