@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import statistics
 from shelfwise.queries import dashboard, histories, inputs
-from shelfwise.queries.views import ShopViews
+from shelfwise.queries.views import VIEWS_SQL, ShopViews
 from shelfwise.sources.scratch import small_frame
 from tests.comparing import assert_rows, run_sql
 
@@ -24,7 +24,8 @@ def stats_of(spark, values):
 @pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
 def test_price_diagnostics_agree_with_the_standard_library(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    sample = run_sql(dashboard.SYSTEMATIC_SAMPLE_SQL, folder)[1]
+    prices = run_sql(f"{VIEWS_SQL} SELECT price FROM product_stats WHERE price IS NOT NULL ORDER BY price", folder)[1]
+    sample = [(n, price) for n, (price,) in enumerate(prices[:: max(len(prices) // 1000, 1)][:1000], 1)]
     size, fitted = len(sample), NormalDist.from_samples(price for _, price in sample)
     expected = [(n, price, NormalDist().inv_cdf((n - 0.5) / size), n / size, fitted.cdf(price)) for n, price in sample]
     assert_rows(dashboard.price_diagnostics(spark, folder), expected)
