@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,12 @@ def with_in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return flagged.select(*rows.columns, "in_catalog")
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """Each product's deciding update: the greatest by ``(changed_at, update_id)``."""
+def latest_changes(updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each product's deciding update, overall or ``per`` period: the greatest by ``(changed_at, update_id)``."""
     tidy = updates.withColumns({"price": finite("price"), "withdrawn": F.col("withdrawn").eqNullSafe(True)})
     latest = F.max(F.struct("changed_at", "update_id", "withdrawn", *ATTRIBUTES))
-    changes = tidy.groupBy("product_id").agg(latest.alias("row")).select("product_id", "row.*")
-    return changes.select("product_id", *ATTRIBUTES, "changed_at", "update_id", "withdrawn")
+    changes = tidy.groupBy("product_id", *per).agg(latest.alias("row")).select("product_id", *per, "row.*")
+    return changes.select("product_id", *per, *ATTRIBUTES, "changed_at", "update_id", "withdrawn")
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _ANY_NUMBER = 2**30
 _MOST_RANGES = 64
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a table with one, or a few, per key.
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution cuts

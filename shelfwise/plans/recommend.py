@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import assistant, baskets, collaborative, content
 from shelfwise.operators.catalog import with_attributes
-from shelfwise.operators.embeddings import click_context_recs
+from shelfwise.operators.embeddings import click_context_recs, embedding_neighbors, named_neighbors
+from shelfwise.operators.fold_in import fold_in_users
 from shelfwise.operators.interactions import rated
-from shelfwise.operators.joins import for_every_user
+from shelfwise.operators.joins import for_every_user, lookup
 from shelfwise.operators.popularity import trending_products
 from shelfwise.operators.rating_model import RatingModel, fit_rating_model
 from shelfwise.plans import train
@@ -85,6 +87,30 @@ def _entries(list_name: str, rows: DataFrame, score: str | None = None) -> DataF
     )
 
 
+@publishing
+def serve_active_users(ratings: DataFrame, recent: DataFrame, warehouse: Warehouse, k: int = 5) -> RatingModel:
+    """Between trainings, refit the users who have ``recent`` ratings of the saved model's products.
+
+    They are fitted on all their ``ratings``. Their factors replace ``active_user_factors`` and their
+    best ``k`` products ``active_user_recs``, so ``recent`` should be all ratings since the training.
+    The saved model stays as it is. Returns its products with these users.
+    """
+    saved = warehouse.table("rating_model")
+    model = RatingModel.load(saved)
+    active = lookup(recent, model.products, "product_id", "left_semi").select("user_id").distinct()
+    factors = fold_in_users(model, lookup(ratings, active, "user_id", "left_semi"))
+    refitted = replace(model, users=warehouse.table("active_user_factors").replace(factors, None, saved.properties()))
+    warehouse.publish("active_user_recs", collaborative.als_candidates(refitted, k))
+    return refitted
+
+
+@publishing
+def publish_similar_products(vectors: DataFrame, catalog: DataFrame, warehouse: Warehouse, k: int = 5) -> DataFrame:
+    """Replace ``similar_products``: the catalog products among every product's ``k`` nearest vectors."""
+    lists = named_neighbors(embedding_neighbors(vectors, k=k), catalog, "brand", "category")
+    return warehouse.publish("similar_products", lists)
+
+
 def fit_hybrid_recs(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The hybrid lists alone, from a rating model that is fitted for the purpose and not kept."""
     model, anchors = concurrently(

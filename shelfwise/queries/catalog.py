@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, popularity
+from shelfwise.operators.catalog_history import catalog_history, with_version_of_day
 from shelfwise.queries.views import VIEWS_SQL, ShopViews
+from shelfwise.sources.warehouse import Warehouse
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,30 @@ def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_STATS_SQL = f"{VIEWS_SQL} SELECT * FROM product_stats"
+
+
+def catalog_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with the category, brand and price that held on its day; the catalog's history is stored."""
+    shop, warehouse = ShopViews(spark, data_dir), Warehouse.scratch(spark, "catalog_history")
+    history = warehouse.publish("catalog_history", catalog_history(shop.catalog, shop.product_updates))
+    day = F.coalesce("interaction_date", F.col("received_at").cast("date")).alias("as_of_date")
+    reviews = shop.reviews.dropna(subset=["product_id"]).select("review_id", "user_id", "product_id", day)
+    return with_version_of_day(reviews, history, "as_of_date").drop("product_name")
+
+
+CATALOG_POINT_IN_TIME_SQL = f"""{VIEWS_SQL}, dated AS (
+    SELECT row_number() OVER () AS row_no, review_id, user_id, product_id,
+           coalesce(interaction_date, received_at::DATE) AS as_of_date
+    FROM reviews WHERE product_id IS NOT NULL
+)
+SELECT review_id, user_id, r.product_id, as_of_date,
+       CASE WHEN withdrawn THEN 'withdrawn' WHEN update_id IS NOT NULL THEN 'updated'
+            WHEN c.product_id IS NOT NULL THEN 'original' ELSE 'unknown' END AS status,
+       update_id,
+       CASE status WHEN 'updated' THEN u.category WHEN 'original' THEN c.category END AS category,
+       CASE status WHEN 'updated' THEN u.brand WHEN 'original' THEN c.brand END AS brand,
+       CASE status WHEN 'updated' THEN if(isfinite(u.price), u.price, NULL) WHEN 'original' THEN c.price END AS price
+FROM dated r
+LEFT JOIN catalog c ON c.product_id = r.product_id
+LEFT JOIN product_updates u ON u.product_id = r.product_id AND changed_at::DATE <= as_of_date
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY changed_at DESC, update_id DESC) = 1"""

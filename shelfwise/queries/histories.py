@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import interactions, popularity, sequences, visits
+from shelfwise.operators import funnel, interactions, popularity, sequences, visits
 from shelfwise.queries.views import AS_OF, VIEWS_SQL, ShopViews
 
 
@@ -94,3 +94,23 @@ WITH first_arrivals AS (
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_clicks,
        string_agg(product_id::VARCHAR, ',' ORDER BY ts, event_id) AS click_sequence
 FROM numbered GROUP BY user_id, visit"""
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every viewed product, how many shoppers went on to put it in the cart, and then to buy it."""
+    return funnel.purchase_funnel(ShopViews(spark, data_dir).events)
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH first_arrivals AS (
+    SELECT * FROM shop_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+), paths AS (
+    SELECT product_id, string_agg(event_type, ' ' ORDER BY ts, event_id) AS path FROM first_arrivals
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts IS NOT NULL
+      AND event_type IN ('view', 'cart', 'purchase')
+    GROUP BY user_id, product_id
+)
+SELECT product_id, count(*) AS n_viewed, count(*) FILTER (path LIKE '%view%cart%') AS n_carted,
+       count(*) FILTER (path LIKE '%view%cart%purchase%') AS n_purchased,
+       n_carted / n_viewed AS cart_rate, n_purchased / nullif(n_carted, 0) AS purchase_rate
+FROM paths WHERE path LIKE '%view%' GROUP BY product_id"""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import collaborative, rating_model
-from shelfwise.operators.interactions import train_test_split
+from shelfwise.operators.interactions import rated, train_test_split
 from shelfwise.operators.rating_model import AlsSettings, RatingModel, fit_rating_model
 from shelfwise.plans.evaluate import rating_error_by_history
 from shelfwise.plans.train import train_rating_model, tune_ratings
@@ -164,5 +164,27 @@ def test_a_hot_user_and_product_get_the_same_lists_under_any_partitioning(spark)
     assert_rows(*(collaborative.als_candidates(fitted, 5).drop("als_score") for fitted in (model, again)))
 
 
+def test_users_active_since_the_training_get_the_best_factors_for_the_saved_products(spark, medium_shop, shop):
+    rows = reports.fold_in_users(spark, medium_shop).collect()
+    products, users = ({row.entity_id: row for row in rows if row.side == side} for side in ("product", "user"))
+    vectors = pd.DataFrame.from_dict({key: row.factors for key, row in products.items()}, orient="index")
+    given = rated(shop.user_interactions).toPandas()
+    is_recent = given.received_at >= "2025-10-01"
+    assert {key: row.n_ratings for key, row in products.items()} == dict(given[~is_recent].product_id.value_counts())
+    counts = given.product_id.isin(products)
+    assert set(users) == set(given[counts & is_recent].user_id)
+
+    errors = []
+    for user, own in given[counts & given.user_id.isin(users)].groupby("user_id"):
+        factors, traits = np.array(users[user].factors), vectors.loc[own.product_id].to_numpy()
+        errors.extend(error := traits @ factors - own.rating.to_numpy())
+        slope = error @ traits / len(own) + 0.15 * factors
+        assert users[user].n_ratings == len(own) and np.allclose(np.minimum(factors, slope), 0, atol=1e-7)
+        scores, listed = vectors @ factors, [int(key) for key in users[user].product_ids.split(",")]
+        assert len(set(listed)) == 5 and np.allclose(scores[listed], scores.nlargest(5))
+    assert np.sqrt(np.mean(np.square(errors))) < 0.6 * given.rating.std()
+
+
 def test_no_ratings_give_an_empty_model_and_no_lists(spark, empty_shop):
     assert reports.hybrid_recs(spark, empty_shop).isEmpty()
+    assert reports.fold_in_users(spark, empty_shop).isEmpty()
