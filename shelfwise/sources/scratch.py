@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results, made known to Spark's own checkpointing too.
 
     It comes from ``spark.checkpoint.dir``. Only a session on a single machine may do without
-    that setting, in which case it gets a temporary folder.
+    that setting, in which case it gets a temporary folder that goes when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -36,6 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="shelfwise-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
