@@ -27,17 +27,22 @@ def voronoi(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: fl
 
     If a set lies within ``radius`` of one in another cell, the triangle inequality makes that
     cell's pivot at most two radii further off than its own. Such a boundary set is copied there,
-    though only to cells of lower number, as one meeting is enough. Pivots within two radii of an
-    earlier one could separate nothing and are left out.
+    though only to cells of lower number, as one meeting is enough.
+
+    Pivots within two radii of each other could separate nothing. They are replaced by the set of
+    what most of them hold, which lies nearer to the middle of a heap of near copies than any copy.
     """
-    apart: list[np.ndarray] = []
-    for pivot in pivots:
-        if not apart or _distances(apart, [pivot]).min() > 2 * radius:
-            apart.append(pivot)
-    distances = _distances(sets, apart)
+    heaps: list[list[np.ndarray]] = [[pivots[0]]]
+    for pivot in pivots[1:]:
+        gaps = _distances([heap[0] for heap in heaps], [pivot])
+        if gaps.min() > 2 * radius:
+            heaps.append([pivot])
+        else:
+            heaps[gaps.argmin()].append(pivot)
+    distances = _distances(sets, [_consensus(heap) for heap in heaps])
     home, nearest = distances.argmin(axis=1), distances.min(axis=1)
     in_window = distances <= nearest[:, None] + 2 * radius + _ROUNDING
-    return home, nearest, in_window & (np.arange(len(apart)) <= home[:, None])
+    return home, nearest, in_window & (np.arange(len(heaps)) <= home[:, None])
 
 
 def around_pivots(members: pa.Table, pivots: pa.Table, threshold: Fraction) -> pa.Table:
@@ -124,6 +129,11 @@ def _distances(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> np.n
     return distances
 
 
+def _consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    elements, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return elements[counts >= min(len(sets) // 2 + 1, counts.max())]
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """The least member that each one reaches."""
     roots = np.arange(len(linked), dtype=np.int32)

@@ -47,7 +47,7 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 
 def one_region(spark, sets):
-    rows = [(0, set_id, 1, [], len(members), np.sort(np.uint64(members)).tobytes()) for set_id, members in enumerate(sets)]
+    rows = [(0, set_id, 1, [], len(members), np.uint64(members).tobytes()) for set_id, members in enumerate(sets)]
     columns = "region long, set_id long, copies long, marks array<long>, n_shingles long, shingles binary"
     return small_frame(spark, rows, columns)
 
@@ -62,7 +62,7 @@ def test_links_across_voronoi_boundaries_are_counted_once(spark):
 
 
 def test_a_heap_of_close_copies_is_linked_without_comparing_its_members(spark):
-    heap = [[*range(200), 1000 + set_id] for set_id in range(600)]
+    heap = [[*range(200), *range(1000 + 10 * set_id, 1010 + 10 * set_id)] for set_id in range(600)]
     links = join_regions(one_region(spark, heap), Fraction(9, 10), capacity=20_000)
     assert_rows(links, [(set_id, 0, 599) for set_id in range(600)])
 
