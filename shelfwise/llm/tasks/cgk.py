@@ -4,6 +4,7 @@ The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a seque
 down the current word, and a coin tossed for that step and word says whether to move on. Walks over
 similar sequences keep falling into step, so few edits become a small Hamming distance. A key is the
 words written at a few sampled steps, and a window that shares a key with an item is checked exactly.
+Long walks seldom stay in step, so a long item is indexed in parts; one has no more than its share of edits.
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ import pyarrow.compute as pc
 from shelfwise.llm.tasks import text
 
 _KEYS_PER_WALK, _STEPS_PER_KEY, _MOST_WALKS = 8, 3, 128
+_LONGEST_PART = 56
 _TRIALS = 400
 _WINDOWS_AT_ONCE = 2048
 
 
 class Band(NamedTuple):
-    """The walks and keys of the items of similar length."""
+    """The walks and keys of the parts of similar length."""
 
     window: int  # the most words that a match can have
-    min_pairs: int  # the fewest word pairs of its item that a match keeps
+    min_pairs: int  # the fewest word pairs of its part that a match keeps
     coins: np.ndarray  # step, walk
     sampled: np.ndarray  # step, walk, key
     keys: np.ndarray
-    items: np.ndarray
+    parts: np.ndarray
     key_table: np.ndarray
     recall: float
 
@@ -41,25 +43,32 @@ class Index(NamedTuple):
     item_ids: list
     items: list[np.ndarray]
     limits: np.ndarray
+    parts: np.ndarray  # each part's item, and its first word there
     pair_table: np.ndarray
     bands: list[Band]
 
 
 def build_index(items: pa.Table, edit_share: float, recall: float, seed: int) -> Index:
-    """Index the items that have a word, in bands whose lengths differ by half at most."""
+    """Index the parts of the items that have a word, in bands whose lengths differ by half at most."""
     tokens = _words(items["text"].combine_chunks())
-    words, lengths = tokens.hashes(), tokens.counts
-    sequences, limits = np.split(words, tokens.bounds[1:-1]), (lengths * edit_share + 1e-9).astype(np.int64)
-    grades = np.where(lengths > 0, np.log(np.maximum(lengths, 1)) // np.log(1.5), -1).astype(int)
-    bands = []
-    for grade in np.unique(grades[grades >= 0]):
-        members, random = np.flatnonzero(grades == grade), np.random.default_rng([seed, grade])
-        coins, sampled, reached = _walks([sequences[item] for item in members], limits[members], recall, random)
-        keys, owner = _keys(words, tokens.bounds[members], tokens.bounds[members + 1], coins, sampled)
-        window, min_pairs = (lengths + limits)[members].max(), (lengths - 1 - 2 * limits)[members].min()
-        order = np.argsort(keys)
-        bands.append(Band(window, min_pairs, coins, sampled, keys[order], members[owner[order]], _table(keys), reached))
-    return Index(items["item_id"].to_pylist(), sequences, limits, _table(text.gram_hashes(words, 2)), bands)
+    words, n_parts = tokens.hashes(), -(-tokens.counts // _LONGEST_PART)
+    item, number = text.owners(n_parts), text.ranges(0, n_parts)
+    starts, ends = (tokens.bounds[item] + tokens.counts[item] * cut // n_parts[item] for cut in (number, number + 1))
+    grades, bands = (np.log(ends - starts) // np.log(1.5)).astype(int), []
+
+    def most_edits(lengths: np.ndarray) -> np.ndarray:
+        return (lengths * edit_share + 1e-9).astype(np.int64)
+
+    for grade in np.unique(grades):
+        parts, random = np.flatnonzero(grades == grade), np.random.default_rng([seed, grade])
+        limits = most_edits(lengths := (ends - starts)[parts])
+        coins, sampled, reached = _walks([words[starts[part] : ends[part]] for part in parts], limits, recall, random)
+        keys, owner = _keys(words, starts[parts], ends[parts], coins, sampled)
+        window, min_pairs, order = (lengths + limits).max(), (lengths - 1 - 2 * limits).min(), np.argsort(keys)
+        bands.append(Band(window, min_pairs, coins, sampled, keys[order], parts[owner[order]], _table(keys), reached))
+    sequences, places = np.split(words, tokens.bounds[1:-1]), np.stack([item, starts - tokens.bounds[item]], axis=1)
+    pair_table = _table(text.gram_hashes(words, 2))
+    return Index(items["item_id"].to_pylist(), sequences, most_edits(tokens.counts), places, pair_table, bands)
 
 
 def find_passages(batches: Iterable[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
@@ -83,7 +92,7 @@ def find_passages(batches: Iterable[pa.RecordBatch], index: Index) -> Iterator[p
 
 
 def _candidates(tokens: text.Tokens, words: np.ndarray, index: Index) -> set[tuple[int, int, int]]:
-    """Row, item and start, in lengths of the item, of the windows that share a key with an item.
+    """Row, item and start, in lengths of the item, wherever a window shares a key with one of its parts.
 
     An edit breaks at most two word pairs, so a window with too few of the items' pairs cannot
     match, and is not walked.
@@ -100,9 +109,10 @@ def _candidates(tokens: text.Tokens, words: np.ndarray, index: Index) -> set[tup
             some = starts[first : first + _WINDOWS_AT_ONCE]
             keys, window = _keys(words, some, tokens.bounds[row[some] + 1], band.coins, band.sampled, band.key_table)
             low, high = np.searchsorted(band.keys, keys), np.searchsorted(band.keys, keys, "right")
-            hits = np.unique(np.repeat(some[window], high - low) << 32 | band.items[text.ranges(low, high - low)])
-            for start, item in zip((hits >> 32).tolist(), (hits & 0xFFFFFFFF).tolist()):
-                candidates.add((row[start], item, (start - tokens.bounds[row[start]]) // len(index.items[item])))
+            hits = np.unique(np.repeat(some[window], high - low) << 32 | band.parts[text.ranges(low, high - low)])
+            for start, (item, offset) in zip((hits >> 32).tolist(), index.parts[hits & 0xFFFFFFFF].tolist()):
+                item_start = start - offset - tokens.bounds[row[start]]
+                candidates.add((row[start], item, max(item_start, 0) // len(index.items[item])))
     return candidates
 
 

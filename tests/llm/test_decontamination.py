@@ -27,7 +27,8 @@ def test_results_are_exact_and_recall_reaches_its_target(spark):
     for doc_id in range(600):
         item = items[doc_id % 30]
         n_edits = [0, len(item) // 5, len(item) // 5, len(item) // 2][doc_id // 30 % 4]
-        texts.append(prose(draws, draws.randrange(30)) + edited(draws, item, n_edits) + prose(draws, draws.randrange(30)))
+        before, passage = prose(draws, draws.randrange(30)), edited(draws, item, n_edits)
+        texts.append(before + passage + prose(draws, draws.randrange(30)))
     docs = table(spark, list(enumerate(map(" ".join, texts))))
     benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEM_COLUMNS)
     found = benchmark_passages(docs, benchmark, bytes_per_pass=3000).collect()
@@ -47,7 +48,8 @@ def test_case_punctuation_and_odd_rows(spark, without_broadcasts):
     dirty = [(1, restyled), (2, item), (2, item), (None, item), (3, "so " * 200_000 + item * 2)]
     clean = [(2, "What is the capital of France?"), *odd_rows()]
     docs = table(spark, dirty + clean)
-    passages = benchmark_passages(docs, table(spark, [(7, item), (7, item), (8, None), (9, ""), (10, "?!")], ITEM_COLUMNS))
+    benchmark = table(spark, [(7, item), (7, item), (8, None), (9, ""), (10, "?!")], ITEM_COLUMNS)
+    passages = benchmark_passages(docs, benchmark)
     (span,) = passages.where("doc_id = 1").select("start", "end").collect()
     assert tuple(span) == re.search("WHAT.*explain", restyled, re.DOTALL).span()
     flags = [(doc_id, True, 1, 7, 0) for doc_id, _ in dirty] + [(doc_id, False, 0, None, None) for doc_id, _ in clean]
@@ -62,6 +64,14 @@ def test_items_of_very_few_words_must_match_as_they_are_and_ties_go_to_the_least
     assert_rows(flags, [(1, True, 2, 1, 0), (2, True, 1, None, 0)])
 
 
+def test_a_very_long_item_is_found_when_edited_but_not_by_half_of_it(spark):
+    draws = random.Random(16)
+    item = prose(draws, 3000)
+    texts = [prose(draws, 5000) + edited(draws, item, 550), item[500:], item[:1500] + prose(draws, 1500)]
+    docs, benchmark = table(spark, list(enumerate(map(" ".join, texts)))), [(1, " ".join(item))]
+    assert_rows(benchmark_passages(docs, table(spark, benchmark, ITEM_COLUMNS)).select("doc_id"), [(0,), (1,)])
+
+
 def test_empty_tables_give_no_passages(spark):
     assert benchmark_passages(table(spark, [(1, "a b")]), table(spark, [], ITEM_COLUMNS)).isEmpty()
     assert benchmark_passages(table(spark, []), table(spark, [(1, "a b")], ITEM_COLUMNS)).isEmpty()
