@@ -2,10 +2,15 @@
 
 Each stage takes a session, the documents that the stage before kept, and the corpus's folder. All
 but the last return the columns that they were given. An empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py --input CORPUS --output SHARDS
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from shelfwise.llm.language_id import fit_language_model, keep_identified
 from shelfwise.llm.mixing import cycling_weights, plan_mix
 from shelfwise.llm.pii import redact_personal_data
 from shelfwise.llm.queries import SOURCE_WEIGHTS
-from shelfwise.llm.steps import result_of
+from shelfwise.llm.steps import result_of, stored_steps
+from shelfwise.session import start_session
 from shelfwise.sources.scratch import materialize
 
 
@@ -65,16 +71,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each writing Parquet to the shared folder for the next to read."""
+    return result_of(spark, lambda: _through_stages(spark, sf_dir))
+
 
-    def all_stages() -> DataFrame:
-        docs = Corpus(spark, sf_dir).documents
-        for number, (_, stage) in enumerate(STAGES):
-            docs = stage(spark, materialize(docs) if number else docs, sf_dir)
-        return docs
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one folder of Parquet for each shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options, spark = parser.parse_args(arguments), start_session("shelfwise-corpus")
+    with stored_steps(spark):
+        _through_stages(spark, options.input).write.partitionBy("shard").parquet(options.output)
 
-    return result_of(spark, all_stages)
+
+def _through_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = Corpus(spark, sf_dir).documents
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, in line with the texts."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
