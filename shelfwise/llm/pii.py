@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import spans
 from shelfwise.llm.expressions import fields, once
 from shelfwise.llm.steps import broadcast_if_small, digest, join_side, result_of
-from shelfwise.sources.scratch import materialize, materialize_measured, small_frame
+from shelfwise.sources.scratch import materialize, materialize_measured
 
 DISCOVERED = "id"
 
@@ -125,11 +125,11 @@ def checked_spans(text: Column) -> Column:
 
 def discover_identifiers(texts: DataFrame, mentions: DataFrame, rules: Bootstrapping) -> DataFrame:
     """``(instance, confidence)`` for the mentions without a checked format that confident patterns frame."""
-    spark, pattern = texts.sparkSession, ["side", "words"]
+    nothing, pattern = texts.sparkSession.range(1).limit(0), ["side", "words"]
     framed = mentions.select("instance", "is_seed", F.inline("patterns")).where(F.col("words") != "")
     edges = materialize(framed.groupBy(*pattern, "instance", "is_seed").agg(F.count("*").alias("n_mentions")))
-    found = join_side(small_frame(spark, [], f"instance string, confidence {_CONFIDENCE}"))
-    counted, n_found = small_frame(spark, [], "words string, n_occurrences long"), 0
+    found = nothing.select(F.lit("").alias("instance"), F.lit(0).cast(_CONFIDENCE).alias("confidence"))
+    counted, n_found = nothing.selectExpr("'' AS words", "0L AS n_occurrences"), 0
     for _ in range(rules.iterations):
         known = F.when(F.col("is_seed"), F.lit(1).cast(_CONFIDENCE)).otherwise(F.col("confidence"))
         scored = edges.join(found, "instance", "left").groupBy(*pattern).agg(

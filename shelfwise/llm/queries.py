@@ -42,7 +42,9 @@ windows AS (
     WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     QUALIFY count(*) OVER fifty = 50
 ),
-repeats AS (SELECT doc_id, place, true AS repeated FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+repeats AS (
+    SELECT doc_id, place, true AS repeated FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+),
 kept AS (
     SELECT doc_id, place, word FROM words LEFT JOIN repeats USING (doc_id, place)
     QUALIFY count(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) = 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import fields, once, running
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def matches(text: Column, pattern: str) -> Column:

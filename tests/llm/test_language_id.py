@@ -15,8 +15,8 @@ COLUMNS = "doc_id long, text string, lang string"
 
 def labelled_rows(seed):
     draws = random.Random(seed)
-    languages = draws.choices(list(SYLLABLES), [8, 1, 1], k=300)
-    return [(doc_id, " ".join(prose(draws, draws.randint(3, 200), lang)), lang) for doc_id, lang in enumerate(languages)]
+    languages = enumerate(draws.choices(list(SYLLABLES), [8, 1, 1], k=300))
+    return [(doc_id, " ".join(prose(draws, draws.randint(3, 200), lang)), lang) for doc_id, lang in languages]
 
 
 TRAINING = [*labelled_rows(10), *((*row, "aa") for row in odd_rows()), (1, "ka lo", None), (2, "123", "digits")]

@@ -40,7 +40,7 @@ def sizes_of(rows):
 
 def test_sources_meet_their_capped_targets_under_any_partitioning(spark, monkeypatch):
     draws = random.Random(8)
-    sources = draws.choices(["A", "b", "hot", "é", "￿", "😀", "", None], [1, 9, 40, 2, 9, 9, 1, 9], k=900)
+    sources = draws.choices(["A", "b", "hot", "é", "\uffff", "😀", "", None], [1, 9, 40, 2, 9, 9, 1, 9], k=900)
     rows = [(doc_id, " ".join(prose(draws, draws.randrange(60))), source) for doc_id, source in enumerate(sources)]
     mix = plan_mix(table(spark, rows, COLUMNS), cycling_weights([5, 2, 1]), block_words=50)
     sizes, taken = sizes_of(rows), Counter()

@@ -43,8 +43,9 @@ def plain_spans(text):
 
 def test_checked_spans_equal_the_plain_patterns(spark):
     draws = random.Random(7)
-    parts = ["a@b.c", "_d@e.f", "x.y+z@mail.example.org", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "4111 1111 1111 1111"]
-    parts += ["4111-1111-1111-1112", "+1 (202) 555-0143", "+49 30 1234", "00000000000000", *"@.-+ 7\n😀é", " ", " "]
+    parts = ["a@b.c", "_d@e.f", "x.y+z@mail.example.org", "10.0.0.255", "1.2.3.256", "0001.2.3.4"]
+    parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0143", "+49 30 1234", "00000000000000"]
+    parts += [*"@.-+ 7\n😀é", " ", " "]
     rows = [(doc_id, "".join(draws.choices(parts, k=draws.randrange(12)))) for doc_id in range(1500)]
     found = find_personal_data(table(spark, rows), Bootstrapping(iterations=0))
     assert_rows(found, [(doc_id, plain_spans(text)) for doc_id, text in rows])
@@ -75,7 +76,7 @@ def test_neither_common_words_nor_copies_make_a_pattern(spark):
 
 def test_redaction_of_odd_rows_runs_without_python(spark, without_broadcasts, written_plans):
     changes = [
-        ("😀 a@example.com,﻿ é 10.0.0.1", "😀 [EMAIL],﻿ é [IP]"),
+        ("😀 a@example.com,\ufeff é 10.0.0.1", "😀 [EMAIL],\ufeff é [IP]"),
         ("x@10.0.0.1.example.com +1 202 555 0143!", "[EMAIL] [PHONE]!"),
         ("a@b.cd " * 5000, "[EMAIL] " * 5000),
         (endless := "1" * 50_000 + " @ " + "x" * 100_000 + "+.", endless),

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from shelfwise.sources.scratch import materialize
+from tests.comparing import assert_rows
 from tests.llm.corpora import edited, odd_rows, prose, table, words_of
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,8 +24,9 @@ def write_corpus(spark, folder, rows, items):
 def outputs(spark, tmp_path_factory):
     draws = random.Random(15)
     texts, item = [prose(draws, 150, ["aa", "bb"][doc_id % 2]) for doc_id in range(60)], prose(draws, 30)
-    rows = [(doc_id, " ".join(words), ["aa", "bb"][doc_id % 2], "xyz"[doc_id % 3]) for doc_id, words in enumerate(texts)]
-    planted = [["123", "!!"], texts[0], edited(draws, texts[2], 1), prose(draws, 50) + item, ["ka@example.com", *item[::-1]]]
+    rows = [(n, " ".join(words), ["aa", "bb"][n % 2], "xyz"[n % 3]) for n, words in enumerate(texts)]
+    planted = [["123", "!!"], texts[0], edited(draws, texts[2], 1), prose(draws, 50) + item]
+    planted.append(["ka@example.com", *item[::-1]])
     rows += [(doc_id, " ".join(words), None, "x") for doc_id, words in enumerate(planted, 100)]
     rows += [(*row, None, None) for row in odd_rows()]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, [" ".join(item)])
@@ -35,20 +38,32 @@ def outputs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("stage", "planted"),
-    [("language_id", {101, 102, 103, 104}), ("near_duplicates", {103, 104}), ("decontamination", {104}), ("pii", {104})],
+    [
+        ("language_id", {101, 102, 103, 104}),
+        ("near_duplicates", {103, 104}),
+        ("decontamination", {104}),
+        ("pii", {104}),
+    ],
 )
 def test_stages_drop_what_they_should_and_keep_their_columns(outputs, stage, planted):
     assert outputs[stage].dtypes == outputs["input"].dtypes
-    assert sorted(outputs[stage].where("doc_id < 60").collect()) == sorted(outputs["input"].where("doc_id < 60").collect())
+    assert_rows(outputs[stage].where("doc_id < 60"), outputs["input"].where("doc_id < 60"))
     assert {row.doc_id for row in outputs[stage].where("doc_id BETWEEN 100 AND 200").collect()} == planted
 
 
 def test_personal_data_is_gone_and_the_mix_has_the_size_of_what_was_kept(outputs):
     assert outputs["pii"].where("doc_id = 104").first().text.startswith("[EMAIL] ")
     kept, mixed = (outputs[stage].collect() for stage in ("pii", "mixing"))
-    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(sum(len(words_of(row.text)) for row in kept), abs=2)
+    n_kept, n_mixed = (sum(len(words_of(row.text)) for row in rows) for rows in (kept, mixed))
+    assert abs(n_mixed - n_kept) <= 2
     assert {row.epoch for row in mixed} == {0, 1, 2} and all(row.n_chars == len(row.text) for row in mixed)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_command_writes_each_shard_in_order(spark, small_shop, tmp_path):
+    corpus_pipeline.main(["--input", small_shop, "--output", str(tmp_path / "shards")])
+    shards = [pq.read_table(folder)["position"].to_pylist() for folder in (tmp_path / "shards").glob("shard=*")]
+    assert len(shards) == 8 and all(positions == list(range(len(positions))) for positions in shards)

@@ -32,7 +32,8 @@ def overlapping_rows():
     texts += [edited(draws, passage, 3) for _ in range(20)] + [passage] * 30 + [prose(draws, 150) for _ in range(20)]
     texts += [["la"] * 49, ["la"] * 50, ["la"] * 300, ["la", "lo"] * 80, ["lo", "la"] * 40, prose(draws, 60) * 2]
     draws.shuffle(texts)
-    return [(doc_id - 5, draws.choice([" ", "\n", " \t"]).join(words)) for doc_id, words in enumerate(texts)] + odd_rows()
+    rows = [(doc_id - 5, draws.choice([" ", "\n", " \t"]).join(words)) for doc_id, words in enumerate(texts)]
+    return rows + odd_rows()
 
 
 @pytest.mark.parametrize(

@@ -52,10 +52,11 @@ def test_many_rules_in_several_passes_equal_trying_every_rule(spark):
     ignored = [(None, "/", "allow"), ("a", "/", None), ("a", "/x", "maybe"), ("a/", "x", "allow")]
     places, expected = [place(4) for _ in range(2000)], []
     for page_id, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), len(h), verdict, h + p) for h, p, verdict in on_host if path.startswith(p)]
         *_, verdict, rule = max(fitting, default=("block", None))
         expected.append((page_id, host, path, rule, verdict))
-    pages = table(spark, [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(places)], PAGE_COLUMNS)
+    pages = table(spark, [(page_id, f"http://{host}{path}") for page_id, host, path, *_ in expected], PAGE_COLUMNS)
     assert_rows(judge_urls(pages, table(spark, rules + ignored, RULE_COLUMNS), "block", rules_per_pass=70), expected)
 
 
