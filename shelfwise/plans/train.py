@@ -7,7 +7,7 @@ from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwise.operators import baskets, segments
@@ -82,8 +82,9 @@ def train_basket_rules(
     with warehouse.runs.record("basket_rules", min_support=min_support, min_confidence=min_confidence) as run:
         store = partial(warehouse.publish, "frequent_itemsets")
         mined = baskets.frequent_itemsets(baskets.basket_items(interactions), min_support, store=store)
-        rules = warehouse.publish("association_rules", baskets.association_rules(mined, min_confidence))
-        run.metrics.update(baskets.average_lift(rules).first().asDict())
+        rules, figures = baskets.association_rules(mined, min_confidence), Observation()
+        rules = warehouse.publish("association_rules", rules.observe(figures, *baskets.lift_figures()))
+        run.metrics.update(figures.get)
     return rules
 
 
