@@ -54,7 +54,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def _with_better_rule(judged: DataFrame, n_pages: int, rules: DataFrame) -> DataFrame:
-    shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path"), "verdict").distinct().collect()
+    shapes = rules.select(_n_labels(), F.length("path"), "verdict").distinct().collect()
     candidates = _candidate_rules(sorted(shapes))
     keys = F.transform(candidates, lambda rule: _rule_key(rule["verdict"], rule["rule"]))
     cascade = build_cascade(
@@ -80,7 +80,14 @@ def _candidate_rules(shapes: list[tuple[int, int, str]]) -> Column:
         lengths = F.length(rule).alias("length"), F.length(host).alias("host_length")
         return F.struct(*lengths, shape["verdict"].alias("verdict"), rule.alias("rule"))
 
-    return F.transform(table, candidate)
+    def is_within_url(shape: Column) -> Column:
+        return (shape["path_length"] <= F.length("path")) & (shape["n_labels"] <= _n_labels())
+
+    return F.transform(F.filter(table, is_within_url), candidate)
+
+
+def _n_labels() -> Column:
+    return F.octet_length("host") - F.octet_length(F.replace("host", F.lit("."))) + 1
 
 
 def _rule_key(verdict: Column, rule: Column) -> Column:
