@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import SEED
 from shelfwise.llm.splitting_tree import split_quotas
-from shelfwise.llm.steps import WORD, join_side, result_of
+from shelfwise.llm.steps import WORD, growing_side, join_side, result_of
 from shelfwise.operators.ordering import with_position
 from shelfwise.sources.scratch import materialize, materialize_measured
 
@@ -49,8 +49,12 @@ class Mix:
 
         They get ``shard``, ``position`` and ``epoch``, which replace any columns of those names.
         """
-        contents = docs.select(_row_key(docs), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-        placed = self.placements.join(self.rows, "row_no")
+        contents = docs.select(_row_key(docs), F.struct("*").alias("row"))
+        repeated = join_side(self.rows.groupBy("row_key").count().where("count > 1"))
+        if not repeated.isEmpty():
+            only_once = contents.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+            contents = contents.join(repeated, "row_key", "left_anti").union(materialize(only_once))
+        placed = growing_side(self.placements.join(self.rows, "row_no"))
         opening = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", "n_words"))
         text = F.when(F.col("n_words") < F.col("size"), opening).otherwise(F.col("row.text"))
         row = F.col("row").withField("text", text)
