@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import component_roots
 from shelfwise.llm.metric_join import join_regions
-from shelfwise.llm.steps import ROW_KEY, join_side, keyed_texts, result_of, rows_in, with_group_values
+from shelfwise.llm.steps import ROW_KEY, growing_side, keyed_texts, result_of, rows_in, with_group_values
 from shelfwise.llm.tasks import shingles
 from shelfwise.sources.scratch import materialize
 
@@ -58,8 +58,8 @@ def _classes(docs: DataFrame, width: int, threshold: float, capacity: int) -> Da
         rows = materialize(texts.mapInArrow(summarize, f"doc_id long, text_key long, {shingles.SUMMARY_COLUMNS}"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         sets = materialize(_distinct_sets(rows.where(takes_part)))
-        links = materialize(join_regions(_members(texts, sets, rows, width), ratio, capacity))
-        linked = rows.where(takes_part).join(join_side(_set_classes(sets, links)), "set_key")
+        links = materialize(join_regions(_members(texts, sets, width), ratio, capacity))
+        linked = rows.where(takes_part).join(growing_side(_set_classes(sets, links)), "set_key")
         alone = rows.where(~takes_part).withColumns({"leader": F.struct(*ROW_KEY), "n_links": F.lit(0)})
         return linked.unionByName(alone).select(*ROW_KEY, "n_shingles", "leader", "n_links")
 
@@ -68,20 +68,21 @@ def _classes(docs: DataFrame, width: int, threshold: float, capacity: int) -> Da
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """Copies as one numbered set, with the key of the first of them."""
+    same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "sample", "must_share"))
     first, copies = F.min(F.struct(*ROW_KEY)).alias("first"), F.count("*").alias("copies")
-    sets = rows.groupBy("set_key", "n_shingles").agg(first, copies)
-    return sets.select(F.monotonically_increasing_id().alias("set_id"), "set_key", "n_shingles", "copies", "first.*")
+    sets = rows.groupBy("set_key").agg(first, copies, *same_for_all)
+    return sets.select(F.monotonically_increasing_id().alias("set_id"), "*", "first.*").drop("first")
 
 
-def _elected_pivots(samples: DataFrame) -> DataFrame:
+def _elected_pivots(sets: DataFrame) -> DataFrame:
     """``(set_id, regions)`` for the sets that could have a link.
 
     Samples that have ``must_share`` shingles in common still have one after each gives up its
     ``must_share - 1`` commonest. Most sets keep none that another holds, and are done with.
     """
-    held = samples.select("set_id", "must_share", F.explode("sample").alias("shingle"))
+    held = sets.select("set_id", "must_share", F.explode("sample").alias("shingle"))
     frequencies = held.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = held.join(join_side(frequencies), "shingle").groupBy("set_id", "must_share")
+    shared = held.join(growing_side(materialize(frequencies)), "shingle").groupBy("set_id", "must_share")
     shared = shared.agg(F.collect_list(F.struct("frequency", "shingle")).alias("shared"))
     n_kept = F.size("shared") - F.col("must_share").cast("int") + 1
     rarest = F.slice(F.sort_array("shared")["shingle"], 1, F.greatest(n_kept, F.lit(0)))
@@ -90,12 +91,10 @@ def _elected_pivots(samples: DataFrame) -> DataFrame:
     return votes.where("n_voters > 1").groupBy("set_id").agg(F.sort_array(F.collect_set("pivot")).alias("regions"))
 
 
-def _members(texts: DataFrame, sets: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+def _members(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Each set once for each of its regions, marked with its earlier ones, so that a pair meets in its first."""
-    samples = rows.select("set_key", "sample", "must_share").dropDuplicates(["set_key"])
-    samples = materialize(samples.join(sets.select("set_key", "set_id"), "set_key").drop("set_key"))
-    wanted = sets.drop("set_key").join(_elected_pivots(samples), "set_id")
-    found = texts.join(join_side(wanted), ROW_KEY).dropDuplicates(["set_id"])
+    wanted = materialize(sets.select("set_id", "copies", "n_shingles", *ROW_KEY).join(_elected_pivots(sets), "set_id"))
+    found = texts.join(growing_side(wanted), ROW_KEY).dropDuplicates(["set_id"])
     found = found.select("set_id", "copies", "n_shingles", "regions", "text").mapInArrow(
         partial(shingles.with_sets, width=width),
         "set_id long, copies long, n_shingles long, regions array<long>, shingles binary",

@@ -53,6 +53,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return _marked(stored, stored.agg(_total_bytes(stored)).first()[0])
 
 
+def growing_side(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as growing with the corpus: it is shuffled, and the other need not be sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give every row aggregates of its group. Unlike a window, this never gathers a group in one task."""
     return rows.join(join_side(rows.groupBy(*keys).agg(*aggregates)), list(keys))
