@@ -31,6 +31,11 @@ def part_count(n_rows: int, most_rows: int) -> int:
     return max(needed, min(n_rows // _LEAST_ROWS_PER_PART, 8 * math.ceil(needed / 8)))
 
 
-def in_parts(rows: DataFrame, number: str, n_parts: int) -> GroupedData:
+def by_number(rows: DataFrame, number: str, n_parts: int) -> DataFrame:
     """One task for each numbered part. Hashing so few keys would give some tasks several and others none."""
-    return rows.repartitionById(min(n_parts, _MOST_TASKS), number).groupBy(number)
+    return rows.repartitionById(min(n_parts, _MOST_TASKS), number)
+
+
+def in_parts(rows: DataFrame, number: str, n_parts: int) -> GroupedData:
+    """Each numbered part as a group, in a task of its own."""
+    return by_number(rows, number, n_parts).groupBy(number)
