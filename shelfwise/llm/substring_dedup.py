@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.steps import ROW_KEY, broadcast_if_small, join_side, keyed_texts, result_of, with_group_values
+from shelfwise.llm.steps import ROW_KEY, growing_side, keyed_texts, result_of, with_group_values
 from shelfwise.llm.tasks import windows
 from shelfwise.operators.partitioning import in_parts
 from shelfwise.sources.scratch import materialize, materialize_measured
@@ -43,11 +43,11 @@ def remove_repeated_passages(
         is_repeat = F.col("doc_id") > F.col("earliest")
         is_contested = (F.min("doc_id") < F.max("doc_id")).alias("contested")
         unsettled = with_group_values(suspects.where(~is_repeat), ["anchor"], is_contested).where("contested")
-        singles = texts.join(join_side(_per_row(unsettled)), ROW_KEY)
+        singles = texts.join(growing_side(materialize(_per_row(unsettled))), ROW_KEY)
         singles = materialize(singles.mapInArrow(partial(windows.single_windows, width=width), windows.STRETCH_COLUMNS))
         return _per_row(suspects.unionByName(_with_earliest(singles).drop("high", "low")).where(is_repeat))
 
-    marked = texts.join(broadcast_if_small(result_of(docs.sparkSession, repeated_stretches)), ROW_KEY, "left")
+    marked = texts.join(growing_side(result_of(docs.sparkSession, repeated_stretches)), ROW_KEY, "left")
     return marked.mapInArrow(
         partial(windows.cut_out, width=width), "doc_id long, text string, n_words long, n_removed long"
     )
