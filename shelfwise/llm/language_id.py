@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import SEED
 from shelfwise.llm.tasks import gru
-from shelfwise.operators.ordering import top_k_per_group
 
 UNDETERMINED = "und"
 
@@ -66,9 +65,9 @@ def fit_language_model(
     draw = F.xxhash64(F.lit(seed), "text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_length + 1, F.lit(1))).cast("int")
     known = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter("text"))
-    draws = known.select("lang", draw.alias("draw")).distinct()
-    drawn = top_k_per_group(draws, ["lang"], ["draw"], examples_per_language)
-    chosen = drawn.orderBy("rank", "draw", "lang").limit(max_examples)
+    # Texts compete for their language's slots, so even the commonest language is drawn by many tasks.
+    slots = known.groupBy("lang", F.pmod(draw, F.lit(examples_per_language)).alias("slot"))
+    chosen = slots.agg(F.min(draw).alias("draw")).orderBy("slot", "draw", "lang").limit(max_examples)
     excerpts = known.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
     excerpts = excerpts.select("lang", F.substring("text", start, excerpt_length).alias("text")).distinct()
     sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
