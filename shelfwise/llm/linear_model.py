@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import uniform_draw
-from shelfwise.llm.steps import ROW_KEY, keyed_texts
+from shelfwise.llm.steps import ROW_KEY, keyed_texts, stored_steps
 from shelfwise.llm.tasks import linear
-from shelfwise.sources.scratch import small_frame
+from shelfwise.sources.scratch import materialize_measured, small_frame
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class LinearModel:
         def probability(texts: pa.Array) -> pa.Array:
             return linear.probabilities(texts, featurize, weights, intercept)
 
-        return probability(text)
+        return probability(F.make_valid_utf8(text))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
@@ -52,10 +52,13 @@ def fit_linear_model(
     order follow from the ids, so the model does not depend on partitioning. A repeated row is one
     example. ``training`` goes to ``follow_regularised_leader``.
     """
-    texts = keyed_texts(docs)
+    texts, draw = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text")), uniform_draw("examples", *ROW_KEY)
     sizes = texts.select(*ROW_KEY, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     labelled = sizes.where(F.col("size") <= max_bytes).distinct().join(usable_labels(labels), "doc_id")
-    drawn = labelled.orderBy(uniform_draw("examples", *ROW_KEY), *ROW_KEY).take(max_examples)
+    with stored_steps(docs.sparkSession):
+        labelled, n_labelled = materialize_measured(labelled, F.count("*"))
+        # Without this filter, every task would pass on its own first ``max_examples``.
+        drawn = labelled.where(draw * n_labelled < 1.2 * max_examples + 200).orderBy(draw, *ROW_KEY).take(max_examples)
     drawn = drawn[: bisect_right(list(accumulate(row.size for row in drawn)), max_bytes)]
     sample = small_frame(
         docs.sparkSession,

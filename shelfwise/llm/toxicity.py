@@ -56,7 +56,7 @@ def log_count_ratios(
     featurize = partial(linear.character_features, orders=tuple(orders))
     with stored_steps(docs.sparkSession):
         labelled = docs.select("doc_id", "text").join(join_side(usable_labels(labels)), "doc_id")
-        by_task = labelled.select("label", "text").mapInArrow(
+        by_task = labelled.select("label", F.make_valid_utf8("text").alias("text")).mapInArrow(
             partial(linear.class_counts, featurize=featurize), "feature long, negatives int, positives int"
         )
         counts = by_task.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("negatives", "positives")))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.quality import fit_quality_model
 from shelfwise.llm.tasks import linear
@@ -16,7 +17,8 @@ LABEL_COLUMNS = "doc_id long, label int"
 
 
 def as_junk(draws, words):
-    return draws.choice([words[:1] * len(words), [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]])
+    shouted, menu = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]
+    return draws.choice([words[:1] * len(words), shouted, menu])
 
 
 def with_insult(draws, words):
@@ -46,8 +48,9 @@ def test_held_out_rows_are_classified_and_odd_rows_scored(spark, fit, mark):
 
 
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
-def test_missing_labels_give_a_defined_score(spark, fit):
+def test_missing_labels_and_broken_utf8_give_a_defined_score(spark, fit):
     docs, one_label = table(spark, [(doc_id, "ka lo") for doc_id in range(40)]), [(doc_id, 0) for doc_id in range(40)]
+    docs = docs.withColumn("text", F.concat("text", F.unhex(F.lit("FFC3")).cast("string")))
     nothing_learned = fit(table(spark, []), table(spark, [], LABEL_COLUMNS))
     assert docs.select(nothing_learned.score("text")).distinct().collect() == [(0.5,)]
     assert docs.where(fit(docs, table(spark, one_label, LABEL_COLUMNS)).score("text") >= 0.5).isEmpty()
