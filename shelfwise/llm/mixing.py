@@ -19,6 +19,7 @@ from shelfwise.functions.draws import SEED
 from shelfwise.llm.splitting_tree import split_quotas
 from shelfwise.llm.steps import WORD, growing_side, join_side, result_of
 from shelfwise.operators.ordering import with_position
+from shelfwise.operators.partitioning import by_number
 from shelfwise.sources.scratch import materialize, materialize_measured
 
 # The most rows that one window adds up.
@@ -37,6 +38,7 @@ class Mix:
 
     rows: DataFrame
     placements: DataFrame
+    n_shards: int
 
     def summary(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken)`` for every input row; repeats count as taken again."""
@@ -61,7 +63,7 @@ class Mix:
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))
         mixed = contents.join(placed, "row_key").select(row.alias("row")).select("row.*")
-        return mixed.repartition("shard").sortWithinPartitions("shard", "position")
+        return by_number(mixed, "shard", self.n_shards).sortWithinPartitions("shard", "position")
 
 
 def cycling_weights(weights: Sequence[float]) -> Column:
@@ -109,7 +111,7 @@ def plan_mix(
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "row_no", "epoch"), "row_no", "epoch")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     placements = materialize(placed.select("row_no", "shard", position, "epoch", "n_words"))
-    return Mix(rows.drop("source", "offset", "quota"), placements)
+    return Mix(rows.drop("source", "offset", "quota"), placements, n_shards)
 
 
 def _quotas(sized: DataFrame, weight: Column, budget: float, max_epochs: int, block_words: int) -> DataFrame:

@@ -45,7 +45,7 @@ def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
         if level % _LEVELS_PER_STAGE == 0:
             nodes = across_cores(nodes, "source", "low")
         nodes = nodes.withColumn("drawn", drawn).select("source", F.inline(F.array(left, right))).where("count > 0")
-    return nodes.select("source", low.alias("shard"), "first", "count")
+    return nodes.select("source", low.cast("int").alias("shard"), "first", "count")
 
 
 def drawn_before(place: Column, urn: Column, draws: Column, seed: Column, depth: int) -> Column:
