@@ -68,7 +68,9 @@ def word_features(texts: pa.Array, orders: Sequence[int]) -> Features:
 def character_features(texts: pa.Array, orders: Sequence[int], scales: SparseVector | None = None) -> Features:
     """The distinct character n-grams of lower-cased texts with a space at either end.
 
-    Each has the value 1, or its entry in ``scales``, whose columns ascend; those without one are left out.
+    Each has the value ``log2(1 + count)``, so repeats weigh more than a chance occurrence. It is not
+    divided by the text's length, which would drown a short passage in a long text. Values are multiplied
+    by their entry in ``scales``, if given, whose columns ascend; those without one are left out.
     """
     padded = [f" {value} " if value else "" for value in pc.utf8_lower(texts).to_pylist()]
     characters = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), ord(" ")).astype(np.uint64)
@@ -83,8 +85,10 @@ def character_features(texts: pa.Array, orders: Sequence[int], scales: SparseVec
             hashes = (hashes[:-1] ^ characters[order - 1 :]) * text.GOLDEN
         if order in orders:
             keys.append(_entry_keys(hashes, row, order, wanted))
-    rows, columns, _ = _counted(keys)
-    values = np.ones(len(rows)) if scales is None else scales.values[np.searchsorted(scales.columns, columns)]
+    rows, columns, counts = _counted(keys)
+    values = np.log2(1 + counts, dtype=np.float32)
+    if scales is not None:
+        values = values * scales.values[np.searchsorted(scales.columns, columns)]
     return Features(rows, columns, values)
 
 

@@ -27,8 +27,8 @@ def fit_toxicity_model(
 ) -> LinearModel:
     """Learn ``labels (doc_id, label)`` from ``docs (doc_id, text)``.
 
-    A text's features are the character n-grams that it holds, each valued by its log-count ratio
-    over all labelled documents. The linear weights on top are fitted on a sample of whole texts
+    A text's features are the damped counts of its character n-grams, each scaled by its log-count
+    ratio over all labelled documents. The linear weights on top are fitted on a sample of whole texts
     bounded by ``max_examples`` and ``max_bytes``. Score with the model's ``score`` column.
 
     Null ids and labels teach nothing. A repeated row is counted each time but is one example. Null

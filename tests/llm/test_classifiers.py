@@ -71,6 +71,18 @@ def test_ratios_count_documents_not_occurrences(spark):
     assert values.tolist() == pytest.approx([math.log(630 / 30), math.log(30 / 630)])
 
 
+def test_repeats_tell_abuse_from_a_passing_mention_in_texts_of_any_length(spark):
+    draws = random.Random(5)
+
+    def written(n_words, n_insults):
+        return " ".join(prose(draws, n_words) + [f"snarkfiend {word}" for word in prose(draws, n_insults)])
+
+    docs = table(spark, [(doc_id, written(60, 6 if label else doc_id % 3 // 2)) for doc_id, label in LABELS])
+    model = fit_toxicity_model(docs, table(spark, LABELS, LABEL_COLUMNS))
+    unseen = table(spark, [(count, written(n_words, count)) for count in (0, 1, 6) for n_words in (5, 60, 50_000)])
+    assert set(unseen.select("doc_id", model.score("text") >= 0.5).collect()) == {(0, False), (1, False), (6, True)}
+
+
 def test_the_first_update_follows_the_published_rule():
     example = np.array([3, 5]), np.array([2.0, 0.1]), 1
     weights, intercept = linear.follow_regularised_leader([example], epochs=1, rate=0.5, l1=0.1, l2=1.0)
