@@ -1,9 +1,9 @@
 """Finding and redacting personal data, with built-in Spark functions only.
 
-Checked formats give the *seeds*. The words around them become *patterns*, and patterns and
-identifiers then vouch for each other in turns (Brin, 1998; Agichtein and Gravano, 2000): a pattern
-is as confident as the identifiers that it frames, and whatever else a confident pattern frames is
-taken for an identifier too, wherever it occurs.
+Checked formats, and any identifiers that the caller knows, give the *seeds*. The words around them
+become *patterns*, and patterns and identifiers then vouch for each other in turns (Brin, 1998;
+Agichtein and Gravano, 2000): a pattern is as confident as the identifiers that it frames, and
+whatever else a confident pattern frames is taken for an identifier too, wherever it occurs.
 """
 
 from __future__ import annotations
@@ -96,20 +96,28 @@ class Bootstrapping:
     min_specificity: float = 0.2
 
 
-def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, rules: Bootstrapping = Bootstrapping(), seeds: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs (doc_id, text)``, repeats and null ids included.
 
     A span is ``kind, start, end`` in code points. Its kind is one of ``FORMATS``, or ``id`` if it
     was discovered. Spans are sorted by start, then by kind in that order; those of different kinds
     may overlap. Null and empty texts have none.
+
+    ``seeds (identifier)`` may list any number of identifiers of no fixed format, such as account names.
+    They give ``id`` spans and teach patterns as the formats do. Like a discovery, a seed must be a whole
+    word of at least six characters with a digit, ``@`` or ``_``; others, nulls and repeats are ignored.
     """
-    return _with_spans(docs.select("doc_id", "text"), rules).select("row.doc_id", "spans")
+    return _with_spans(docs.select("doc_id", "text"), rules, seeds).select("row.doc_id", "spans")
 
 
-def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, rules: Bootstrapping = Bootstrapping(), seeds: DataFrame | None = None
+) -> DataFrame:
     """Every row of ``docs``, with each span of ``find_personal_data`` in its text replaced, as by ``[EMAIL]``."""
     clean = F.col("row").withField("text", spans.redacted(F.col("row.text"), F.col("spans")))
-    return _with_spans(docs, rules).select(clean.alias("row")).select("row.*")
+    return _with_spans(docs, rules, seeds).select(clean.alias("row")).select("row.*")
 
 
 def checked_spans(text: Column) -> Column:
@@ -123,15 +131,20 @@ def checked_spans(text: Column) -> Column:
     return F.concat(*(of_format(order, form) for order, form in enumerate(FORMATS)))
 
 
-def discover_identifiers(texts: DataFrame, mentions: DataFrame, rules: Bootstrapping) -> DataFrame:
-    """``(instance, confidence)`` for the mentions without a checked format that confident patterns frame."""
+def discover_identifiers(
+    texts: DataFrame, mentions: DataFrame, rules: Bootstrapping, seeds: DataFrame | None = None
+) -> DataFrame:
+    """``(instance, confidence)`` for the mentions of no checked format that are seeds or framed by trusted patterns."""
     nothing, pattern = texts.sparkSession.range(1).limit(0), ["side", "words"]
     framed = mentions.select("instance", "is_seed", F.inline("patterns")).where(F.col("words") != "")
     edges = materialize(framed.groupBy(*pattern, "instance", "is_seed").agg(F.count("*").alias("n_mentions")))
-    found = nothing.select(F.lit("").alias("instance"), F.lit(0).cast(_CONFIDENCE).alias("confidence"))
-    counted, n_found = nothing.selectExpr("'' AS words", "0L AS n_occurrences"), 0
+    certain = F.lit(1).cast(_CONFIDENCE)
+    given, n_found = nothing.select(F.lit("").alias("instance"), certain.alias("confidence")), 0
+    if seeds is not None:
+        given, n_found = materialize_measured(_listed(mentions, seeds).withColumn("confidence", certain), F.count("*"))
+    found, counted = given, nothing.selectExpr("'' AS words", "0L AS n_occurrences")
     for _ in range(rules.iterations):
-        known = F.when(F.col("is_seed"), F.lit(1).cast(_CONFIDENCE)).otherwise(F.col("confidence"))
+        known = F.when(F.col("is_seed"), certain).otherwise(F.col("confidence"))
         scored = edges.join(found, "instance", "left").groupBy(*pattern).agg(
             (F.sum(known) / (F.count("*") + 1)).cast(_CONFIDENCE).alias("confidence"),
             F.count(known).alias("support"),
@@ -144,8 +157,8 @@ def discover_identifiers(texts: DataFrame, mentions: DataFrame, rules: Bootstrap
             counted = materialize(counted.union(_occurrences(texts, uncounted)))
         is_specific = F.col("n_framed") >= rules.min_specificity * F.col("n_occurrences")
         trusted = join_side(confident.join(counted, "words").where(is_specific).select(*pattern, "confidence"))
-        vouched = edges.where(~F.col("is_seed")).join(trusted, pattern)
-        vouched = vouched.groupBy("instance").agg(F.max("confidence").alias("confidence"))
+        vouched = edges.where(~F.col("is_seed")).join(trusted, pattern).select(given.columns)
+        vouched = vouched.union(given).groupBy("instance").agg(F.max("confidence").alias("confidence"))
         vouched, n_vouched = materialize_measured(vouched, F.count("*"))
         if n_vouched == n_found:
             break
@@ -153,7 +166,13 @@ def discover_identifiers(texts: DataFrame, mentions: DataFrame, rules: Bootstrap
     return found
 
 
-def _with_spans(docs: DataFrame, rules: Bootstrapping) -> DataFrame:
+def _listed(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``instance`` of no checked format that is among the seeds."""
+    instances = mentions.where(~F.col("is_seed")).select("instance").distinct()
+    return instances.join(seeds.select(F.col("identifier").cast("string").alias("instance")).distinct(), "instance")
+
+
+def _with_spans(docs: DataFrame, rules: Bootstrapping, seeds: DataFrame | None) -> DataFrame:
     """Each whole ``row`` beside its ``spans``."""
     texts, text = docs.select("text"), F.col("text")
 
@@ -161,7 +180,7 @@ def _with_spans(docs: DataFrame, rules: Bootstrapping) -> DataFrame:
         columns = digest(text).alias("key"), checked_spans(text).alias("checked"), _mentions(text).alias("mentions")
         scanned = materialize(texts.where(text.rlike(_HINT)).select(*columns))
         mentions = scanned.select("key", F.inline("mentions"))
-        discovered = mentions.join(discover_identifiers(texts, mentions, rules), "instance", "left_semi")
+        discovered = mentions.join(discover_identifiers(texts, mentions, rules, seeds), "instance", "left_semi")
         every = scanned.select("key", F.explode("checked").alias("span"))
         every = every.union(discovered.select("key", _span(F.struct("start", "end"), len(FORMATS), DISCOVERED)))
         ordered = F.sort_array(F.collect_set("span"))

@@ -67,6 +67,17 @@ def test_discovered_identifiers_vouch_for_further_patterns(spark, iterations, un
     assert (OTHERS[0], 5, 12) in added
 
 
+def test_listed_seeds_are_redacted_and_teach_their_context(spark, written_plans):
+    listed = ["wren_42", "otter_7", "heron_19", "vole_88", "loner_1", "wren_42", None, "", "noon", "user1@example.com"]
+    changes = [(text, "Logged in as [ID].") for text in LOGINS[:5]] + [(text, text) for text in OTHERS[1:]]
+    changes += [("loner_1", "[ID]"), (LOGINS[5], "Logged in as [EMAIL]"), (None, None)]
+    docs = table(spark, list(enumerate(before for before, _ in changes)))
+    seeds = table(spark, [(identifier,) for identifier in listed], "identifier string")
+    clean = redact_personal_data(docs, seeds=seeds).select("doc_id", "text")
+    assert_rows(clean, enumerate(after for _, after in changes))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
+
+
 def test_neither_common_words_nor_copies_make_a_pattern(spark):
     texts = [f"the user{number}@example.com" for number in range(20)] + ["the cat and the dog"] * 60
     texts += ["the model-2000", "mail goes to room-101", *["mail goes to one@example.com"] * 50]

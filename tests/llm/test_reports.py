@@ -1,14 +1,15 @@
 """The ready-made corpus reports, on the sample tables."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
 import pytest
 
-from shelfwise.llm import queries
+from shelfwise.llm import pii, queries
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from tests.llm.corpora import plain_classes
+from tests.llm.corpora import plain_classes, table
 from tests.llm.test_mixing import plain_targets, sizes_of
 from tests.llm.test_pii import PLAIN_FORMATS, plain_spans
 from tests.test_lost_executors import losing_executor_state
@@ -61,6 +62,16 @@ def test_personal_data_equals_the_plain_patterns(spark, medium_shop):
     assert_rows(queries.personal_data(spark, medium_shop), expected)
 
 
+def test_known_access_tokens_lead_to_the_held_out_ones_and_nothing_else(spark, medium_shop):
+    texts = dict(select("SELECT doc_id, text FROM documents", medium_shop))
+    tokens = sorted({token for text in texts.values() for token in re.findall(r'token = "(\w+)"', text or "", re.I)})
+    known = [(token,) for place, token in enumerate(tokens) if place % 4]
+    found = pii.find_personal_data(table(spark, list(texts.items())), seeds=table(spark, known, "identifier string"))
+    spans = found.selectExpr("doc_id", "inline(spans)").where(f"kind = '{pii.DISCOVERED}'").collect()
+    assert 0 < len(known) < len(tokens)
+    assert {texts[span.doc_id][span.start : span.end] for span in spans} == set(tokens)
+
+
 def test_the_mix_takes_each_source_to_its_target(spark, medium_shop):
     rows = select("SELECT doc_id, text, source FROM documents", medium_shop)
     source_of, taken = {doc_id: source for doc_id, _, source in rows}, Counter()
