@@ -177,6 +177,6 @@ def _source_key() -> Column:
 
 def _row_key(docs: DataFrame) -> Column:
     """The id with a hash of the whole row, which tells apart different rows that claim the same id."""
-    columns = [docs[place] for place in range(len(docs.columns))]
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     content = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
     return F.concat_ws(":", "doc_id", F.hex(content)).alias("row_key")

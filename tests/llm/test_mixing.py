@@ -100,3 +100,10 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 def test_nothing_is_taken_without_words(spark, rows):
     summary = plan_mix(table(spark, rows, COLUMNS), cycling_weights([5, 2, 1])).summary()
     assert_rows(summary, [(doc_id, 0, 0, 0.0, 0) for doc_id, *_ in rows])
+
+
+def test_columns_of_any_name_are_carried_along(spark):
+    docs = table(spark, [(1, "ka lo", "web")], "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", "'a' AS `meta.url`", "map('k', 1) AS `odd``name`")
+    mixed = plan_mix(docs, cycling_weights([1])).documents(docs)
+    assert mixed.select("doc_id", "text", "`meta.url`", "`odd``name`").collect() == [(1, "ka lo", "a", {"k": 1})]
