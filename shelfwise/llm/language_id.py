@@ -1,7 +1,12 @@
-"""Identifying languages with a bidirectional gated recurrent network over bytes."""
+"""Identifying languages with a bidirectional gated recurrent network over bytes.
+
+A network that must choose among its languages is sure of one even for a script that it has never
+seen. So it has one more label, "none of these", which it learns from random words in other scripts.
+"""
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +19,12 @@ from shelfwise.llm.tasks import gru
 
 UNDETERMINED = "und"
 
+# Scripts are told apart by their blocks of code points, from the end of ASCII to the surrogates.
+_BLOCK_SIZE = 128
+_BLOCKS = range(1, 0xD800 // _BLOCK_SIZE)
+# A block with less than this share of a language's characters only occurs in stray quotations.
+_STRAY_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -25,8 +36,9 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """``struct<lang, score>``: the language with the highest mean probability over all bytes, and that mean.
 
-        Of equally likely languages the first wins. A text that is null or has no letter gets
-        ``und`` with score 0, and so does every text if no language was learned.
+        Of equally likely languages the first wins. A text in a script that none of them uses
+        scores near 0. One that is null or has no letter gets ``und`` with score 0, and so does
+        every text if no language was learned.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         network, languages = self.network, self.languages
@@ -35,7 +47,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def likeliest_language(texts: pa.Array) -> pa.Array:
-            labels, scores = gru.likeliest_labels(network, texts)
+            labels, scores = gru.likeliest_labels(network, texts, len(languages))
             return pa.StructArray.from_arrays([pa.array(languages).take(labels), scores], ["lang", "score"])
 
         return F.when(has_letter(text), likeliest_language(text)).otherwise(undetermined)
@@ -69,12 +81,15 @@ def fit_language_model(
     slots = known.groupBy("lang", F.pmod(draw, F.lit(examples_per_language)).alias("slot"))
     chosen = slots.agg(F.min(draw).alias("draw")).orderBy("slot", "draw", "lang").limit(max_examples)
     excerpts = known.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-    excerpts = excerpts.select("lang", F.substring("text", start, excerpt_length).alias("text")).distinct()
-    sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    excerpts = excerpts.select("lang", F.make_valid_utf8(F.substring("text", start, excerpt_length)).alias("text"))
+    sample = excerpts.distinct().toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    network = gru.train(sample["text"].combine_chunks(), labels, units, steps_per_language * len(languages), seed)
+    texts, n_languages = sample["text"].to_pylist(), len(languages)
+    foreign = _in_other_scripts(texts, n_languages, seed)
+    labels = np.append(labels, np.full(len(foreign), n_languages))
+    network = gru.train(pa.array(texts + foreign), labels, units, steps_per_language * (n_languages + 1), seed)
     return LanguageModel(tuple(languages), network)
 
 
@@ -86,3 +101,22 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     if not model.languages:
         return docs.where(has_letter("text"))
     return docs.where(has_letter("text") & (model.predict("text")["score"] >= min_score))
+
+
+def _in_other_scripts(texts: list[str], n_languages: int, seed: int) -> list[str]:
+    """As many texts of random words as an average language has, in scripts that ``texts`` do not use."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    shares = np.bincount(points // _BLOCK_SIZE, minlength=_BLOCKS.stop) * n_languages / len(points)
+    alphabets = {block: letters for block in _BLOCKS if shares[block] < _STRAY_SHARE and (letters := _letters(block))}
+    # An early block holds a whole alphabet, while the late scripts fill hundreds of blocks each.
+    weights, draws = [1 / block for block in alphabets], random.Random(seed)
+
+    def written() -> str:
+        scripts = draws.choices(list(alphabets.values()), weights, k=32)
+        return " ".join("".join(draws.choices(letters, k=draws.randint(1, 9))) for letters in scripts)
+
+    return [written() for _ in range(len(texts) // n_languages)] if alphabets else []
+
+
+def _letters(block: int) -> list[str]:
+    return list(filter(str.isalpha, map(chr, range(block * _BLOCK_SIZE, (block + 1) * _BLOCK_SIZE))))

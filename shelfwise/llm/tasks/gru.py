@@ -145,11 +145,11 @@ def pooled_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     return np.minimum(sums / np.maximum(lengths, 1)[:, None], 1)
 
 
-def likeliest_labels(network: Network, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's most probable label, the first of equals, and its pooled probability."""
+def likeliest_labels(network: Network, texts: pa.Array, n_labels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's most probable label below ``n_labels``, the first of equals, and its pooled probability."""
     labels, scores = np.zeros(len(texts), np.int32), np.zeros(len(texts))
     for piece in text.pieces(texts, 8 * text.PIECE_BYTES):
-        pooled = pooled_probabilities(network, texts[piece])
+        pooled = pooled_probabilities(network, texts[piece])[:, :n_labels]
         labels[piece], scores[piece] = pooled.argmax(axis=1), pooled.max(axis=1)
     return labels, scores
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.language_id import fit_language_model, keep_identified
 from shelfwise.llm.tasks import gru
@@ -64,6 +65,20 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     assert_rows(keep_identified(docs, model, min_score=0.8), docs.where("doc_id = 5"))
 
 
+def test_unlearned_scripts_are_rejected_but_a_quotation_in_one_is_not(spark, model):
+    foreign = ["Αυτό είναι ένα ελληνικό κείμενο.", "هذا نص باللغة العربية", "これは日本語の文章です。", "यह एक हिंदी वाक्य है"]
+    quoting = [" ".join([*prose(random.Random(13), 60, lang), text]) for lang in SYLLABLES for text in foreign]
+    docs = table(spark, list(enumerate(foreign + quoting)))
+    assert_rows(keep_identified(docs, model).select("text"), [(text,) for text in quoting])
+    assert docs.where(~model.predict("text")["lang"].isin(*model.languages)).isEmpty()
+
+
+def test_one_language_with_broken_utf8_is_enough_to_reject_other_scripts(spark):
+    docs = table(spark, labelled_rows(14), COLUMNS).where("lang IN ('aa', 'cc')")
+    broken = docs.where("lang = 'aa'").withColumn("text", F.concat("text", F.unhex(F.lit("FFC3")).cast("string")))
+    assert_rows(keep_identified(docs, fit_language_model(broken)), docs.where("lang = 'aa'"))
+
+
 def test_without_labelled_texts_only_those_without_letters_are_rejected(spark):
     model, docs = fit_language_model(table(spark, [], COLUMNS)), table(spark, [(1, "ka lo"), (2, "12")])
     assert docs.select(model.predict("text")["lang"]).distinct().collect() == [("und",)]

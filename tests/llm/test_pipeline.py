@@ -26,7 +26,7 @@ def outputs(spark, tmp_path_factory):
     texts, item = [prose(draws, 150, ["aa", "bb"][doc_id % 2]) for doc_id in range(60)], prose(draws, 30)
     rows = [(n, " ".join(words), ["aa", "bb"][n % 2], "xyz"[n % 3]) for n, words in enumerate(texts)]
     planted = [["123", "!!"], texts[0], edited(draws, texts[2], 1), prose(draws, 50) + item]
-    planted.append(["ka@example.com", *item[::-1]])
+    planted += [["ka@example.com", *item[::-1]], prose(draws, 150, "cc")]
     rows += [(doc_id, " ".join(words), None, "x") for doc_id, words in enumerate(planted, 100)]
     rows += [(*row, None, None) for row in odd_rows()]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, [" ".join(item)])
