@@ -173,23 +173,22 @@ def _listed(mentions: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, rules: Bootstrapping, seeds: DataFrame | None) -> DataFrame:
-    """Each whole ``row`` beside its ``spans``."""
+    """Each whole ``row`` beside its ``spans``. Formats are checked within the row; only discoveries are joined."""
     texts, text = docs.select("text"), F.col("text")
+    has_hint, key = text.rlike(_HINT), digest(text).alias("key")
 
-    def spans_by_text() -> DataFrame:
-        columns = digest(text).alias("key"), checked_spans(text).alias("checked"), _mentions(text).alias("mentions")
-        scanned = materialize(texts.where(text.rlike(_HINT)).select(*columns))
+    def discoveries_by_text() -> DataFrame:
+        scanned = materialize(texts.where(has_hint).select(key, _mentions(text).alias("mentions")))
         mentions = scanned.select("key", F.inline("mentions"))
         discovered = mentions.join(discover_identifiers(texts, mentions, rules, seeds), "instance", "left_semi")
-        every = scanned.select("key", F.explode("checked").alias("span"))
-        every = every.union(discovered.select("key", _span(F.struct("start", "end"), len(FORMATS), DISCOVERED)))
-        ordered = F.sort_array(F.collect_set("span"))
-        plain = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"]))
-        return every.groupBy("key").agg(plain.cast(_SPANS).alias("spans"))
-
-    found = broadcast_if_small(result_of(docs.sparkSession, spans_by_text))
-    rows = docs.select(F.struct("*").alias("row"), digest(text).alias("key")).join(found, "key", "left")
-    return rows.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+        span = _span(F.struct("start", "end"), len(FORMATS), DISCOVERED)
+        return discovered.groupBy("key").agg(F.collect_set(span).alias("discovered"))
+
+    discoveries = broadcast_if_small(result_of(docs.sparkSession, discoveries_by_text))
+    rows = docs.select(F.struct("*").alias("row"), key, F.when(has_hint, checked_spans(text)).alias("checked"))
+    ordered = F.sort_array(F.flatten(F.array_compact(F.array("checked", "discovered"))))
+    plain = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"]))
+    return rows.join(discoveries, "key", "left").select("row", plain.cast(_SPANS).alias("spans"))
 
 
 def _mentions(text: Column) -> Column:

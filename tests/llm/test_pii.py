@@ -9,6 +9,7 @@ import re
 import pytest
 
 from shelfwise.llm.pii import DISCOVERED, Bootstrapping, find_personal_data, redact_personal_data
+from shelfwise.llm.steps import BROADCAST_SETTING
 from shelfwise.sources.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpora import odd_rows, table
@@ -98,5 +99,13 @@ def test_redaction_of_odd_rows_runs_without_python(spark, without_broadcasts, wr
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_checked_formats_alone_never_shuffle_the_texts(spark, without_broadcasts, written_plans):
+    spark.conf.set(BROADCAST_SETTING, "100")
+    docs = materialize(table(spark, list(enumerate(CONTACTS[:20]))))
+    clean = materialize(redact_personal_data(docs))
+    assert "Exchange hashpartitioning" not in written_plans[-1]
+    assert_rows(clean.select("text"), [("Please contact me at [EMAIL]",)] * 20)
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(table(spark, [])).collect() == []
