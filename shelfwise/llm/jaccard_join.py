@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import component_roots
 from shelfwise.llm.metric_join import join_regions
-from shelfwise.llm.steps import ROW_KEY, growing_side, keyed_texts, result_of, rows_in, with_group_values
+from shelfwise.llm.steps import ROW_KEY, growing_side, keyed_texts, result_of, row_hash, rows_in, with_group_values
 from shelfwise.llm.tasks import shingles
 from shelfwise.sources.scratch import materialize
 
@@ -37,15 +37,18 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, capacity: int = 2**20) -> DataFrame:
-    """One row of ``docs``, unchanged, for each of its ``similarity_classes``: that with the least id."""
+    """One row of ``docs``, unchanged, for each of its ``similarity_classes``: that with the least id.
+
+    Among rows that share this id, a hash of their contents decides, so that reruns keep the same one.
+    """
     linked = _classes(docs, width, threshold, capacity).where("n_links > 0")
     rows = linked.groupBy(*ROW_KEY, (F.struct(*ROW_KEY) == F.col("leader")).alias("leads")).count()
     kept = rows_in(docs, rows.where("NOT leads OR count > 1"), "left_anti")
     repeated_leaders = rows.where("leads AND count > 1")
     if repeated_leaders.isEmpty():
         return kept
-    repeats = rows_in(docs, repeated_leaders, "left_semi")
-    return kept.union(repeats.groupBy("doc_id", "text").agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    repeats = rows_in(docs, repeated_leaders, "left_semi").groupBy("doc_id", F.xxhash64("text"))
+    return kept.union(repeats.agg(F.min_by(F.struct("*"), row_hash(docs)).alias("row")).select("row.*"))
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, capacity: int) -> DataFrame:

@@ -34,6 +34,12 @@ def rows_in(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64("text") == keys["text_key"]), how)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a whole row, whatever the names and types of its columns."""
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+    return F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
+
+
 def digest(value: Column | str) -> Column:
     """The first 128 bits of a text's SHA-256."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

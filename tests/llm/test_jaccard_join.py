@@ -75,6 +75,13 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_rows(drop_near_duplicates(docs), table(spark, kept))
 
 
+def test_of_rows_that_share_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "ka lo", {"crawl": crawl}) for crawl in range(12)]
+    columns = "doc_id long, text string, `meta.data` map<string, int>"
+    first, again = (drop_near_duplicates(small_frame(spark, order, columns)).collect() for order in (rows, rows[::-1]))
+    assert first == again and len(first) == 1 and tuple(first[0]) in rows
+
+
 def test_a_long_shuffled_path_is_one_component(spark):
     nodes = random.Random(5).sample(range(300), 300)
     edges = small_frame(spark, [*zip(nodes, nodes[1:]), (500, 500), (601, 600), (600, 601)], "a long, b long")
