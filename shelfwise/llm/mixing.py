@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import SEED
 from shelfwise.llm.splitting_tree import split_quotas
-from shelfwise.llm.steps import WORD, growing_side, join_side, result_of
+from shelfwise.llm.steps import WORD, growing_side, join_side, result_of, row_hash
 from shelfwise.operators.ordering import with_position
 from shelfwise.operators.partitioning import by_number
 from shelfwise.sources.scratch import materialize, materialize_measured
@@ -93,6 +93,8 @@ def plan_mix(
     texts have size 0 and are not taken. Null is a source and an id like any other, and repeated
     rows are separate documents. The plan depends on the rows and the seed alone.
     """
+    if max_epochs < 1 or share < 0:
+        raise ValueError("A mix needs at least one epoch, and a share that is not negative")
     spark, size = docs.sparkSession, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     sized = docs.select("doc_id", _row_key(docs), "source", size.cast("bigint").alias("size"))
     sized, n_rows, n_words = materialize_measured(sized, F.count("*"), F.sum("size"))
@@ -177,6 +179,4 @@ def _source_key() -> Column:
 
 def _row_key(docs: DataFrame) -> Column:
     """The id with a hash of the whole row, which tells apart different rows that claim the same id."""
-    columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
-    content = F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
-    return F.concat_ws(":", "doc_id", F.hex(content)).alias("row_key")
+    return F.concat_ws(":", "doc_id", F.hex(row_hash(docs))).alias("row_key")

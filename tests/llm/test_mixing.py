@@ -107,3 +107,9 @@ def test_columns_of_any_name_are_carried_along(spark):
     docs = docs.selectExpr("*", "'a' AS `meta.url`", "map('k', 1) AS `odd``name`")
     mixed = plan_mix(docs, cycling_weights([1])).documents(docs)
     assert mixed.select("doc_id", "text", "`meta.url`", "`odd``name`").collect() == [(1, "ka lo", "a", {"k": 1})]
+
+
+@pytest.mark.parametrize("setting", [{"max_epochs": 0}, {"share": -1.0}])
+def test_impossible_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError, match="A mix needs"):
+        plan_mix(table(spark, [], COLUMNS), cycling_weights([1]), **setting)
