@@ -80,7 +80,9 @@ def test_the_mix_takes_each_source_to_its_target(spark, medium_shop):
     assert taken == pytest.approx(plain_targets(sizes_of(rows)), abs=0.5)
 
 
-@pytest.mark.parametrize("report", [queries.repeated_passages, queries.source_mix])
+@pytest.mark.parametrize(
+    "report", [queries.repeated_passages, queries.source_mix, queries.near_duplicates, queries.personal_data]
+)
 def test_lost_shuffles_change_no_result(spark, small_shop, report):
     undisturbed = report(spark, small_shop).collect()
     with losing_executor_state(spark, every_jobs=3) as losses:
