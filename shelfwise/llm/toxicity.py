@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.linear_model import LinearModel, fit_linear_model, usable_labels
-from shelfwise.llm.steps import join_side, stored_steps
+from shelfwise.llm.steps import join_side, result_of, stored_steps
 from shelfwise.llm.tasks import linear
-from shelfwise.sources.scratch import materialize_measured
+from shelfwise.sources.scratch import materialize_measured, temporary_steps
+
+_PRIOR = 30.0
+_MIN_DEVIATIONS = 4.0
 
 
 def fit_toxicity_model(
@@ -28,44 +33,70 @@ def fit_toxicity_model(
     """Learn ``labels (doc_id, label)`` from ``docs (doc_id, text)``.
 
     A text's features are the damped counts of its character n-grams, each scaled by its log-count
-    ratio over all labelled documents. The linear weights on top are fitted on a sample of whole texts
+    ratio over all labelled texts. The linear weights on top are fitted on a sample of whole texts
     bounded by ``max_examples`` and ``max_bytes``. Score with the model's ``score`` column.
 
-    Null ids and labels teach nothing. A repeated row is counted each time but is one example. Null
-    and empty texts have no features. Without any example, every text scores 0.5.
+    Null ids and labels teach nothing. Copies of a text with the same label count once, in the ratios
+    and in the sample. Null and empty texts have no features. If no n-gram earns a weight, every text
+    scores the smoothed share of toxic examples, which is 0.5 without any example.
     """
-    ratios = log_count_ratios(docs, labels, orders)
-    featurize = partial(linear.character_features, orders=tuple(orders), scales=ratios)
-    return fit_linear_model(docs, labels, featurize, max_examples, max_bytes, epochs=epochs, rate=rate, l1=l1, l2=l2)
+    spark = docs.sparkSession
+    with temporary_steps(spark):
+        examples = result_of(spark, lambda: _distinct_examples(docs, labels))
+        # The fit stays outside: it streams its sample from a shuffle that ``stored_steps`` would release too early.
+        with stored_steps(spark):
+            ratios = _ratios(examples, orders)
+        featurize = partial(linear.character_features, orders=tuple(orders), scales=ratios)
+        model = fit_linear_model(
+            examples, examples, featurize, max_examples, max_bytes, epochs=epochs, rate=rate, l1=l1, l2=l2
+        )
+        return model if len(model.weights.columns) else replace(model, intercept=_log_odds(examples))
 
 
 def log_count_ratios(
     docs: DataFrame,
     labels: DataFrame,
     orders: Sequence[int],
-    prior: float = 30.0,
-    min_deviations: float = 4.0,
-    max_features: int = 2**14,
+    prior: float = _PRIOR,
+    min_deviations: float = _MIN_DEVIATIONS,
 ) -> linear.SparseVector:
     """For each telling n-gram, the log of its rate under label 1 over its rate under label 0.
 
-    Every n-gram starts with ``prior`` occurrences that favour neither label. It is telling if its
-    counts lie ``min_deviations`` standard deviations from what chance gives; the ``max_features``
-    most telling ones make the model. If a label never occurs, none is.
+    Each distinct text counts once per label. Every n-gram starts with ``prior`` occurrences that favour
+    neither label. It is telling if its counts lie ``min_deviations`` standard deviations from what chance
+    gives. If a label never occurs, none is. Hashing bounds the result at ``linear.N_FEATURES`` entries.
     """
-    featurize = partial(linear.character_features, orders=tuple(orders))
     with stored_steps(docs.sparkSession):
-        labelled = docs.select("doc_id", "text").join(join_side(usable_labels(labels)), "doc_id")
-        by_task = labelled.select("label", F.make_valid_utf8("text").alias("text")).mapInArrow(
-            partial(linear.class_counts, featurize=featurize), "feature long, negatives int, positives int"
-        )
-        counts = by_task.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("negatives", "positives")))
-        negatives, positives = F.col("negatives"), F.col("positives")
-        counts, share = materialize_measured(counts, F.try_divide(F.sum(positives), F.sum(positives + negatives)))
-        share = share or 0.0
-        expected = share * (positives + negatives)
-        deviations = F.try_divide(F.abs(positives - expected), F.sqrt(expected * (1 - share)))
-        ratio = (F.try_divide(positives, F.lit(share)) + prior) / (F.try_divide(negatives, F.lit(1 - share)) + prior)
-        telling = counts.where(deviations >= min_deviations).orderBy(deviations.desc(), "feature").limit(max_features)
-        table = telling.select("feature", F.log(ratio).alias("ratio")).toArrow().sort_by("feature")
+        return _ratios(_distinct_examples(docs, labels), orders, prior, min_deviations)
+
+
+def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``(label, text)`` once, with its least ``doc_id``. Copies are no further evidence of what marks a label."""
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    labelled = texts.join(join_side(usable_labels(labels)), "doc_id")
+    return labelled.groupBy("label", "text").agg(F.min(F.col("doc_id").cast("bigint")).alias("doc_id"))
+
+
+def _log_odds(examples: DataFrame) -> float:
+    """The labels' smoothed log odds. With very few examples, the penalty would hold a fitted intercept at 0."""
+    counts = dict(examples.groupBy("label").count().collect())
+    return math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
+
+
+def _ratios(
+    examples: DataFrame, orders: Sequence[int], prior: float = _PRIOR, min_deviations: float = _MIN_DEVIATIONS
+) -> linear.SparseVector:
+    featurize = partial(linear.character_features, orders=tuple(orders))
+    by_task = examples.select("label", "text").mapInArrow(
+        partial(linear.class_counts, featurize=featurize), "feature long, negatives int, positives int"
+    )
+    counts = by_task.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("negatives", "positives")))
+    negatives, positives = F.col("negatives"), F.col("positives")
+    counts, share = materialize_measured(counts, F.try_divide(F.sum(positives), F.sum(positives + negatives)))
+    share = share or 0.0
+    expected = share * (positives + negatives)
+    deviations = F.try_divide(F.abs(positives - expected), F.sqrt(expected * (1 - share)))
+    ratio = (F.try_divide(positives, F.lit(share)) + prior) / (F.try_divide(negatives, F.lit(1 - share)) + prior)
+    telling = counts.where(deviations >= min_deviations).withColumn("ratio", F.log(ratio).cast("float"))
+    table = telling.select(F.col("feature").cast("int"), "ratio").toArrow().sort_by("feature")
     return linear.SparseVector(table["feature"].to_numpy(), table["ratio"].to_numpy())

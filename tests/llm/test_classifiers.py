@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.quality import fit_quality_model
 from shelfwise.llm.tasks import linear
 from shelfwise.llm.toxicity import fit_toxicity_model, log_count_ratios
-from tests.llm.corpora import odd_rows, prose, table
+from tests.llm.corpora import SYLLABLES, odd_rows, prose, table
 
 LABEL_COLUMNS = "doc_id long, label int"
 
@@ -65,12 +65,37 @@ def test_the_sample_keeps_to_its_bounds(spark, bound):
 
 
 def test_ratios_count_documents_not_occurrences(spark):
-    docs = table(spark, [(doc_id, "aaaa" if label else "b") for doc_id, label in LABELS])
+    docs = table(spark, [(doc_id, ("aaaa" if label else "b") + " " * doc_id) for doc_id, label in LABELS])
     ratios = log_count_ratios(docs, table(spark, LABELS, LABEL_COLUMNS), orders=[1], prior=30)
     values = linear.character_features(pa.array(["A", "b", "c"]), [1], ratios).values
     assert values.tolist() == pytest.approx([math.log(630 / 30), math.log(30 / 630)])
 
 
+def test_every_telling_ngram_gets_a_ratio(spark):
+    passage = " ".join(word for lang in SYLLABLES for word in prose(random.Random(3), 4000, lang))
+    docs = table(spark, [(doc_id, f"{passage if label else 'ka'} {doc_id}") for doc_id, label in LABELS[:40]])
+    ratios = log_count_ratios(docs, table(spark, LABELS, LABEL_COLUMNS), (4, 5, 6), min_deviations=0.0)
+    ngrams = linear.character_features(pa.array([passage]), (4, 5, 6)).columns
+    assert len(ngrams) > 20_000 and np.isin(ngrams, ratios.columns).all()
+
+
+def test_copies_of_a_long_toxic_text_do_not_change_the_model(spark):
+    draws = random.Random(4)
+    rant = " ".join(with_insult(draws, [word for lang in SYLLABLES for word in prose(draws, 4000, lang)]))
+    rows = marked_rows(with_insult)
+
+    def fitted(n_copies):
+        ids = range(1000, 1000 + n_copies)
+        docs = table(spark, rows + [(doc_id, rant) for doc_id in ids] + [(1000, rant)] * (n_copies // 10))
+        return fit_toxicity_model(docs, table(spark, LABELS + [(doc_id, 1) for doc_id in ids], LABEL_COLUMNS))
+
+    model = fitted(len(LABELS) // 2)
+    flagged = {row.doc_id for row in table(spark, rows[600:]).where(model.score("text") >= 0.5).collect()}
+    toxic = set(range(600, 900, 4))
+    assert len(flagged & toxic) >= 0.95 * len(toxic) and len(flagged - toxic) <= 2
+    assert np.array_equal(model.weights, fitted(1).weights)
+
+
 def test_repeats_tell_abuse_from_a_passing_mention_in_texts_of_any_length(spark):
     draws = random.Random(5)
 
