@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, repeated rows are separate documents, and wordless texts are not taken.
     """
-    return _recounted(plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)).documents(docs))
+    return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS)).documents(docs)
 
 
 STAGES = [

@@ -1,9 +1,9 @@
 """Mixing sources to target weights in shuffled shards, with built-in Spark functions only.
 
-A source's documents are laid end to end in a seeded order, again for each epoch, and cut off at the
-source's target. That stream is counted in blocks of words. A splitting tree shares the blocks'
-numbers among the shards, each shard draws its own blocks from a permutation of the source's, and a
-document goes where the block of its first word goes. Shards then shuffle themselves.
+A source's documents are laid end to end in a seeded order, again for each epoch, up to the document
+boundary nearest the source's target. That stream is counted in blocks of words. A splitting tree shares
+the blocks' numbers among the shards, each shard draws its own blocks from a permutation of the source's,
+and a document goes where the block of its first word goes. Shards then shuffle themselves.
 """
 
 from __future__ import annotations
@@ -57,9 +57,7 @@ class Mix:
             only_once = contents.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
             contents = contents.join(repeated, "row_key", "left_anti").union(materialize(only_once))
         placed = growing_side(self.placements.join(self.rows, "row_no"))
-        opening = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", "n_words"))
-        text = F.when(F.col("n_words") < F.col("size"), opening).otherwise(F.col("row.text"))
-        row = F.col("row").withField("text", text)
+        row = F.col("row")
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))
         mixed = contents.join(placed, "row_key").select(row.alias("row")).select("row.*")
@@ -88,8 +86,9 @@ def plan_mix(
     more than ``max_epochs`` times; what it cannot supply is shared among the others. A null or
     negative weight counts as 0.
 
-    Each source meets its target to the word: its documents are taken whole and equally often, give
-    or take once, except that the one copy which crosses the target ends there. Null and wordless
+    A source's documents are taken whole and equally often, give or take once. The copy that crosses
+    the target is taken unless leaving it out lands nearer, so a source misses its target by at most
+    half of that document, and gives nothing if its target is under half of its first. Null and wordless
     texts have size 0 and are not taken. Null is a source and an id like any other, and repeated
     rows are separate documents. The plan depends on the rows and the seed alone.
     """
@@ -113,20 +112,20 @@ def plan_mix(
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "row_no", "epoch"), "row_no", "epoch")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     placements = materialize(placed.select("row_no", "shard", position, "epoch", "n_words"))
-    return Mix(rows.drop("source", "offset", "quota"), placements, n_shards)
+    return Mix(rows.drop("source", "offset"), placements, n_shards)
 
 
 def _quotas(sized: DataFrame, weight: Column, budget: float, max_epochs: int, block_words: int) -> DataFrame:
-    """Each source's ``target``, that in whole words as ``quota``, and the ``start`` and ``count`` of its blocks."""
+    """Each source's ``target`` in words, and the ``start`` and ``count`` of its blocks."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = with_position(sources, [F.asc_nulls_last("source")]).withColumn("rank", F.col("position"))
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     cap = (max_epochs * F.col("source_size")).cast("double")
     targets = weighted.withColumn("target", F.least(F.col("weight") * _water_level(weighted, cap, budget), cap))
     quota = F.floor(F.col("target") + 0.5)
-    counted = targets.withColumns({"source": _source_key(), "quota": quota, "size": F.ceil(quota / block_words)})
+    counted = targets.withColumns({"source": _source_key(), "size": F.ceil(quota / block_words)})
     placed = _with_offsets(counted, [], sources.count()).withColumnsRenamed({"offset": "start", "size": "count"})
-    return placed.select("source", "source_size", "target", "quota", "start", "count")
+    return placed.select("source", "source_size", "target", "start", "count")
 
 
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
@@ -165,11 +164,11 @@ def _drawn_blocks(shares: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def _copies(rows: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
-    """Each row once for every epoch in which it starts before its source's quota is met."""
+    """Each row once for every epoch in which at least half of it lies within its source's target."""
     epochs = rows.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    copies = epochs.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("offset")).where("start < quota")
-    n_words = F.least("size", F.col("quota") - F.col("start")).alias("n_words")
-    return copies.select("row_no", "epoch", n_words, "source", F.expr(f"start DIV {block_words}").alias("block"))
+    copies = epochs.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("offset"))
+    taken = copies.where("start + size / 2 <= target").withColumnRenamed("size", "n_words")
+    return taken.select("row_no", "epoch", "n_words", "source", F.expr(f"start DIV {block_words}").alias("block"))
 
 
 def _source_key() -> Column:

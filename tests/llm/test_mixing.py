@@ -4,10 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.draws import SEED
 from shelfwise.llm import mixing
 from shelfwise.llm.mixing import cycling_weights, plan_mix
 from shelfwise.llm.splitting_tree import drawn_before, split_quotas
@@ -38,6 +40,25 @@ def sizes_of(rows):
     return sizes
 
 
+def plain_taken(docs, weights=(5, 2, 1)):
+    """Each source's words, if its documents come in the seeded order and stop where the target is nearest."""
+    rows = docs.orderBy(F.xxhash64(F.lit(SEED), "doc_id")).select("doc_id", "text", "source").collect()
+    taken = Counter()
+    for source, target in plain_targets(sizes_of(rows), weights).items():
+        totals = accumulate([len(words_of(row.text)) for row in rows if row.source == source] * 3, initial=0)
+        taken[source] = -min((abs(total - target), -total) for total in totals)[1]
+    return taken
+
+
+@pytest.mark.parametrize(("share", "n_copies"), [(0.1, 0), (0.35, 1), (0.375, 2), (0.4, 2), (1.1, 4), (1.15, 5)])
+def test_the_copy_that_crosses_the_target_is_taken_whole_or_left_out(spark, share, n_copies):
+    text = " ka lo mi tu re\nsa no pe vi da "
+    docs = table(spark, [(doc_id, text, "web") for doc_id in range(4)], COLUMNS)
+    mix = plan_mix(docs, cycling_weights([1]), share=share, block_words=5, min_shards=2)
+    assert [row.text for row in mix.documents(docs).collect()] == [text] * n_copies
+    assert sum(row.taken for row in mix.summary().collect()) == 10 * n_copies
+
+
 def test_sources_meet_their_capped_targets_under_any_partitioning(spark, monkeypatch):
     draws = random.Random(8)
     sources = draws.choices(["A", "b", "hot", "é", "\uffff", "😀", "", None], [1, 9, 40, 2, 9, 9, 1, 9], k=900)
@@ -51,7 +72,7 @@ def test_sources_meet_their_capped_targets_under_any_partitioning(spark, monkeyp
         taken[sources[row.doc_id]] += row.taken
         epochs = row.target / row.source_size
         assert math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size <= 3 * row.size
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    assert taken == plain_taken(table(spark, rows, COLUMNS))
     shard_sizes = [size for _, size in mix.placements.groupBy("shard").sum("n_words").collect()]
     assert len(shard_sizes) == 8 and max(shard_sizes) < 1.4 * min(shard_sizes)
 
@@ -64,11 +85,11 @@ def test_mixed_documents_of_odd_rows_are_made_without_python(spark, without_broa
     rows = [(doc_id, text, "long" if len(text or "") > 10**5 else None) for doc_id, text in odd_rows()]
     docs = table(spark, [*rows, (1, None, "wordless")], COLUMNS)
     mixed = materialize(plan_mix(docs, cycling_weights([1])).documents(docs)).collect()
-    assert sizes_of(mixed) == plain_targets(sizes_of(rows), [1])
+    assert sizes_of(mixed) == plain_taken(docs, [1])
     short = [row[:2] for row in rows if row[2] is None and words_of(row[1])]
     assert Counter(row[:2] for row in mixed if row.source is None) == Counter(short * 3)
-    (cut,) = [row for row in mixed if row.source == "long"]
-    assert dict(odd_rows())[cut.doc_id].startswith(cut.text + " ") and cut.score == "extra"
+    (crossing,) = [row for row in mixed if row.source == "long"]
+    assert crossing.text == dict(odd_rows())[crossing.doc_id] and crossing.score == "extra"
     for shard in {row.shard for row in mixed}:
         positions = [row.position for row in mixed if row.shard == shard]
         assert positions == list(range(len(positions)))

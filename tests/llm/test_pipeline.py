@@ -8,7 +8,8 @@ import pytest
 import corpus_pipeline
 from shelfwise.sources.scratch import materialize
 from tests.comparing import assert_rows
-from tests.llm.corpora import edited, odd_rows, prose, table, words_of
+from tests.llm.corpora import edited, odd_rows, prose, table
+from tests.llm.test_mixing import plain_taken, sizes_of
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -54,8 +55,8 @@ def test_stages_drop_what_they_should_and_keep_their_columns(outputs, stage, pla
 def test_personal_data_is_gone_and_the_mix_has_the_size_of_what_was_kept(outputs):
     assert outputs["pii"].where("doc_id = 104").first().text.startswith("[EMAIL] ")
     kept, mixed = (outputs[stage].collect() for stage in ("pii", "mixing"))
-    n_kept, n_mixed = (sum(len(words_of(row.text)) for row in rows) for rows in (kept, mixed))
-    assert abs(n_mixed - n_kept) <= 2
+    assert sizes_of((row.doc_id, row.text, row.source) for row in mixed) == plain_taken(outputs["pii"])
+    assert {(row.doc_id, row.text) for row in mixed} <= {(row.doc_id, row.text) for row in kept}
     assert {row.epoch for row in mixed} == {0, 1, 2} and all(row.n_chars == len(row.text) for row in mixed)
 
 

@@ -10,7 +10,7 @@ import pytest
 from shelfwise.llm import pii, queries
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.llm.corpora import plain_classes, table
-from tests.llm.test_mixing import plain_targets, sizes_of
+from tests.llm.test_mixing import plain_taken
 from tests.llm.test_pii import PLAIN_FORMATS, plain_spans
 from tests.test_lost_executors import losing_executor_state
 
@@ -77,7 +77,7 @@ def test_the_mix_takes_each_source_to_its_target(spark, medium_shop):
     source_of, taken = {doc_id: source for doc_id, _, source in rows}, Counter()
     for row in queries.source_mix(spark, medium_shop).collect():
         taken[source_of[row.doc_id]] += row.taken
-    assert taken == pytest.approx(plain_targets(sizes_of(rows)), abs=0.5)
+    assert taken == plain_taken(spark.read.parquet(f"{medium_shop}/documents.parquet"))
 
 
 @pytest.mark.parametrize(
