@@ -1,7 +1,7 @@
 """The output folder: Parquet tables that jobs can replace or extend while others read them.
 
 Overwriting Parquet in place leaves half a table behind when a job stops. So every write goes to
-a new folder, a *layer*, and counts only once a journal entry names it. Nothing is ever
+a new folder, and counts only once a journal entry names it. Nothing is ever
 overwritten or removed.
 """
 
@@ -13,17 +13,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.errors import MissingTableError
-from shelfwise.sources.files import Journal
+from shelfwise.sources.files import Journal, exists
 from shelfwise.sources.run_log import RunLog
 from shelfwise.sources.scratch import scratch_folder
 
 _LAYER = "layer"
-_DELETED = "_deleted"
+_PART = "table_part"
 
 
 class Delivery(NamedTuple):
@@ -36,13 +36,14 @@ class Delivery(NamedTuple):
 class _Version(NamedTuple):
     """One journal entry: all that a reader needs to know about the table at one time.
 
-    ``layers`` lists the folders, oldest first, each with the number of appends or upserts in it.
+    ``layers`` lists the folders, oldest first, each with the number of appends in it.
+    ``parts`` has the one folder that holds each part of an upserted table.
     """
 
     number: int
     schema: dict[str, Any]
     layers: dict[str, int]
-    merge_key: list[str]
+    parts: dict[str, str]
     deliveries: dict[str, dict[str, Any]]
     properties: dict[str, Any]
 
@@ -75,32 +76,28 @@ class Table:
         return delivery.number < self.next_delivery(delivery.source).number
 
     def live_folders(self) -> list[str]:
-        """The layers that readers and resumed jobs need now; a retention policy may clear the others."""
+        """The folders that readers and resumed jobs need now; a retention policy may clear the others."""
         version = self._current()
-        needed = {*version.layers, *(last["layer"] for last in version.deliveries.values())}
+        needed = {*version.layers, *version.parts.values(), *(last["layer"] for last in version.deliveries.values())}
         return [posixpath.join(self.folder, layer) for layer in sorted(needed)]
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` and meet ``where``.
-
-        Both apply before the layers are merged, so a look-up neither reads nor shuffles the rest of
-        the table. In an upserted table, what they accept of a key they must accept of its later rows.
-        """
+        """The table's rows, or only those that agree with a row of ``matching`` and meet ``where``."""
         version = self._current()
         if not version.number:
             raise MissingTableError(f"No table has been written to {self.folder}")
-        rows = self._scan(version, version.layers)
+        rows = self._rows(version, list(version.parts.values()))
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return _visible(version, _newest(version, rows) if len(version.layers) > 1 else rows)
+        return rows.select(_columns(version))
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, properties: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and ``properties`` its notes."""
-        emptied = self._current()._replace(layers={}, merge_key=[], properties=dict(properties or {}))
+        emptied = self._current()._replace(layers={}, parts={}, properties=dict(properties or {}))
         return self._add_layer(emptied, rows, delivery, n_writes=0)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
@@ -108,15 +105,40 @@ class Table:
         return self._add_layer(self._folded(), rows, delivery)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], delivery: Delivery | None = None, delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        delivery: Delivery | None = None,
+        delete: DataFrame | None = None,
+        part: Column | None = None,
     ) -> DataFrame:
-        """Insert or replace one row per key, and drop the rows whose keys ``delete`` lists.
+        """Insert or replace one row per key, and drop the other rows whose keys ``delete`` lists.
 
-        Only the changes are written. Readers take each key from the newest layer that has it.
+        ``part`` is a whole number that follows from the key, such as its day, in the same way at every
+        upsert. Only the parts that hold a changed key are written anew. Without it, the table is one part.
         """
-        if delete is not None:
-            rows = rows.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        return self._add_layer(self._folded()._replace(merge_key=list(key)), rows, delivery)
+        if delivery is not None and self.has(delivery):
+            return self._stored_for(delivery)
+        base, part = self._current(), F.lit(0) if part is None else F.coalesce(part, F.lit(0))
+        after, layer = self._written(base, rows, delivery)
+        changes = self._scan(after, [layer])
+        keys = changes.select(*key) if delete is None else changes.select(*key).union(delete.select(*key))
+        unsettled = keys.union(self._scan(after, base.layers).select(*key))
+        touched = {str(number) for (number,) in unsettled.select(part).distinct().collect()}
+
+        stored = self._rows(after, [folder for name, folder in base.parts.items() if name in touched]).alias("stored")
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in key]
+        merged = stored.join(keys.alias("changed"), same_key, "left_anti").union(changes).withColumn(_PART, part)
+        batch = _new_folder("batch", delivery.number if delivery else after.number)
+        merged.hint("rebalance", _PART).write.partitionBy(_PART).parquet(posixpath.join(self.folder, batch))
+
+        parts = {name: folder for name, folder in base.parts.items() if name not in touched}
+        for name in sorted(touched):
+            folder = f"{batch}/{_PART}={name}"
+            if exists(self.spark, posixpath.join(self.folder, folder)):
+                parts[name] = folder
+        self._commit(after._replace(layers={}, parts=parts))
+        return changes
 
     def _folded(self) -> _Version:
         """The current version, after merging any ``fold_after`` newest layers that hold equally many writes.
@@ -129,25 +151,28 @@ class Table:
             older, newest = dict(layers[: -self._fold_after]), dict(layers[-self._fold_after :])
             if len(newest) < self._fold_after or len(set(newest.values())) > 1:
                 return version
-            merged = _newest(version, self._scan(version, newest)).select(*_columns(version), _DELETED)
+            merged = self._scan(version, newest)
             self._add_layer(version._replace(layers=older), merged, None, sum(newest.values()))
 
     def _add_layer(self, base: _Version, rows: DataFrame, delivery: Delivery | None, n_writes: int = 1) -> DataFrame:
         if delivery is not None and self.has(delivery):
             return self._stored_for(delivery)
-        layer = f"{_LAYER}={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        after, layer = self._written(base, rows, delivery)
+        self._commit(after._replace(layers={**base.layers, layer: n_writes}))
+        return self._scan(after, [layer])
+
+    def _written(self, base: _Version, rows: DataFrame, delivery: Delivery | None) -> tuple[_Version, str]:
+        """Store a delivery's rows in a new folder, and draft the version that has taken it."""
+        layer = _new_folder(_LAYER, base.number + 1)
         rows.write.partitionBy(self._partition_by).parquet(posixpath.join(self.folder, layer))
         taken = {} if delivery is None else {delivery.source: {"number": delivery.number, "layer": layer}}
-        after = base._replace(
-            number=base.number + 1,
-            schema=rows.drop(_DELETED).schema.jsonValue(),
-            layers={**base.layers, layer: n_writes},
-            deliveries={**base.deliveries, **taken},
-        )
-        if self._current().number != base.number:
+        deliveries = {**base.deliveries, **taken}
+        return base._replace(number=base.number + 1, schema=rows.schema.jsonValue(), deliveries=deliveries), layer
+
+    def _commit(self, after: _Version) -> None:
+        if self._current().number != after.number - 1:
             raise FileExistsError(f"{self.folder} was written by another job in the meantime")
         self._journal.add(after._asdict())
-        return _visible(after, self._scan(after, [layer]))
 
     def _stored_for(self, delivery: Delivery) -> DataFrame:
         """What a repeated delivery stored the first time, so that a resumed job can go on from it.
@@ -156,33 +181,32 @@ class Table:
         """
         version = self._current()
         last = version.deliveries[delivery.source]
-        rows = _visible(version, self._scan(version, [last["layer"]]))
+        rows = self._scan(version, [last["layer"]])
         return rows if last["number"] == delivery.number else rows.limit(0)
 
     def _current(self) -> _Version:
-        entry = self._journal.latest()
-        return _Version(**entry) if entry else _Version(0, {}, {}, [], {}, {})
+        entry = dict(self._journal.latest() or {})
+        if entry.pop("merge_key", None):
+            raise ValueError(f"{self.folder} holds unmerged upserts of an older format; build it in a new warehouse")
+        return _Version(0, {}, {}, {}, {}, {})._replace(**entry)
+
+    def _rows(self, version: _Version, parts: Sequence[str]) -> DataFrame:
+        rows = self._scan(version, version.layers)
+        return rows.union(self._scan(version, parts)) if parts else rows
 
     def _scan(self, version: _Version, layers: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_DELETED, "boolean").add(_LAYER, "string")
+        schema = StructType.fromJson(version.schema).add(_LAYER, "string")
         folders = [posixpath.join(self.folder, layer) for layer in layers]
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return rows.select(_columns(version))
 
 
 def _columns(version: _Version) -> list[str]:
     return StructType.fromJson(version.schema).names
 
 
-def _newest(version: _Version, rows: DataFrame) -> DataFrame:
-    """Each key's row from the newest layer that has one, which may mark it as deleted."""
-    if not version.merge_key:
-        return rows
-    newest_first = Window.partitionBy(*version.merge_key).orderBy(F.desc(_LAYER), _DELETED)
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-
-
-def _visible(version: _Version, rows: DataFrame) -> DataFrame:
-    return (rows.where(F.isnull(_DELETED)) if version.merge_key else rows).select(_columns(version))
+def _new_folder(kind: str, number: int) -> str:
+    return f"{kind}={number:010d}-{uuid.uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)

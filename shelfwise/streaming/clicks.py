@@ -47,7 +47,8 @@ def click_sessions_job(events: DataFrame, warehouse: Warehouse) -> StreamJob:
         rebuilt = visits.sessions_over(touched, log.read(matching=slots, where=_on_days(slots, day, "day")))
         absorbed = touched.where(~F.col("is_new") & (F.col("first_ts") != F.col("session_start")))
         absorbed = absorbed.select("user_id", "first_ts", "last_ts").toDF(*key, "session_end")
-        sessions.upsert(rebuilt.withColumns(ends), key, delivery, delete=absorbed.withColumns(ends))
+        first_day = F.floor(ends["start_slot"] / visits.SLOTS_PER_DAY)
+        sessions.upsert(rebuilt.withColumns(ends), key, delivery, delete=absorbed, part=first_day)
 
     return StreamJob("click_sessions", events.drop("event_type"), warehouse, handle)
 
@@ -72,7 +73,7 @@ def trending_clicks_job(events: DataFrame, catalog: DataFrame, warehouse: Wareho
             both = totals.unionByName(counts.read(matching=added.select(key), where=is_touched))
             totals = both.groupBy(key).agg(F.sum("n_clicks").alias("n_clicks"))
         # Counts only grow, so a day's new leaders are among its old ones and its changed products.
-        contenders = counts.upsert(totals, key, delivery)
+        contenders = counts.upsert(totals, key, delivery, part=F.unix_date("click_date"))
         if lists.exists():
             leaders = lists.read(matching=contenders.select("click_date").distinct()).drop("rank")
             contenders = contenders.unionByName(leaders).groupBy(key).agg(F.max("n_clicks").alias("n_clicks"))
