@@ -85,7 +85,8 @@ def _links(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
         *_, cells = voronoi(sets, sets[:: len(sets) // N_PIVOTS], float(1 - threshold))
         if (cells.mean(axis=0) ** 2).sum() <= WORTH_SPLITTING:
             linked = np.zeros((len(sets), len(sets)), bool)
-            for inside in map(np.flatnonzero, cells.T):
+            # A consensus pivot is not itself a member, so its cell may be empty.
+            for inside in filter(len, map(np.flatnonzero, cells.T)):
                 linked[np.ix_(inside, inside)] = _links([sets[member] for member in inside], threshold)
             return linked
     sizes = threshold.numerator * np.array([len(shingles) for shingles in sets])

@@ -61,6 +61,21 @@ def test_links_across_voronoi_boundaries_are_counted_once(spark):
     assert_rows(links.groupBy("set_id").sum("n_links"), expected)
 
 
+def test_a_pivot_that_attracts_no_member_leaves_the_links_intact(spark):
+    def variant(number, changed):
+        return sorted(shingle + 1000 * number * (shingle in changed) for shingle in range(100))
+
+    original, unrelated = list(range(100)), list(range(500, 600))
+    drawn = [variant(1, range(15)), original, original, variant(2, range(15, 27)), variant(3, range(27, 39))]
+    sets = [members for pivot in drawn + [unrelated] * 4 for members in (pivot, original)]
+    *_, cells = regions.voronoi(np.uint64(sets), np.uint64(sets[::2]), 0.2)
+    assert not cells.any(axis=0).all()
+
+    links = join_regions(one_region(spark, sets), Fraction(4, 5), capacity=30_000)
+    counts = [sum(5 * len({*own} & {*other}) >= 4 * len({*own, *other}) for other in sets) - 1 for own in sets]
+    assert_rows(links.select("set_id", "n_links"), [(set_id, count) for set_id, count in enumerate(counts) if count])
+
+
 def test_a_heap_of_close_copies_is_linked_without_comparing_its_members(spark):
     heap = [[*range(200), *range(1000 + 10 * set_id, 1010 + 10 * set_id)] for set_id in range(600)]
     links = join_regions(one_region(spark, heap), Fraction(9, 10), capacity=20_000)
