@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 from contextlib import chdir, contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -98,3 +100,22 @@ def settings(spark):
                 spark.conf.set(name, value)
 
     return changed
+
+
+@pytest.fixture
+def shuffles_left(spark):
+    """A context manager whose set receives the numbers of the shuffles made inside it that stay on disk."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def on_disk() -> set[str]:
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    @contextmanager
+    def watching():
+        earlier, left = on_disk(), set()
+        yield left
+        # Spark releases the files in the background.
+        time.sleep(2)
+        left.update(on_disk() - earlier)
+
+    return watching
