@@ -50,6 +50,18 @@ def test_cosine_search_is_exact_with_twins_ties_and_extreme_lengths(spark, limit
     assert_rows(vector_search.top_by_cosine(queries, items, 5, limits=limits), best_of_all_pairs(scores, 5))
 
 
+def test_a_search_of_many_blocks_is_exact_and_leaves_none_of_their_copies_on_disk(spark, shuffles_left):
+    matrix = np.random.default_rng(2).normal(size=(40 * (spark.sparkContext.defaultParallelism // 2 + 3), 12))
+    scores = unit(matrix) @ unit(matrix).T
+    np.fill_diagonal(scores, -np.inf)
+    queries, items = as_frame(spark, matrix, "query"), as_frame(spark, matrix, "item")
+    with shuffles_left() as left:
+        found = vector_search.top_by_cosine(queries, items, 5, limits=IN_CELLS)
+        assert_rows(found, best_of_all_pairs(scores, 5))
+    # Counting the two sides takes three small shuffles.
+    assert len(left) <= 3
+
+
 @pytest.mark.parametrize("search", ["cosine", "dot_product"])
 def test_skipping_blocks_of_a_large_page_loses_no_item_and_no_tie(spark, search):
     rng = np.random.default_rng(9)
