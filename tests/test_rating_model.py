@@ -142,6 +142,16 @@ def test_the_full_search_marks_the_best_of_eighteen_settings(spark, small_shop):
     assert [row for row in rows if row.test_rmse] == [best]
 
 
+def test_large_trials_release_their_shuffles_as_they_go(ratings, shuffles_left, monkeypatch):
+    monkeypatch.setattr(rating_model, "_LOAD_PER_CHECKPOINT", 1, raising=False)
+    matrix, setting = rating_model._SlotMatrix(train_test_split(ratings)), AlsSettings(4, 0.15, 8)
+    with shuffles_left() as left:
+        errors = matrix.validation_errors([setting], seed=42, parallelism=1)
+    assert errors[setting] < 1
+    # Each iteration makes two shuffles.
+    assert len(left) <= setting.max_iter
+
+
 def test_listed_products_are_rated_above_the_mean(model, ratings):
     means = ratings.groupBy("product_id").agg(F.avg("rating").alias("rating"))
     listed = collaborative.als_candidates(model).join(means, "product_id")
@@ -188,3 +198,17 @@ def test_users_active_since_the_training_get_the_best_factors_for_the_saved_prod
 def test_no_ratings_give_an_empty_model_and_no_lists(spark, empty_shop):
     assert reports.hybrid_recs(spark, empty_shop).isEmpty()
     assert reports.fold_in_users(spark, empty_shop).isEmpty()
+
+
+def test_factors_are_copied_to_no_more_blocks_than_memory_calls_for(ratings, monkeypatch):
+    matrix, fit, blocks = rating_model._SlotMatrix(ratings), rating_model.ALS.fit, []
+
+    def recording_fit(solver, cells):
+        blocks.append(solver.getNumUserBlocks())
+        return fit(solver, cells)
+
+    monkeypatch.setattr(rating_model.ALS, "fit", recording_fit)
+    matrix.size = 40_000_000
+    for factor_rank in (10, 50):
+        matrix.model(AlsSettings(factor_rank, max_iter=1), seed=42)
+    assert blocks == [8, 16]
