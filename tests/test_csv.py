@@ -142,3 +142,12 @@ def test_a_load_that_was_stopped_is_completed_by_the_next(spark, warehouse, cras
     ingest_csv_lines(event_files(spark, 1, 2), EVENTS, warehouse)
     assert_rows(warehouse.read("delivered_events").select("event_id"), [(1,), (2,)])
     assert_rows(warehouse.read("quarantined_events").select("file_name"), [("1.csv",), ("2.csv",)])
+
+
+def test_a_large_export_whose_values_span_lines_is_read_by_several_tasks(spark, settings, tmp_path):
+    notes = spark.range(300_000, numPartitions=1).selectExpr("id", "'two\nlines' AS note")
+    write_csv(notes, str(tmp_path / "export"))
+    with settings({"spark.sql.files.maxPartitionBytes": "1m"}):
+        rows = csv_scan(spark, str(tmp_path / "export"))
+        assert rows.rdd.getNumPartitions() == 2
+        assert_rows(rows.groupBy("note").count(), [("two\nlines", 300_000)])
