@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import time
-from contextlib import chdir, contextmanager
+from contextlib import chdir, contextmanager, suppress
 from pathlib import Path
 
 import pytest
@@ -102,6 +102,25 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def shuffle_sizes(spark):
+    """A context manager whose list receives the sizes in bytes of the shuffle files made inside it and still there."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def on_disk() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    @contextmanager
+    def watching():
+        earlier, sizes = on_disk(), []
+        yield sizes
+        for file in on_disk() - earlier:
+            with suppress(FileNotFoundError):
+                sizes.append(file.stat().st_size)
+
+    return watching
+
+
 @pytest.fixture
 def shuffles_left(spark):
     """A context manager whose set receives the numbers of the shuffles made inside it that stay on disk."""
