@@ -1,9 +1,11 @@
 """Jobs of many steps do not pile up the shuffle files of the finished ones."""
 
+import time
+
 import pytest
 
 from shelfwise.operators.rating_model import AlsSettings
-from shelfwise.plans import train
+from shelfwise.plans import end_to_end, train
 from shelfwise.queries.views import AS_OF, ShopViews
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,3 +24,20 @@ def test_training_releases_the_shuffles_that_encode_the_ratings(data, warehouse,
     # The solver keeps five shuffles of each of its two fits, and the scorecard takes one.
     assert len(left) <= 11
     assert scorecard.where("name = 'rmse'").first().value > 0
+
+
+def test_a_stage_starts_without_the_shuffles_of_the_one_before(spark, warehouse, shuffles_left, monkeypatch):
+    def counting(request, warehouse):
+        counts = spark.range(1000).repartition(3).groupBy("id").count()
+        counts.collect()
+        # As in a long stage, the plan outlives a collection, after which only a full one finds it.
+        spark._jvm.System.gc()
+        del counts
+        # Spark's listeners hold on to the latest query.
+        spark.range(1).collect()
+        time.sleep(2)
+
+    monkeypatch.setattr(end_to_end, "STAGES", {"count": counting, "rest": lambda request, warehouse: None})
+    with shuffles_left() as left:
+        assert end_to_end.run_end_to_end(end_to_end.RunRequest(None, AS_OF), warehouse) == ["count", "rest"]
+    assert not left
