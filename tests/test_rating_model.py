@@ -152,6 +152,17 @@ def test_large_trials_release_their_shuffles_as_they_go(ratings, shuffles_left,
     assert len(left) <= setting.max_iter
 
 
+def test_the_shuffles_of_finished_large_trials_do_not_pile_up(ratings, shuffles_left, monkeypatch):
+    monkeypatch.setattr(rating_model, "_LOAD_PER_CHECKPOINT", 1)
+    matrix = rating_model._SlotMatrix(train_test_split(ratings))
+    grid = [AlsSettings(factor_rank, 0.15, 2) for factor_rank in range(2, 10)]
+    with shuffles_left() as left:
+        errors = matrix.validation_errors(grid, seed=42, parallelism=1)
+    assert all(errors.values())
+    # A trial leaves at least six shuffles, and those of the last three may still be there.
+    assert len(left) <= 24
+
+
 def test_listed_products_are_rated_above_the_mean(model, ratings):
     means = ratings.groupBy("product_id").agg(F.avg("rating").alias("rating"))
     listed = collaborative.als_candidates(model).join(means, "product_id")
