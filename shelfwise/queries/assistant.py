@@ -76,5 +76,6 @@ FROM ({PROMPT_INTENTS_SQL}) LEFT JOIN worded USING (prompt_id)"""
 def assistant_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every prompt, with personal lists from the hybrid recommender, and store the history."""
     shop = ShopViews.with_stored_catalog(spark, data_dir)
-    offers = assistant.prepare_offers(shop.reviews, shop.catalog, fit_hybrid_recs(shop.user_interactions, shop.catalog))
+    personal_recs = fit_hybrid_recs(shop.model_interactions, shop.catalog)
+    offers = assistant.prepare_offers(shop.reviews, shop.catalog, personal_recs)
     return answer_prompts(shop.prompts, offers, Warehouse.scratch(spark, "assistant")).select(*REPLY_COLUMNS)
