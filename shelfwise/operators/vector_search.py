@@ -60,7 +60,7 @@ def top_by_dot_product(
 
     A dot product is at most the product of the lengths. So the items are paged by length, every
     query sees the page of the longest, and only a query whose k-th score could still be beaten
-    goes on to further pages.
+    goes on to further pages. Exclusions on those pages are gathered for these queries only.
     """
     is_one_page = items.count() <= limits.broadcast_items
     if is_one_page:
@@ -68,18 +68,16 @@ def top_by_dot_product(
     else:
         placed = with_position(items.withColumn("length", vector_length("vector")), [F.desc("length"), "item_id"])
         pages = placed.withColumn("cell", F.expr(f"CAST(position DIV {limits.broadcast_items} AS INT)"))
-    skips = None
-    if exclude is not None:
-        per_page = lookup(exclude, pages.select("item_id", "cell"), "item_id").groupBy("query_id", "cell")
-        skips = materialize(per_page.agg(F.collect_set("item_id").alias("skip")))
-
-    def with_skips(visits: DataFrame) -> DataFrame:
-        if skips is None:
-            return visits.withColumn("skip", F.array().cast(f"array<{dict(items.dtypes)['item_id']}>"))
-        return visits.join(skips, ["query_id", "cell"], "left")
-
-    first_visits = with_skips(across_cores(queries, "query_id").withColumn("cell", F.lit(0)))
-    first = _search_broadcast(first_visits, pages.where("cell = 0"), k, _DOT_DECIMALS, cosine=False)
+    first_page, no_skips = pages.where("cell = 0"), F.array().cast(f"array<{dict(pages.dtypes)['item_id']}>")
+    skip = F.collect_set("item_id").alias("skip")
+
+    visits = across_cores(queries, "query_id")
+    if exclude is None:
+        visits = visits.withColumn("skip", no_skips)
+    else:
+        on_page = exclude.join(F.broadcast(first_page.select("item_id")), "item_id", "left_semi")
+        visits = visits.join(across_cores(on_page, "query_id").groupBy("query_id").agg(skip), "query_id", "left")
+    first = _search_broadcast(visits, first_page, k, _DOT_DECIMALS, cosine=False)
     if is_one_page:
         return first
 
@@ -95,7 +93,13 @@ def top_by_dot_product(
         .select("query_id", "vector", "floor", reachable.getField("cell").alias("cells"))
         .where(F.size("cells") > 0)
     )
-    further = _search_cells(with_skips(_per_cell(routes)), pages, k, _DOT_DECIMALS, False, limits)
+    visits, going_on = _per_cell(routes), routes.select("query_id")
+    if exclude is None:
+        visits = visits.withColumn("skip", no_skips)
+    else:
+        paged = lookup(lookup(exclude, going_on, "query_id", "left_semi"), pages.select("item_id", "cell"), "item_id")
+        visits = visits.join(materialize(paged.groupBy("query_id", "cell").agg(skip)), ["query_id", "cell"], "left")
+    further = _search_cells(visits, pages, k, _DOT_DECIMALS, False, limits)
     return _best_of(first.unionByName(further), k, _DOT_DECIMALS)
 
 
