@@ -29,6 +29,15 @@ def search(spark):
     return *stored, queries @ items.T
 
 
+@pytest.fixture(scope="module")
+def lists_and_catalog(spark):
+    """Ten candidates for each of 5,000 users, among twenty of a catalog's 4,000 products."""
+    entries = "id DIV 10 AS user_id", "int(id % 10 + 1) AS rank", "id % 20 AS product_id", "rand(1) AS als_score"
+    attributes = "md5(string(id)) AS product_name", "'c' AS category", "'b' AS brand", "rand(2) AS price"
+    products = spark.range(4000).selectExpr("id AS product_id", *attributes)
+    return materialize(spark.range(50_000).selectExpr(*entries)), materialize(products)
+
+
 def test_reviews_are_checked_against_the_catalog_without_being_shuffled(spark, medium_shop, settings, shuffle_sizes):
     shop = ShopViews(spark, medium_shop)
     with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
@@ -53,3 +62,11 @@ def test_exclusions_on_pages_that_a_query_never_sees_are_not_shuffled(spark, sea
         found = vector_search.top_by_dot_product(queries, items, 3, seen, SMALL_PAGES).collect()
     assert_rows(found, best_of_all_pairs(np.where(is_seen, -np.inf, scores), 3))
     assert sum(sizes) < 5 * is_seen.sum()
+
+
+def test_lists_get_their_attributes_without_being_shuffled(lists_and_catalog, settings, shuffle_sizes):
+    lists, products = lists_and_catalog
+    with settings(AS_IF_LARGE), shuffle_sizes() as sizes:
+        named = materialize(catalog.with_attributes(lists, catalog.listed_products(lists, products)))
+    assert sum(sizes) < named.count() == lists.count()
+    assert named.exceptAll(catalog.with_attributes(lists, products)).isEmpty()
