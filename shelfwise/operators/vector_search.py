@@ -60,7 +60,8 @@ def top_by_dot_product(
 
     A dot product is at most the product of the lengths. So the items are paged by length, every
     query sees the page of the longest, and only a query whose k-th score could still be beaten
-    goes on to further pages. Exclusions on those pages are gathered for these queries only.
+    goes on to further pages. Exclusions on those pages are gathered for these queries only, and
+    only their lists are ranked again.
     """
     is_one_page = items.count() <= limits.broadcast_items
     if is_one_page:
@@ -92,14 +93,18 @@ def top_by_dot_product(
         .select("query_id", "vector", "floor", reachable.getField("cell").alias("cells"))
         .where(F.size("cells") > 0)
     )
+    if routes.isEmpty():
+        return first
+
     visits, going_on = _per_cell(routes), routes.select("query_id")
     if exclude is None:
         visits = visits.withColumn("skip", no_skips)
     else:
         paged = lookup(lookup(exclude, going_on, "query_id", "left_semi"), pages.select("item_id", "cell"), "item_id")
         visits = visits.join(materialize(paged.groupBy("query_id", "cell").agg(skip)), ["query_id", "cell"], "left")
-    further = materialize(_search_cells(visits, pages, k, _DOT_DECIMALS, False, limits))
-    return _best_of(first.unionByName(further), k, _DOT_DECIMALS)
+    further = _search_cells(visits, pages, k, _DOT_DECIMALS, False, limits)
+    settled, reopened = (first.join(going_on, "query_id", how) for how in ("left_anti", "left_semi"))
+    return settled.unionByName(materialize(_best_of(reopened.unionByName(further), k, _DOT_DECIMALS)))
 
 
 def top_by_dot_product_approx(

@@ -70,3 +70,11 @@ def test_lists_get_their_attributes_without_being_shuffled(lists_and_catalog, se
         named = materialize(catalog.with_attributes(lists, catalog.listed_products(lists, products)))
     assert sum(sizes) < named.count() == lists.count()
     assert named.exceptAll(catalog.with_attributes(lists, products)).isEmpty()
+
+
+def test_lists_that_the_first_page_settles_are_not_shuffled(search, settings, shuffle_sizes):
+    queries, items, scores = search
+    with settings(AS_IF_LARGE), shuffle_sizes() as sizes:
+        found = vector_search.top_by_dot_product(queries, items, 30, limits=SMALL_PAGES).collect()
+    assert_rows(found, best_of_all_pairs(scores, 30))
+    assert sum(sizes) < 12 * len(found)
