@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfwise.operators import catalog, vector_search
+from shelfwise.operators import catalog, collaborative, vector_search
 from shelfwise.queries.views import ShopViews
 from shelfwise.sources.scratch import materialize, small_frame
 from tests.comparing import assert_rows
@@ -78,3 +78,9 @@ def test_lists_that_the_first_page_settles_are_not_shuffled(search, settings, sh
         found = vector_search.top_by_dot_product(queries, items, 30, limits=SMALL_PAGES).collect()
     assert_rows(found, best_of_all_pairs(scores, 30))
     assert sum(sizes) < 12 * len(found)
+
+
+def test_the_best_candidates_are_named_where_they_lie(lists_and_catalog, settings, shuffle_sizes):
+    with settings(AS_IF_LARGE), shuffle_sizes() as sizes:
+        named = materialize(collaborative.als_recs(*lists_and_catalog))
+    assert sum(sizes) < named.where("product_name = md5(string(product_id))").count() == 25_000
