@@ -16,9 +16,9 @@ from shelfwise.operators.tasks.least_squares import non_negative_solutions
 def fold_in_users(model: RatingModel, ratings: DataFrame) -> DataFrame:
     """``(user_id, n_ratings, factors)`` for everyone in ``ratings`` who rated a product of the model.
 
-    The factors minimise the model's own objective for those ratings. Tasks add up the terms of each
-    user's normal equations before the shuffle, so a user with very many ratings is solved exactly
-    without gathering them.
+    The factors minimise the model's own objective for those ratings. A user's normal equations are
+    several times as large as a rating with its factors, so the ratings are brought together first.
+    Those of a user with very many are spread over several tasks, whose sums are then added up.
     """
     size, penalty = model.settings.factor_rank, model.settings.reg_param
     if penalty <= 0:
@@ -28,8 +28,9 @@ def fold_in_users(model: RatingModel, ratings: DataFrame) -> DataFrame:
         for row, column in combinations_with_replacement(range(size), 2)
     )
     targets = (f"sum(factors[{row}] * rating)" for row in range(size))
+    ratings = ratings.select("user_id", "product_id", "rating")
     rated = lookup(ratings, model.products.select("product_id", "factors"), "product_id")
-    equations = rated.groupBy("user_id").agg(
+    equations = rated.hint("rebalance", "user_id").groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
         F.expr(f"array({', '.join(cells)})").alias("triangle"),
         F.expr(f"array({', '.join(targets)})").alias("target"),

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from shelfwise.operators import catalog, collaborative, vector_search
+from shelfwise.operators.fold_in import fold_in_users
+from shelfwise.operators.rating_model import AlsSettings, RatingModel
 from shelfwise.queries.views import ShopViews
 from shelfwise.sources.scratch import materialize, small_frame
 from tests.comparing import assert_rows
@@ -84,3 +86,14 @@ def test_the_best_candidates_are_named_where_they_lie(lists_and_catalog, setting
     with settings(AS_IF_LARGE), shuffle_sizes() as sizes:
         named = materialize(collaborative.als_recs(*lists_and_catalog))
     assert sum(sizes) < named.where("product_name = md5(string(product_id))").count() == 25_000
+
+
+def test_folding_in_sends_no_equations_for_single_ratings(spark, settings, shuffle_sizes):
+    rng = np.random.default_rng(6)
+    products = small_frame(spark, enumerate(rng.random((500, 10)).tolist()), "product_id int, factors array<double>")
+    rows = [(number // 10, int(product), 3.0) for number, product in enumerate(rng.integers(500, size=10_000))]
+    ratings = small_frame(spark, rows, "user_id int, product_id int, rating double")
+    with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
+        users = fold_in_users(RatingModel(None, products, AlsSettings()), ratings).collect()
+    assert [user.n_ratings for user in users] == [10] * 1000
+    assert sum(sizes) < 160 * len(rows)
