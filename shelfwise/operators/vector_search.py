@@ -63,12 +63,20 @@ def top_by_dot_product(
     goes on to further pages. Exclusions on those pages are gathered for these queries only, and
     only their lists are ranked again.
     """
-    is_one_page = items.count() <= limits.broadcast_items
-    if is_one_page:
-        pages = items.withColumn("cell", F.lit(0))
-    else:
-        placed = with_position(items.withColumn("length", vector_length("vector")), [F.desc("length"), "item_id"])
-        pages = placed.withColumn("cell", F.expr(f"CAST(position DIV {limits.broadcast_items} AS INT)"))
+    return _search_pages(queries, *_paged(items, limits), k, exclude, limits)
+
+
+def _paged(items: DataFrame, limits: SearchLimits) -> tuple[DataFrame, bool]:
+    """The items with their page by descending length as ``cell``, and whether one page holds them all."""
+    if items.count() <= limits.broadcast_items:
+        return items.withColumn("cell", F.lit(0)), True
+    placed = with_position(items.withColumn("length", vector_length("vector")), [F.desc("length"), "item_id"])
+    return placed.withColumn("cell", F.expr(f"CAST(position DIV {limits.broadcast_items} AS INT)")), False
+
+
+def _search_pages(
+    queries: DataFrame, pages: DataFrame, is_one_page: bool, k: int, exclude: DataFrame | None, limits: SearchLimits
+) -> DataFrame:
     first_page, no_skips = pages.where("cell = 0"), F.array().cast(f"array<{dict(pages.dtypes)['item_id']}>")
     skip = F.collect_set("item_id").alias("skip")
 
@@ -108,7 +116,12 @@ def top_by_dot_product(
 
 
 def top_by_dot_product_approx(
-    queries: DataFrame, items: DataFrame, k: int, recall: float = 0.98, scouts: int = 512
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    recall: float = 0.98,
+    scouts: int = 512,
+    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Nearly the ``k`` best items by dot product, at a cost linear in queries plus items.
 
@@ -116,17 +129,17 @@ def top_by_dot_product_approx(
     each, and all queries then choose among what the scouts found. If a scout would have got
     less than ``recall`` of its own best ``k`` from the other scouts alone, more are sent.
     """
-    n_queries = queries.count()
+    n_queries, pages = queries.count(), _paged(items, limits)
     while scouts < n_queries:
         party = queries.where(uniform_draw("scout", "query_id") < scouts / n_queries)
-        found = top_by_dot_product(party, items, 2 * k).groupBy("item_id")
+        found = _search_pages(party, *pages, 2 * k, None, limits).groupBy("item_id")
         shortlist = materialize(found.agg(F.count("*").alias("finds"), F.count_if(F.col("rank") <= k).alias("tops")))
         shared, total = shortlist.agg(F.sum(F.when(F.col("finds") > 1, F.col("tops"))), F.sum("tops")).first()
         if shared and shared >= recall * total:
-            items = materialize(items.join(shortlist, "item_id", "left_semi"))
+            pages = _paged(materialize(items.join(shortlist, "item_id", "left_semi")), limits)
             break
         scouts *= 4
-    return top_by_dot_product(queries, items, k)
+    return _search_pages(queries, *pages, k, None, limits)
 
 
 def top_by_cosine(

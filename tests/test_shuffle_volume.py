@@ -1,5 +1,7 @@
 """The steps around the rating model do not shuffle large tables for the sake of a few of their rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -97,3 +99,12 @@ def test_folding_in_sends_no_equations_for_single_ratings(spark, settings, shuff
         users = fold_in_users(RatingModel(None, products, AlsSettings()), ratings).collect()
     assert [user.n_ratings for user in users] == [10] * 1000
     assert sum(sizes) < 160 * len(rows)
+
+
+def test_all_parties_of_scouts_share_one_sort_of_the_items(search, monkeypatch):
+    (queries, items, scores), sort = search, Mock(wraps=vector_search.with_position)
+    monkeypatch.setattr(vector_search, "with_position", sort)
+    # No shortlist reaches this recall, so a second party is sent and then all queries are searched exactly.
+    found = vector_search.top_by_dot_product_approx(queries, items, 3, recall=2, scouts=200, limits=SMALL_PAGES)
+    assert_rows(found, best_of_all_pairs(scores, 3))
+    assert sort.call_count == 1
