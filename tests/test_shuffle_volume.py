@@ -108,3 +108,9 @@ def test_all_parties_of_scouts_share_one_sort_of_the_items(search, monkeypatch):
     found = vector_search.top_by_dot_product_approx(queries, items, 3, recall=2, scouts=200, limits=SMALL_PAGES)
     assert_rows(found, best_of_all_pairs(scores, 3))
     assert sort.call_count == 1
+
+
+def test_ratings_reach_the_fit_without_a_shuffle(spark, medium_shop, settings, shuffle_sizes):
+    with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
+        rows = ShopViews(spark, medium_shop).ratings.collect()
+    assert sum(sizes) < 3 * len(rows)
