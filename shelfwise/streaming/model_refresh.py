@@ -41,7 +41,7 @@ def model_refresh_job(
 
         with warehouse.runs.record("model_refresh", **asdict(settings), **notes) as run:
             model, run.metrics["outgoing_rmse"] = concurrently(
-                warehouse.spark, lambda: fit_rating_model(history.read(), settings), outgoing_error
+                warehouse.spark, lambda: fit_rating_model(history.read(), settings, single_use=True), outgoing_error
             )
             lists = als_recs(als_candidates(model.save(saved, **notes), k), catalog, k)
             published.replace(lists.withColumn("model_version", F.lit(notes["model_version"])), delivery, notes)

@@ -5,10 +5,11 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from shelfwise.operators import catalog, collaborative, vector_search
+from shelfwise.operators import catalog, collaborative, rating_model, vector_search
 from shelfwise.operators.fold_in import fold_in_users
-from shelfwise.operators.rating_model import AlsSettings, RatingModel
+from shelfwise.operators.rating_model import AlsSettings, RatingModel, fit_rating_model
 from shelfwise.queries.views import ShopViews
+from shelfwise.sources import scratch
 from shelfwise.sources.scratch import materialize, small_frame
 from tests.comparing import assert_rows
 from tests.test_vector_search import as_frame, best_of_all_pairs
@@ -42,6 +43,32 @@ def lists_and_catalog(spark):
     return materialize(spark.range(50_000).selectExpr(*entries)), materialize(products)
 
 
+@pytest.fixture(scope="module")
+def ratings(spark):
+    """Ten ratings by each of 2,000 users, of 200 products."""
+    columns = "id % 2000 AS user_id", "pmod(xxhash64(id), 200) AS product_id", "ceil(5 * rand(3)) * 1D AS rating"
+    return materialize(spark.range(20_000, numPartitions=4).selectExpr(*columns))
+
+
+@pytest.fixture
+def as_if_many(monkeypatch):
+    """Ratings are encoded in the way of a large table, however few they are."""
+    monkeypatch.setattr(rating_model, "_FEW_RATINGS", 0, raising=False)
+
+
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """A list that receives the column names of every intermediate result that is written."""
+    names, write = [], scratch._written
+
+    def recording(spark, folder, rows):
+        names.extend(rows.columns)
+        return write(spark, folder, rows)
+
+    monkeypatch.setattr(scratch, "_written", recording)
+    return names
+
+
 def test_reviews_are_checked_against_the_catalog_without_being_shuffled(spark, medium_shop, settings, shuffle_sizes):
     shop = ShopViews(spark, medium_shop)
     with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
@@ -114,3 +141,46 @@ def test_ratings_reach_the_fit_without_a_shuffle(spark, medium_shop, settings, s
     with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
         rows = ShopViews(spark, medium_shop).ratings.collect()
     assert sum(sizes) < 3 * len(rows)
+
+
+def test_many_ratings_are_shuffled_and_stored_once(ratings, as_if_many, settings, shuffle_sizes, stored_columns):
+    with settings(NO_BROADCASTS):
+        with shuffle_sizes() as once:
+            ratings.repartition("user_id").collect()
+        with shuffle_sizes() as sizes:
+            cells = rating_model._SlotMatrix(ratings).cells.toPandas()
+    assert (len(cells), cells["user"].nunique(), cells["item"].nunique()) == (20_000, 2000, 200)
+    assert sum(sizes) < 1.2 * sum(once)
+    assert stored_columns.count("rating") == 1
+
+
+@pytest.mark.parametrize(("most_broadcast", "id_type"), [(0, "bigint"), (1000, "string")])
+def test_many_ratings_give_the_same_model_despite_equal_hashes_and_nulls(ratings, monkeypatch, most_broadcast, id_type):
+    ids = (f"CAST(nullif({key}, 7) AS {id_type}) AS {key}" for key in ("user_id", "product_id"))
+    ratings = ratings.selectExpr(*ids, "rating")
+    few = fit_rating_model(ratings, AlsSettings(max_iter=2))
+    for name, value in {"_FEW_RATINGS": 0, "_HASHED_SLOTS": 50, "_MOST_BROADCAST_SLOTS": most_broadcast}.items():
+        monkeypatch.setattr(rating_model, name, value)
+    many = fit_rating_model(ratings, AlsSettings(max_iter=2))
+    for sides in ((many.users, few.users), (many.products, few.products)):
+        found, expected = (sorted(side.collect()) for side in sides)
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        assert np.allclose([row.factors for row in found], [row.factors for row in expected], atol=1e-4)
+
+
+def test_predicting_sends_a_popular_products_factors_almost_for_free(spark, ratings, settings, shuffle_sizes):
+    factors = f"array({', '.join(f'rand({seed})' for seed in range(0, 1000, 100))}) AS factors"
+    users = materialize(spark.range(2000).selectExpr("id AS user_id", factors))
+    products = materialize(spark.range(200).selectExpr("id AS product_id", factors))
+    with settings(NO_BROADCASTS), shuffle_sizes() as sizes:
+        rows = RatingModel(users, products, AlsSettings()).predict(ratings).collect()
+    assert len(rows) == 20_000
+    assert sum(sizes) < 60 * len(rows)
+
+
+def test_a_model_for_single_use_is_saved_like_any_other(ratings, warehouse):
+    stored, direct = (fit_rating_model(ratings, AlsSettings(max_iter=1), single_use=flag) for flag in (False, True))
+    saved = direct.save(warehouse.table("rating_model"))
+    for found, expected in ((saved.users, stored.users), (saved.products, stored.products)):
+        assert found.dtypes == expected.dtypes
+        assert sorted(found.collect()) == sorted(expected.collect())
