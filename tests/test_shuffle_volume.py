@@ -7,7 +7,9 @@ import pytest
 
 from shelfwise.operators import catalog, collaborative, rating_model, vector_search
 from shelfwise.operators.fold_in import fold_in_users
+from shelfwise.operators.interactions import train_test_split
 from shelfwise.operators.rating_model import AlsSettings, RatingModel, fit_rating_model
+from shelfwise.plans.evaluate import rating_error_by_history
 from shelfwise.queries.views import ShopViews
 from shelfwise.sources import scratch
 from shelfwise.sources.scratch import materialize, small_frame
@@ -184,3 +186,10 @@ def test_a_model_for_single_use_is_saved_like_any_other(ratings, warehouse):
     for found, expected in ((saved.users, stored.users), (saved.products, stored.products)):
         assert found.dtypes == expected.dtypes
         assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_errors_by_history_store_the_ratings_once_and_no_factors(ratings, as_if_many, settings, stored_columns):
+    with settings(NO_BROADCASTS):
+        bands = rating_error_by_history(ratings).collect()
+    assert sum(band.n_scored for band in bands) == train_test_split(ratings).where("split = 'test'").count()
+    assert stored_columns.count("rating") == 1 and "factors" not in stored_columns
