@@ -193,3 +193,12 @@ def test_errors_by_history_store_the_ratings_once_and_no_factors(ratings, as_if_
         bands = rating_error_by_history(ratings).collect()
     assert sum(band.n_scored for band in bands) == train_test_split(ratings).where("split = 'test'").count()
     assert stored_columns.count("rating") == 1 and "factors" not in stored_columns
+
+
+def test_held_out_ratings_are_predicted_without_storing_the_factors(ratings, as_if_many, settings, stored_columns):
+    setting, sides = AlsSettings(max_iter=2), train_test_split(ratings)
+    with settings(NO_BROADCASTS):
+        found = rating_model.als_predictions(ratings, setting).collect()
+    assert stored_columns.count("rating") == 1 and "factors" not in stored_columns
+    stored = fit_rating_model(sides.where("split = 'train'"), setting)
+    assert np.allclose(sorted(found), sorted(stored.predict(sides.where("split = 'test'").drop("split")).collect()))
